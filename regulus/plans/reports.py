@@ -297,3 +297,8 @@ SELECT CAST(branch_id AS INTEGER) AS branch_id, branch_name,
        CAST(NULL AS VARCHAR) AS region, CAST(NULL AS DATE) AS last_audit_date
 FROM branch_summary_prior
 """
+
+
+LEDGER_SQL = """
+SELECT transaction_id, account_id, amount, transaction_type, transaction_date FROM txn_ledger
+"""
