@@ -95,6 +95,6 @@ def split_hot_join(
         salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(buckets))
         salted_big = big_hot.withColumn("_salt", salt)
         salted_small = small_hot.withColumn(
-            "_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).cast("long"))
+            "_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))))
         hot_part = salted_big.join(salted_small, [key, "_salt"], how).drop("_salt")
     return cold.unionByName(hot_part)
