@@ -11,16 +11,17 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regulus.plans import checks as C
 from regulus.plans import reports as R
+from regulus.session import shared_work_dir
 from regulus.sources import schemas as S
 from regulus.sources.publish import (
     append_batch, loaded_batches, publish_table, publish_tables, table_exists,
     table_property)
-from regulus.sources.readers import Sources
+from regulus.sources.readers import SourceSet
 
 EXTRACT_REPORT = "aml_customer_transactions"
 SUMMARY_REPORT = "branch_summary_report"
@@ -90,7 +91,7 @@ class RunTargets:
     staging_namespace: str | None = None
 
 
-def run_regulatory_reporting(spark: SparkSession, sources: Sources,
+def run_regulatory_reporting(spark: SparkSession, sources: SourceSet,
                              targets: RunTargets) -> DataFrame:
     """The nightly job: read the five sources once, publish the extract, then the summary.
 
@@ -155,7 +156,7 @@ SELECT rule, violations, violations > 0 AS blocking FROM (""" + \
 """
 
 
-def publish_summary_if_valid(spark: SparkSession, sources: Sources, target: str) -> DataFrame:
+def publish_summary_if_valid(spark: SparkSession, sources: SourceSet, target: str) -> DataFrame:
     """Publish the branch summary only when the branch details break no rule.
 
     Raises ``DetailsGateError`` (carrying the rule report) and leaves the
@@ -193,7 +194,7 @@ FROM branch_summary_prior p LEFT JOIN branch_ops_details d ON p.branch_id = d.br
 """
 
 
-def reload_summary(spark: SparkSession, sources: Sources, table: str) -> DataFrame:
+def reload_summary(spark: SparkSession, sources: SourceSet, table: str) -> DataFrame:
     """Full reload of the published summary in the declared six-column target model.
 
     Nothing is carried over from the old table: content and layout are
@@ -214,7 +215,7 @@ def publish_details_quarantine(spark: SparkSession, details: DataFrame, clean_ta
     return spark.table(quarantine_table)
 
 
-def publish_unreported(spark: SparkSession, sources: Sources, table: str) -> DataFrame:
+def publish_unreported(spark: SparkSession, sources: SourceSet, table: str) -> DataFrame:
     """Write the ledger rows that a report drops as a quarantine table; return it."""
     rows = C.unreported_transactions(sources.ledger, sources.accounts, sources.customers,
                                      sources.branches)
@@ -254,18 +255,9 @@ def merge_totals(spark: SparkSession, table: str, batch_totals: DataFrame,
 UNDATED_BATCH = "~undated"
 
 
-def ledger_month_batches(ledger: DataFrame) -> list[str]:
-    """Delivery batches of the ledger by calendar month ('YYYY-MM'), then undated rows.
-
-    Only the distinct months reach the driver.
-    """
-    months = (ledger.where(F.col("transaction_date").isNotNull())
-              .select(F.date_format("transaction_date", "yyyy-MM").alias("m"))
-              .distinct().orderBy("m").collect())
-    keys = [r["m"] for r in months]
-    if ledger.where(F.col("transaction_date").isNull()).limit(1).count():
-        keys.append(UNDATED_BATCH)
-    return keys
+def ledger_batch_key() -> Column:
+    """The monthly delivery batch of a ledger row: 'YYYY-MM', or the undated batch."""
+    return F.coalesce(F.date_format("transaction_date", "yyyy-MM"), F.lit(UNDATED_BATCH))
 
 
 def ledger_batch(ledger: DataFrame, batch_key: str) -> DataFrame:
@@ -277,15 +269,24 @@ def ledger_batch(ledger: DataFrame, batch_key: str) -> DataFrame:
                         & (F.col("transaction_date") < F.add_months(start, 1)))
 
 
-def merge_ledger_by_month(spark: SparkSession, sources: Sources, table: str) -> DataFrame:
+def merge_ledger_by_month(spark: SparkSession, sources: SourceSet, table: str) -> DataFrame:
     """Maintain stored branch totals by merging the ledger month by month.
 
-    Resumes after the last merged month; rerunning merges nothing twice.
+    The totals of every monthly batch are computed in one pass over the
+    ledger and checkpointed to the shared work folder; the batches are then
+    merged in date order, undated rows last.  The merge resumes after the
+    last merged month, so rerunning merges nothing twice.
     """
-    for key in ledger_month_batches(sources.ledger):
-        batch = ledger_batch(sources.ledger, key)
-        merge_totals(spark, table, R.branch_totals(batch, sources.accounts, sources.branches),
-                     key)
+    shared_work_dir(spark)
+    per_account = R.ledger_per_account(
+        sources.ledger.withColumn("_batch", ledger_batch_key()), "_batch")
+    monthly = R.totals_by_branch(per_account, sources.accounts, sources.branches,
+                                 "_batch").checkpoint()
+    keys = sorted(r["_batch"] for r in monthly.select("_batch").distinct().collect())
+    for key in keys:
+        merge_totals(spark, table, monthly.where(F.col("_batch") == key), key)
+    if not table_exists(spark, table):
+        publish_table(monthly.drop("_batch").limit(0), table)
     return spark.table(table).select(*S.TOTALS_COLUMNS)
 
 

@@ -121,7 +121,7 @@ JOIN branch_master b ON a.branch_id = b.branch_id
 """
 
 
-def _totals_by_branch(per_key: DataFrame, accounts: DataFrame, branches: DataFrame,
+def totals_by_branch(per_key: DataFrame, accounts: DataFrame, branches: DataFrame,
                       *extra: str) -> DataFrame:
     """Roll per-account figures up to (branch_id, branch_name, *extra).
 
@@ -148,7 +148,7 @@ def branch_totals(ledger: DataFrame, accounts: DataFrame, branches: DataFrame) -
     amounts count but do not add, and a branch whose amounts are all NULL has
     a NULL total.  The sign is summed as booked, whatever the type.
     """
-    out = _totals_by_branch(ledger_per_account(ledger), accounts, branches)
+    out = totals_by_branch(ledger_per_account(ledger), accounts, branches)
     return out.select(*S.TOTALS_COLUMNS)
 
 
@@ -165,7 +165,7 @@ GROUP BY b.branch_id, b.branch_name
 def branch_type_totals(ledger: DataFrame, accounts: DataFrame, branches: DataFrame) -> DataFrame:
     """Branch totals split by the transaction type exactly as stored."""
     per = ledger_per_account(ledger, "transaction_type")
-    out = _totals_by_branch(per, accounts, branches, "transaction_type")
+    out = totals_by_branch(per, accounts, branches, "transaction_type")
     return out.select("branch_id", "branch_name", "transaction_type",
                       "total_transactions", "total_amount")
 

@@ -21,13 +21,13 @@ def shared_work_dir(spark: SparkSession) -> str:
     session's warehouse, which holds managed tables and so is shared as well,
     is used and registered as the checkpoint folder.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         folder = warehouse.rstrip("/") + "/_regulus_work"
-        spark.sparkContext.setCheckpointDir(folder)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 

@@ -9,6 +9,7 @@ action, and Catalyst prunes columns and pushes filters into the scan.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -119,9 +120,8 @@ def read_path_in_key_slices(
     return out
 
 
-@dataclass(frozen=True)
-class Sources:
-    """The source tables of one run, each with its declared model."""
+class SourceSet:
+    """The five job sources, each with its declared model."""
 
     ledger: DataFrame
     accounts: DataFrame
@@ -137,6 +137,48 @@ class Sources:
         }
 
 
+@dataclass(frozen=True)
+class Sources(SourceSet):
+    """Sources given as DataFrames (from JDBC, the catalog, or built in memory)."""
+
+    ledger: DataFrame
+    accounts: DataFrame
+    customers: DataFrame
+    branches: DataFrame
+    details: DataFrame
+
+
+class FolderSources(SourceSet):
+    """Sources in a folder of Parquet extracts, each read when first used."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+
+    def _read(self, table: str) -> DataFrame:
+        return read_table_from_folder(self._spark, self._folder, table)
+
+    @cached_property
+    def ledger(self) -> DataFrame:
+        return self._read(S.LEDGER)
+
+    @cached_property
+    def accounts(self) -> DataFrame:
+        return self._read(S.ACCOUNTS)
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        return self._read(S.CUSTOMERS)
+
+    @cached_property
+    def branches(self) -> DataFrame:
+        return self._read(S.BRANCHES)
+
+    @cached_property
+    def details(self) -> DataFrame:
+        return self._read(S.DETAILS)
+
+
 def table_path(folder: str, table: str) -> str:
     """Where a source table lies in a folder of Parquet extracts."""
     return f"{folder.rstrip('/')}/{table}.parquet"
@@ -146,11 +188,6 @@ def read_table_from_folder(spark: SparkSession, folder: str, table: str) -> Data
     return read_path(spark, table_path(folder, table), table)
 
 
-def read_sources(spark: SparkSession, folder: str) -> Sources:
-    """Read the five job sources from a folder of Parquet extracts."""
-    def r(name: str) -> DataFrame:
-        return read_table_from_folder(spark, folder, name)
-    return Sources(
-        ledger=r(S.LEDGER), accounts=r(S.ACCOUNTS), customers=r(S.CUSTOMERS),
-        branches=r(S.BRANCHES), details=r(S.DETAILS),
-    )
+def read_sources(spark: SparkSession, folder: str) -> FolderSources:
+    """The five job sources in a folder of Parquet extracts, read on first use."""
+    return FolderSources(spark, folder)
