@@ -166,3 +166,12 @@ def test_stage_sources_keeps_every_row(spark, ns, odd_dir):
 
 def test_fresh_names_are_unique(spark):
     assert fresh_namespace(spark, "x") != fresh_namespace(spark, "x")
+
+
+def test_command_line_run(spark, small_dir, capsys):
+    from regulus import cli
+    ns = fresh_namespace(spark, "cli")
+    assert cli.main(["--sources", small_dir, "--database", ns, "--staging", ns]) == 0
+    out = capsys.readouterr().out
+    assert "aml_customer_transactions:" in out and "branch_summary_report:" in out
+    assert spark.table(f"{ns}.branch_summary_report").count() > 0
