@@ -3,6 +3,10 @@
 All roll-ups start from the ledger combined per account
 (``ledger_per_account``), so the large input is reduced before any join and
 hot accounts never concentrate in one task.
+
+Each query here has a ``*_SQL`` constant beside it: the same result stated in
+plain SQL over tables named after the sources, which the tests run with
+DuckDB and compare with the Spark plan.
 """
 
 from __future__ import annotations

@@ -2,6 +2,10 @@
 
 These make visible what the reports do silently: drop entries with unmatched
 keys, multiply entries under repeated keys, and mask inactive branches.
+
+Each query here has a ``*_SQL`` constant beside it: the same result stated in
+plain SQL over tables named after the sources, which the tests run with
+DuckDB and compare with the Spark plan.
 """
 
 from __future__ import annotations

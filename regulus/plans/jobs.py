@@ -3,6 +3,10 @@
 Each job takes the sources as DataFrames and the names of the tables to
 publish, so the same code serves JDBC, catalog and file sources.  Failures
 raise; a job never reports success after a failed write.
+
+Each query here has a ``*_SQL`` constant beside it: the same result stated in
+plain SQL over tables named after the sources, which the tests run with
+DuckDB and compare with the Spark plan.
 """
 
 from __future__ import annotations

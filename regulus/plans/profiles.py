@@ -5,6 +5,10 @@ keys drop rows, repeated keys multiply them, and raw flag or type variants
 ('y', 'Y ', lower-case types) are not what they look like.  Every profile is
 an aggregation; repeated-row counts group by all columns first, so a key with
 very many rows is combined map-side and never gathered in one task.
+
+Each query here has a ``*_SQL`` constant beside it: the same result stated in
+plain SQL over tables named after the sources, which the tests run with
+DuckDB and compare with the Spark plan.
 """
 
 from __future__ import annotations

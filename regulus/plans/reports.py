@@ -18,6 +18,10 @@ Row-level outputs join the ledger with ``split_hot_join``, which keeps the
 rows of hot accounts out of the shuffle.  Branch tables are small; Catalyst
 broadcasts them when its size estimate is below the broadcast threshold and
 shuffles otherwise.
+
+Each query here has a ``*_SQL`` constant beside it: the same result stated in
+plain SQL over tables named after the sources, which the tests run with
+DuckDB and compare with the Spark plan.
 """
 
 from __future__ import annotations

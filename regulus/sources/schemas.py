@@ -1,6 +1,6 @@
 """Declared column models of the source tables and of the published reports.
 
-The core banking extract enforces no key or reference, so every column is
+The core banking extract enforces no key or foreign key, so every column is
 nullable.  Reports project each input to its declared columns first, so an
 extra column in a source (a ``region`` on the branch table, say) can neither
 clash with an output column nor be picked up by accident.

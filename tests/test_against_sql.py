@@ -1,4 +1,4 @@
-"""Each query compared with its reference SQL run by DuckDB over the same Parquet files."""
+"""Each query compared with its SQL statement, run by DuckDB over the same Parquet files."""
 
 from __future__ import annotations
 
