@@ -23,9 +23,9 @@ from regulus.plans import reports as R
 from regulus.session import shared_work_dir
 from regulus.sources import schemas as S
 from regulus.sources.publish import (
-    append_batch, loaded_batches, publish_table, publish_tables, table_exists,
+    append_batch, loaded_batches, publish_path, publish_table, publish_tables, table_exists,
     table_property)
-from regulus.sources.readers import SourceSet
+from regulus.sources.readers import SourceSet, read_stored_report
 
 EXTRACT_REPORT = "aml_customer_transactions"
 SUMMARY_REPORT = "branch_summary_report"
@@ -190,6 +190,19 @@ def enrich_stored_summary(spark: SparkSession, table: str, details: DataFrame) -
     return spark.table(table)
 
 
+def enrich_stored_summary_at(spark: SparkSession, path: str, details: DataFrame,
+                             fmt: str = "parquet") -> DataFrame:
+    """Enrich a stored branch summary kept as files at ``path``, writing back to ``path``.
+
+    The result is written beside the path and swapped in; the replaced files
+    are kept beside it (see ``publish_path``).
+    """
+    stored = read_stored_report(spark, path, fmt)
+    enriched = R.enrich(stored, details, how="left").select(*S.SUMMARY_COLUMNS)
+    publish_path(enriched, path, fmt)
+    return read_stored_report(spark, path, fmt)
+
+
 ENRICH_STORED_SUMMARY_SQL = """
 SELECT p.branch_id, p.branch_name, p.total_transactions, p.total_amount,
        CASE WHEN d.is_active = 'Y' THEN d.region END AS region,

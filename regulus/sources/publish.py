@@ -66,15 +66,24 @@ def _set_properties(spark: SparkSession, qualified: str, properties: Mapping[str
     spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ({body})")
 
 
-def _check_format(spark: SparkSession, fmt: str) -> None:
-    if fmt.lower() != "delta":
-        return
+def _is_missing_format(exc: Exception) -> bool:
+    return "DATA_SOURCE_NOT_FOUND" in str(exc)
+
+
+def _write_delta(df: DataFrame, name: str, partition_by, properties) -> None:
+    writer = df.write.format("delta").mode("overwrite").option("overwriteSchema", "true")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     try:
-        spark._jvm.java.lang.Class.forName("io.delta.tables.DeltaTable")
+        writer.saveAsTable(name)
     except Exception as exc:
-        raise PublishError(
-            "format 'delta' was requested but the Delta package is not on the classpath; "
-            "publish with fmt='parquet' or add the package") from exc
+        if _is_missing_format(exc):
+            raise PublishError(
+                "format 'delta' was requested but the Delta package is not installed; "
+                "publish with fmt='parquet' or add the package") from exc
+        raise
+    db, table = _split(name)
+    _set_properties(df.sparkSession, _quote(db, table), properties or {})
 
 
 def publish_table(
@@ -90,17 +99,10 @@ def publish_table(
     ``df`` may read from ``name`` itself (an in-place rewrite): the new
     content is written elsewhere before the old table is touched.
     """
-    spark = df.sparkSession
-    _check_format(spark, fmt)
     if fmt.lower() == "delta":
-        db, table = _split(name)
-        writer = df.write.format("delta").mode("overwrite").option("overwriteSchema", "true")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(name)
-        _set_properties(spark, _quote(db, table), properties or {})
+        _write_delta(df, name, partition_by, properties)
         return
-    publish_tables(spark, [(df, name, fmt, partition_by, properties)])
+    publish_tables(df.sparkSession, [(df, name, fmt, partition_by, properties)])
 
 
 def publish_tables(spark: SparkSession, items) -> None:
@@ -138,7 +140,6 @@ class _Staged:
 
 def _stage(df: DataFrame, name: str, fmt: str, partition_by, properties) -> _Staged:
     spark = df.sparkSession
-    _check_format(spark, fmt)
     db, table = _split(name)
     token = uuid.uuid4().hex[:12]
     st = _Staged(name=name, db=db, table=table, staging=f"{table}__staging_{token}", token=token)
@@ -189,7 +190,6 @@ def publish_path(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     beside the path (the returned folder) for the caller's retention policy.
     """
     spark = df.sparkSession
-    _check_format(spark, fmt)
     token = uuid.uuid4().hex[:12]
     base = path.rstrip("/")
     staging = f"{base}.staging-{token}"

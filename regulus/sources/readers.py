@@ -28,6 +28,17 @@ def read_catalog(spark: SparkSession, name: str, table: str) -> DataFrame:
     return S.as_source(spark.table(name), table)
 
 
+def read_stored_report(spark: SparkSession, location: str, fmt: str = "parquet") -> DataFrame:
+    """Read a published report as stored, from a catalog name or a storage path.
+
+    No model is imposed: a stored report may still have an older layout;
+    ``regulus.plans.reports.conform_stored_summary`` presents it in the target model.
+    """
+    if "/" in location or ":" in location:
+        return spark.read.format(fmt).load(location)
+    return spark.table(location)
+
+
 def read_jdbc(
     spark: SparkSession,
     url: str,

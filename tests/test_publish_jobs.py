@@ -175,3 +175,18 @@ def test_command_line_run(spark, small_dir, capsys):
     out = capsys.readouterr().out
     assert "aml_customer_transactions:" in out and "branch_summary_report:" in out
     assert spark.table(f"{ns}.branch_summary_report").count() > 0
+
+
+def test_enrich_stored_summary_at_a_path(spark):
+    s = FX.sources(spark)
+    path = fresh_location(spark, "stored-summary")
+    R.branch_totals(s.ledger, s.accounts, s.branches).write.parquet(path)
+    first = sorted(tuple(r) for r in J.enrich_stored_summary_at(spark, path, s.details).collect())
+    again = sorted(tuple(r) for r in J.enrich_stored_summary_at(spark, path, s.details).collect())
+    assert first == again and len(first) == 4
+    assert spark.read.parquet(path).columns == list(S.SUMMARY_COLUMNS)
+
+
+def test_missing_delta_package_is_reported(spark, ns):
+    with pytest.raises(PublishError, match="Delta"):
+        publish_table(spark.range(1), f"{ns}.t", fmt="delta")
