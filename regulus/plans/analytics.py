@@ -250,3 +250,26 @@ def customer_transaction_lookup(customers: DataFrame, accounts: DataFrame, ledge
     ids = review.select(F.col("customer_id").cast("bigint").alias("customer_id")).distinct()
     chosen = customers.join(ids, "customer_id", "left_semi")
     return R.aml_customer_transactions(chosen, accounts, ledger)
+
+
+def branch_monthly_totals(ledger: DataFrame, accounts: DataFrame, branches: DataFrame) -> DataFrame:
+    """Branch totals per booking month ('YYYY-MM'; NULL for undated entries).
+
+    The monthly breakdown of ``branch_totals``: summed over months, each
+    branch's figures equal its branch totals row.
+    """
+    month = F.date_format("transaction_date", "yyyy-MM").alias("booking_month")
+    per = R.ledger_per_account(ledger.withColumn("booking_month", month), "booking_month")
+    out = R.totals_by_branch(per, accounts, branches, "booking_month")
+    return out.select("branch_id", "branch_name", "booking_month", "total_transactions",
+                      "total_amount")
+
+
+BRANCH_MONTHLY_TOTALS_SQL = """
+SELECT b.branch_id, b.branch_name, strftime(t.transaction_date, '%Y-%m') AS booking_month,
+       count(*) AS total_transactions, sum(t.amount) AS total_amount
+FROM txn_ledger t
+JOIN acct_master a ON t.account_id = a.account_id
+JOIN branch_master b ON a.branch_id = b.branch_id
+GROUP BY ALL
+"""

@@ -257,6 +257,11 @@ def branches_without_details(spark: SparkSession, folder: str) -> DataFrame:
                                       s.details)
 
 
+def branch_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
+    s = read_sources(spark, folder)
+    return A.branch_monthly_totals(s.ledger, s.accounts, s.branches)
+
+
 def approx_branch_distinct_accounts(spark: SparkSession, folder: str) -> DataFrame:
     s = read_sources(spark, folder)
     return A.approx_branch_distinct_accounts(s.ledger, s.accounts, s.branches)

@@ -56,6 +56,7 @@ CASES = [
     (Q.inactive_branch_activity, A.INACTIVE_BRANCH_ACTIVITY_SQL),
     (Q.branches_without_details, A.BRANCHES_WITHOUT_DETAILS_SQL),
     (Q.branch_directory, A.BRANCH_DIRECTORY_SQL),
+    (Q.branch_monthly_totals, A.BRANCH_MONTHLY_TOTALS_SQL),
     (Q.regulatory_reporting_run, J.REGULATORY_REPORTING_RUN_SQL),
     (Q.atomic_dual_publish, J.REGULATORY_REPORTING_RUN_SQL),
     (Q.stage_source_snapshot, J.STAGE_SOURCE_SNAPSHOT_SQL),
