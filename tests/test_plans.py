@@ -42,3 +42,11 @@ def test_monthly_batch_filter_reaches_the_scan(spark, small_dir, capsys):
     batch = ledger_batch(read_sources(spark, small_dir).ledger, "2024-03")
     text = plan_text(batch, capsys)
     assert "GreaterThanOrEqual(transaction_date,2024-03-01)" in text
+
+
+def test_ledger_scan_reads_key_range_slices(spark, small_dir, capsys):
+    text = plan_text(Q.partitioned_ledger_scan(spark, small_dir), capsys)
+    assert "Union" in text
+    tree = text.split("\n\n")[0]
+    assert tree.count("Scan parquet") == Q.LEDGER_SCAN_SLICES
+    assert "GreaterThanOrEqual(transaction_id," in text and "LessThan(transaction_id," in text
