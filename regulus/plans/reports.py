@@ -144,6 +144,19 @@ def totals_by_branch(per_key: DataFrame, accounts: DataFrame, branches: DataFram
                  F.sum("amount_sum").cast(S.TOTAL_MONEY).alias("total_amount")))
 
 
+def totals_from_links(per_account: DataFrame, links: DataFrame) -> DataFrame:
+    """Roll per-account figures up to branches through account-branch links.
+
+    ``links`` holds one row per (account row, branch row) pair with equal
+    branch code (``account_branches``), so each entry counts once per pair.
+    """
+    pairs = links.select("account_id", "branch_id", "branch_name")
+    return (per_account.join(pairs, "account_id", "inner")
+            .groupBy("branch_id", "branch_name")
+            .agg(F.sum("entries").cast("bigint").alias("total_transactions"),
+                 F.sum("amount_sum").cast(S.TOTAL_MONEY).alias("total_amount")))
+
+
 def branch_totals(ledger: DataFrame, accounts: DataFrame, branches: DataFrame) -> DataFrame:
     """Entry count and exact amount per (branch_id, branch_name).
 

@@ -92,23 +92,26 @@ def publish_table(
     fmt: str = "parquet",
     partition_by: Iterable[str] | None = None,
     properties: Mapping[str, str] | None = None,
+    bucket_by: tuple[int, str] | None = None,
 ) -> None:
     """Replace the catalog table ``name`` with ``df``, content and layout.
 
     The previous table stays readable until the new content is fully written.
     ``df`` may read from ``name`` itself (an in-place rewrite): the new
     content is written elsewhere before the old table is touched.
+    ``bucket_by=(n, column)`` stores the table in ``n`` buckets of ``column``,
+    so later joins on that column shuffle only their other side.
     """
     if fmt.lower() == "delta":
         _write_delta(df, name, partition_by, properties)
         return
-    publish_tables(df.sparkSession, [(df, name, fmt, partition_by, properties)])
+    publish_tables(df.sparkSession, [(df, name, fmt, partition_by, properties, bucket_by)])
 
 
 def publish_tables(spark: SparkSession, items) -> None:
     """Replace several catalog tables together.
 
-    ``items`` holds tuples (df, name[, fmt[, partition_by[, properties]]]).
+    ``items`` holds tuples (df, name[, fmt[, partition_by[, properties[, bucket_by]]]]).
     Every new table is written in full before any published table is
     touched; the swaps then run back to back, and if one fails, those already
     done are undone, so the published tables end all old or all new.
@@ -120,7 +123,8 @@ def publish_tables(spark: SparkSession, items) -> None:
             fmt = rest[0] if len(rest) > 0 and rest[0] else "parquet"
             parts = rest[1] if len(rest) > 1 else None
             props = rest[2] if len(rest) > 2 else None
-            staged.append(_stage(df, name, fmt, parts, props))
+            buckets = rest[3] if len(rest) > 3 else None
+            staged.append(_stage(df, name, fmt, parts, props, buckets))
     except Exception as exc:
         for st in staged:
             spark.sql(f"DROP TABLE IF EXISTS {_quote(st.db, st.staging)}")
@@ -138,7 +142,8 @@ class _Staged:
     retired: str | None = None
 
 
-def _stage(df: DataFrame, name: str, fmt: str, partition_by, properties) -> _Staged:
+def _stage(df: DataFrame, name: str, fmt: str, partition_by, properties,
+           bucket_by=None) -> _Staged:
     spark = df.sparkSession
     db, table = _split(name)
     token = uuid.uuid4().hex[:12]
@@ -146,6 +151,8 @@ def _stage(df: DataFrame, name: str, fmt: str, partition_by, properties) -> _Sta
     writer = df.write.format(fmt).mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if bucket_by:
+        writer = writer.bucketBy(bucket_by[0], bucket_by[1]).sortBy(bucket_by[1])
     try:
         writer.saveAsTable(f"{db}.{st.staging}" if db else st.staging)
         _set_properties(spark, _quote(db, st.staging), properties or {})

@@ -2,9 +2,15 @@
 
 The ledger arrives as Parquet files in a landing folder; account, customer,
 branch and details tables are static.  Each micro-batch is handed to
-``foreachBatch`` and runs the same batch code as the nightly job, so a
-micro-batch also combines the ledger per account before joining and splits
-hot accounts off.
+``foreachBatch`` and runs the same batch code as the nightly job: it
+combines the ledger per account before joining and splits hot accounts off.
+
+The static side is prepared once when a stream starts: the account links a
+micro-batch needs (account to branch, or account to customer) are staged as
+a table bucketed by ``account_id``, with as many buckets as the session has
+shuffle partitions.  A micro-batch then shuffles only its own rows into the
+buckets and reads the links where they lie, instead of shuffling the whole
+account table again for every batch.
 
 Exactly-once output across restarts rests on two things: the checkpoint,
 which makes Spark replay an unfinished micro-batch with the same files, and
@@ -25,6 +31,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from regulus.operators.skew import split_hot_join
 from regulus.plans import jobs as J
 from regulus.plans import reports as R
 from regulus.sources import schemas as S
@@ -42,6 +49,13 @@ def ledger_stream(spark: SparkSession, landing: str, files_per_batch: int | None
     return S.as_source(reader.parquet(landing), S.LEDGER)
 
 
+def stage_links(spark: SparkSession, links: DataFrame, table: str) -> DataFrame:
+    """Stage account links bucketed by account_id; returns the staged table."""
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    publish_table(links, table, bucket_by=(buckets, "account_id"))
+    return spark.table(table)
+
+
 def _batch_key(batch_id: int) -> str:
     return f"{batch_id:012d}"
 
@@ -61,8 +75,10 @@ def stream_branch_totals(spark: SparkSession, landing: str, accounts: DataFrame,
                          files_per_batch: int | None = None,
                          until_done: bool = True) -> StreamingQuery:
     """Keep the branch totals table current as ledger files arrive."""
+    links = stage_links(spark, R.account_branches(accounts, branches), f"{table}__links")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        totals = R.branch_totals(batch, accounts, branches)
+        totals = R.totals_from_links(R.ledger_per_account(batch), links)
         J.merge_totals(batch.sparkSession, table, totals, _batch_key(batch_id))
 
     return _run(ledger_stream(spark, landing, files_per_batch), handle, checkpoint, until_done)
@@ -78,9 +94,11 @@ def stream_branch_summary(spark: SparkSession, landing: str, accounts: DataFrame
     Each micro-batch merges its totals into ``totals_table`` (exactly once)
     and republishes ``summary_table`` from the stored totals and the details.
     """
+    links = stage_links(spark, R.account_branches(accounts, branches), f"{totals_table}__links")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        totals = R.branch_totals(batch, accounts, branches)
+        totals = R.totals_from_links(R.ledger_per_account(batch), links)
         J.merge_totals(session, totals_table, totals, _batch_key(batch_id))
         summary = R.enrich(session.table(totals_table).select(*S.TOTALS_COLUMNS), details)
         publish_table(summary, summary_table)
@@ -93,8 +111,14 @@ def stream_customer_transactions(spark: SparkSession, landing: str, customers: D
                                  files_per_batch: int | None = None,
                                  until_done: bool = True) -> StreamingQuery:
     """Append the customer transaction extract as ledger files arrive, exactly once."""
+    customer_links = R.customer_accounts(customers, accounts).select(
+        "account_id", "customer_id", "name")
+    links = stage_links(spark, customer_links, f"{table}__links")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = R.aml_customer_transactions(customers, accounts, batch)
+        entries = batch.select("transaction_id", "account_id", "amount", "transaction_type",
+                               "transaction_date")
+        rows = split_hot_join(entries, links, "account_id", "inner").select(*S.EXTRACT_COLUMNS)
         append_batch(rows, table, _batch_key(batch_id), batch_column="stream_batch")
 
     return _run(ledger_stream(spark, landing, files_per_batch), handle, checkpoint, until_done)

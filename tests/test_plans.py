@@ -50,3 +50,23 @@ def test_ledger_scan_reads_key_range_slices(spark, small_dir, capsys):
     tree = text.split("\n\n")[0]
     assert tree.count("Scan parquet") == Q.LEDGER_SCAN_SLICES
     assert "GreaterThanOrEqual(transaction_id," in text and "LessThan(transaction_id," in text
+
+
+def test_bucketed_links_are_not_shuffled(spark, small_dir, capsys):
+    from regulus.plans import reports as R
+    from regulus.session import fresh_namespace
+    from regulus.sources.readers import read_sources
+    from regulus.streaming.ledger_stream import stage_links
+    s = read_sources(spark, small_dir)
+    links = stage_links(spark, R.account_branches(s.accounts, s.branches),
+                        f"{fresh_namespace(spark, 'plan')}.links")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(R.totals_from_links(R.ledger_per_account(s.ledger), links), capsys)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    tree = text.split("\n\n")[0]
+    assert "SortMergeJoin" in tree
+    assert tree.count("Exchange") == 2
+    assert "Bucketed: true" in text
