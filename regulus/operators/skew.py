@@ -3,16 +3,22 @@
 The ledger has hot keys: a suspense account may carry a tenth, or in the worst
 case a third, of all entries.  A plain shuffle join sends every row of such a
 key to one task.  ``split_hot_join`` finds the hot keys with a distributed,
-map-side combined count (only the bounded list of hot keys reaches the
-driver), joins the hot rows without shuffling them, and leaves the rest to an
-ordinary shuffle join:
-
-* the partner rows of the hot keys are counted; when that count is within
-  ``broadcast_rows`` they are broadcast and the hot rows are joined where they
-  lie, with no shuffle at all;
-* otherwise the hot rows are spread over salt buckets by a deterministic hash
-  of the whole row, and the partner rows are replicated once per bucket, so
-  every bucket holds a bounded slice of the hot key.
+map-side combined count (only a bounded list of hot keys and their counts
+reaches the driver) and splits each of them:
+
+* ``strategy="salt"`` (the default) spreads the rows of a hot key over
+  ``ceil(count / rows_per_bucket)`` salt buckets, chosen by a deterministic
+  hash of the whole row, and replicates that key's partner rows once per
+  bucket.  Cold keys keep salt 0.  It is one join over one scan of the big
+  side; every bucket holds a bounded slice of a hot key.
+* ``strategy="broadcast"`` counts the partner rows of the hot keys and, when
+  they are few, broadcasts them and joins the hot rows where they lie, with
+  the cold rows taking an ordinary shuffle join.  Hot rows never move, at the
+  price of reading the big side twice; it pays off when hot keys hold most of
+  the rows.  Too many partner rows fall back to salting.
+
+The salt is a hash of the row's values, so a recomputed task (after a lost
+executor) puts every row into the same bucket again.
 
 Aggregating reports do not need this: they combine the ledger per account
 before any join (partial aggregation folds a hot key into one row per map
@@ -31,20 +37,20 @@ from pyspark.sql import functions as F
 HOT_ROWS = 1_000_000
 
 # At most this many hot keys are split off; the list reaches the driver, so it
-# is bounded.  Keys beyond it stay on the shuffle path, where adaptive
+# is bounded.  Keys beyond it stay on the ordinary path, where adaptive
 # execution still splits skewed partitions.
 MAX_HOT_KEYS = 1000
 
-# Partner rows of hot keys that may be broadcast to every task.
-BROADCAST_ROWS = 2_000_000
-
 # Rows of one hot key that one salt bucket should hold.
 ROWS_PER_BUCKET = 1_000_000
 
+# Partner rows of hot keys that the broadcast strategy may send to every task.
+BROADCAST_ROWS = 2_000_000
+
 
 def hot_keys(df: DataFrame, key: str, hot_rows: int = HOT_ROWS,
-             max_keys: int = MAX_HOT_KEYS) -> tuple[list, int]:
-    """Keys with at least ``hot_rows`` rows in ``df``, and the largest count.
+             max_keys: int = MAX_HOT_KEYS) -> dict:
+    """Keys with at least ``hot_rows`` rows in ``df``, mapped to their row counts.
 
     One pass over the key column; the count is combined map-side, so a hot
     key costs one row per map task in the shuffle.  At most ``max_keys`` keys,
@@ -56,45 +62,65 @@ def hot_keys(df: DataFrame, key: str, hot_rows: int = HOT_ROWS,
             .orderBy(F.col("_n").desc(), F.col(key))
             .limit(max_keys)
             .collect())
-    return [r[0] for r in rows], max((r[1] for r in rows), default=0)
+    return {r[0]: r[1] for r in rows}
 
 
 def _not_in(key: Column, values: list) -> Column:
     return key.isNull() | ~key.isin(values)
 
 
+def _salted_join(big: DataFrame, small: DataFrame, key: str, how: str,
+                 buckets: dict) -> DataFrame:
+    k = F.col(key)
+    pairs = []
+    for value, n in buckets.items():
+        pairs += [F.lit(value), F.lit(n)]
+    per_key = F.create_map(*pairs)
+    n_buckets = F.coalesce(F.element_at(per_key, k), F.lit(1))
+    hot = F.coalesce(k.isin(list(buckets)), F.lit(False))
+    salt = F.when(hot, F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), n_buckets.cast("long"))
+                  ).otherwise(F.lit(0).cast("long"))
+    salted_big = big.withColumn("_salt", salt)
+    copies = F.when(hot, F.sequence(F.lit(0).cast("long"), n_buckets.cast("long") - 1)
+                    ).otherwise(F.array(F.lit(0).cast("long")))
+    salted_small = small.withColumn("_salt", F.explode(copies))
+    return salted_big.join(salted_small, [key, "_salt"], how).drop("_salt")
+
+
 def split_hot_join(
     big: DataFrame,
     small: DataFrame,
     key: str,
     how: str = "inner",
     hot_rows: int = HOT_ROWS,
-    broadcast_rows: int = BROADCAST_ROWS,
     rows_per_bucket: int = ROWS_PER_BUCKET,
+    strategy: str = "salt",
+    broadcast_rows: int = BROADCAST_ROWS,
+    known_hot: dict | None = None,
 ) -> DataFrame:
-    """Equi-join ``big`` to ``small`` on ``key`` with hot keys of ``big`` split off.
+    """Equi-join ``big`` to ``small`` on ``key`` with hot keys of ``big`` split.
 
     ``how`` is ``inner`` or ``left`` (``big`` on the left).  The result equals
     ``big.join(small, key, how)`` as a bag, row for row and with the same
-    columns; only the physical plan differs.
+    columns; only the physical plan differs.  ``known_hot`` maps keys known to
+    be hot (a suspense account, say) to their approximate row counts and
+    skips the detection pass.
     """
     if how not in ("inner", "left"):
         raise ValueError("split_hot_join supports inner and left joins")
-    hot, largest = hot_keys(big, key, hot_rows)
-    if not hot:
+    if strategy not in ("salt", "broadcast"):
+        raise ValueError("strategy is 'salt' or 'broadcast'")
+    counts = known_hot if known_hot is not None else hot_keys(big, key, hot_rows)
+    if not counts:
         return big.join(small, key, how)
+    buckets = {v: max(1, math.ceil(n / rows_per_bucket)) for v, n in counts.items()}
+    if strategy == "salt":
+        return _salted_join(big, small, key, how, buckets)
+    hot = list(counts)
     k = F.col(key)
-    cold = big.where(_not_in(k, hot)).join(small.where(_not_in(k, hot)), key, how)
-    big_hot = big.where(k.isin(hot))
     small_hot = small.where(k.isin(hot))
-    partner_rows = small_hot.count()
-    if partner_rows <= broadcast_rows:
-        hot_part = big_hot.join(F.broadcast(small_hot), key, how)
-    else:
-        buckets = max(1, math.ceil(largest / rows_per_bucket))
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(buckets))
-        salted_big = big_hot.withColumn("_salt", salt)
-        salted_small = small_hot.withColumn(
-            "_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))))
-        hot_part = salted_big.join(salted_small, [key, "_salt"], how).drop("_salt")
+    if small_hot.count() > broadcast_rows:
+        return _salted_join(big, small, key, how, buckets)
+    cold = big.where(_not_in(k, hot)).join(small.where(_not_in(k, hot)), key, how)
+    hot_part = big.where(k.isin(hot)).join(F.broadcast(small_hot), key, how)
     return cold.unionByName(hot_part)

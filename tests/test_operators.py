@@ -32,14 +32,14 @@ def skewed(spark):
 
 def test_hot_keys_finds_the_heavy_key(skewed):
     big, _ = skewed
-    keys, largest = hot_keys(big, "k", hot_rows=500)
-    assert keys == [1] and largest >= 1000
+    counts = hot_keys(big, "k", hot_rows=500)
+    assert list(counts) == [1] and counts[1] >= 1000
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_broadcast_split_equals_plain_join(skewed, how):
     big, small = skewed
-    got = split_hot_join(big, small, "k", how, hot_rows=500)
+    got = split_hot_join(big, small, "k", how, hot_rows=500, strategy="broadcast")
     assert got.columns == big.join(small, "k", how).columns
     assert bag(got) == bag(big.join(small, "k", how))
 
@@ -47,11 +47,32 @@ def test_broadcast_split_equals_plain_join(skewed, how):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_split_equals_plain_join(skewed, how):
     big, small = skewed
-    got = split_hot_join(big, small, "k", how, hot_rows=500, broadcast_rows=0,
-                         rows_per_bucket=150)
+    got = split_hot_join(big, small, "k", how, hot_rows=500, rows_per_bucket=150)
+    assert got.columns == big.join(small, "k", how).columns
     assert bag(got) == bag(big.join(small, "k", how))
 
 
+def test_salt_spreads_the_hot_key(skewed):
+    big, small = skewed
+    salted = split_hot_join(big, small.where("k = 1"), "k", "inner", hot_rows=500,
+                            rows_per_bucket=150)
+    per_task = salted.groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_task) > 1
+
+
+def test_too_many_partners_fall_back_to_salting(skewed):
+    big, small = skewed
+    got = split_hot_join(big, small, "k", "left", hot_rows=500, strategy="broadcast",
+                         broadcast_rows=0, rows_per_bucket=150)
+    assert bag(got) == bag(big.join(small, "k", "left"))
+
+
+def test_known_hot_keys_skip_detection(skewed):
+    big, small = skewed
+    got = split_hot_join(big, small, "k", "inner", known_hot={1: 1000}, rows_per_bucket=200)
+    assert bag(got) == bag(big.join(small, "k"))
+
+
 def test_no_hot_key_is_a_plain_join(skewed):
     big, small = skewed
     assert bag(split_hot_join(big, small, "k", hot_rows=10_000)) == bag(big.join(small, "k"))
