@@ -76,6 +76,40 @@ def read_jdbc(
     return S.as_source(reader.load(), table)
 
 
+def read_jdbc_snapshot(
+    spark: SparkSession,
+    url: str,
+    tables: Mapping[str, tuple[str, str | None]],
+    properties: Mapping[str, str] | None = None,
+    snapshot_query: str = "SELECT current_scn AS snapshot FROM v$database",
+    as_of: str = "AS OF SCN {snapshot}",
+    bounds: Mapping[str, tuple[int, int, int]] | None = None,
+) -> dict[str, DataFrame]:
+    """Read several database tables, in parallel slices, as of one point in time.
+
+    Parallel JDBC slices are separate queries, so a live table can change
+    between them.  A database with flashback queries (Oracle's ``AS OF SCN``,
+    say) can answer every slice of every table as of the same moment: the
+    snapshot number is read once with ``snapshot_query``, and each table is
+    read through a ``dbtable`` subquery carrying the ``as_of`` clause.
+    ``tables`` maps a source name to (database table, partition column or
+    None); ``bounds`` gives (lower, upper, slices) per partitioned source.
+    """
+    props = dict(properties or {})
+    marker = (spark.read.format("jdbc").option("url", url).option("query", snapshot_query)
+              .options(**props).load().first())
+    snapshot = marker[0]
+    clause = as_of.format(snapshot=snapshot)
+    out = {}
+    for name, (db_table, column) in tables.items():
+        dbtable = f"(SELECT * FROM {db_table} {clause}) snapshot_{name}"
+        lower, upper, slices = (bounds or {}).get(name, (None, None, None))
+        out[name] = read_jdbc(spark, url, dbtable, name, props,
+                              partition_column=column if slices else None,
+                              lower_bound=lower, upper_bound=upper, num_partitions=slices)
+    return out
+
+
 def key_range_slices(
     df: DataFrame, column: str, lower: int, upper: int, slices: int
 ) -> list[DataFrame]:

@@ -94,3 +94,10 @@ def test_bag_difference_counts_surplus_copies(spark):
     after = spark.createDataFrame([(1, "a"), (2, None), (3, "d")], "k int, v string")
     got = bag(bag_difference(before, after, ["k", "v"]))
     assert got == Counter({("lost", 1, "a"): 1, ("lost", 3, "c"): 1, ("gained", 3, "d"): 1})
+
+
+def test_partitioned_jdbc_read_needs_bounds(spark):
+    from regulus.sources.readers import read_jdbc
+    with pytest.raises(ValueError):
+        read_jdbc(spark, "jdbc:none://unused", "txn_ledger", "txn_ledger",
+                  partition_column="transaction_id")

@@ -190,3 +190,17 @@ def test_enrich_stored_summary_at_a_path(spark):
 def test_missing_delta_package_is_reported(spark, ns):
     with pytest.raises(PublishError, match="Delta"):
         publish_table(spark.range(1), f"{ns}.t", fmt="delta")
+
+
+def test_publish_both_keeps_both_when_the_summary_fails(spark, ns):
+    s = FX.sources(spark)
+    targets = J.RunTargets(extract=f"{ns}.extract", summary=f"{ns}.summary",
+                           staging_namespace=ns)
+    extract = R.aml_customer_transactions(s.customers, s.accounts, s.ledger)
+    summary = R.branch_summary(s.ledger, s.accounts, s.branches, s.details)
+    J.publish_both(spark, extract, summary, targets)
+    before = (spark.table(targets.extract).count(), spark.table(targets.summary).count())
+    broken = summary.withColumn("region", F.raise_error(F.lit("details went away")))
+    with pytest.raises(PublishError):
+        J.publish_both(spark, extract.limit(1), broken, targets)
+    assert (spark.table(targets.extract).count(), spark.table(targets.summary).count()) == before
