@@ -11,6 +11,7 @@ DuckDB and compare with the Spark plan.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from functools import reduce
 from typing import Mapping
@@ -27,6 +28,8 @@ from regulus.sources.publish import (
     table_property)
 from regulus.sources.readers import SourceSet, read_stored_report
 
+log = logging.getLogger(__name__)
+
 EXTRACT_REPORT = "aml_customer_transactions"
 SUMMARY_REPORT = "branch_summary_report"
 
@@ -116,6 +119,7 @@ def run_regulatory_reporting(spark: SparkSession, sources: SourceSet,
         publish_table(summary, targets.summary)
         published.append(SUMMARY_REPORT)
     except Exception as exc:
+        log.error("reporting run failed; already published: %s", published or "none")
         raise ReportingRunError(
             f"reporting run failed; already published: {published or 'none'}", published) from exc
     return publication_log(spark, {
@@ -169,6 +173,7 @@ def publish_summary_if_valid(spark: SparkSession, sources: SourceSet, target: st
     report = gate_report(sources.details)
     blocking = [r["rule"] for r in report.where(F.col("blocking")).select("rule").collect()]
     if blocking:
+        log.warning("branch summary not published; blocking rules: %s", sorted(blocking))
         raise DetailsGateError(sorted(blocking), report)
     summary = R.branch_summary(sources.ledger, sources.accounts, sources.branches,
                                sources.details)

@@ -23,6 +23,7 @@ data and its bookkeeping become visible together.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from dataclasses import dataclass
 from typing import Iterable, Mapping
@@ -30,6 +31,8 @@ from typing import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 
 class PublishError(RuntimeError):
     """A publication failed; the previously published table is still in place."""
@@ -128,6 +131,8 @@ def publish_tables(spark: SparkSession, items) -> None:
     except Exception as exc:
         for st in staged:
             spark.sql(f"DROP TABLE IF EXISTS {_quote(st.db, st.staging)}")
+        log.error("writing %s failed; published tables unchanged",
+                  ", ".join(str(item[1]) for item in items))
         raise PublishError("writing the new tables failed; published tables unchanged") from exc
     _swap_all(spark, staged)
 
@@ -185,6 +190,7 @@ def _swap_all(spark: SparkSession, staged: list[_Staged]) -> None:
         raise PublishError("swapping in the new tables failed; the previous ones are back") \
             from exc
     for st in done:
+        log.info("published %s", st.name)
         if st.retired:
             spark.sql(f"DROP TABLE IF EXISTS {_quote(st.db, st.retired)}")
 
