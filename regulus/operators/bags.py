@@ -12,12 +12,16 @@ def bag_difference(before: DataFrame, after: DataFrame, columns: list[str],
 
     ``label`` is ``'lost'`` for each copy in ``before`` beyond its count in
     ``after`` and ``'gained'`` for the reverse; NULL equals NULL.  A changed
-    row shows as one lost and one gained row.  ``exceptAll`` runs as a
-    shuffle on all columns with a count per distinct row, so no group is
-    gathered in one place.
+    row shows as one lost and one gained row.  Both sides are counted in one
+    aggregation (+1 per copy before, -1 per copy after, grouped by all
+    columns, combined map-side), and only rows with a non-zero balance are
+    expanded back into copies.
     """
-    b = before.select(*columns)
-    a = after.select(*columns)
-    lost = b.exceptAll(a).select(F.lit("lost").alias(label), *columns)
-    gained = a.exceptAll(b).select(F.lit("gained").alias(label), *columns)
-    return lost.unionByName(gained)
+    signed = (before.select(*columns, F.lit(1).alias("_side"))
+              .unionByName(after.select(*columns, F.lit(-1).alias("_side"))))
+    balance = (signed.groupBy(*columns).agg(F.sum("_side").alias("_net"))
+               .where(F.col("_net") != 0))
+    change = F.when(F.col("_net") > 0, F.lit("lost")).otherwise(F.lit("gained"))
+    copies = F.explode(F.sequence(F.lit(1), F.abs(F.col("_net")).cast("int")))
+    return (balance.select(change.alias(label), *columns, copies.alias("_copy"))
+            .drop("_copy"))
