@@ -29,6 +29,9 @@ def main(argv: list[str] | None = None) -> int:
                         help="database for the staged source snapshot (omit to read sources "
                              "directly, when they are an immutable snapshot already)")
     parser.add_argument("--shuffle-partitions", type=int, default=None)
+    parser.add_argument("--wide", action="store_true",
+                        help="publish the wide branch summary (manager name and raw flag)")
+    parser.add_argument("--format", default="parquet", help="table format, e.g. parquet or delta")
     args = parser.parse_args(argv)
 
     builder = SparkSession.builder.appName("regulatory-reporting")
@@ -42,7 +45,8 @@ def main(argv: list[str] | None = None) -> int:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
     targets = J.RunTargets(extract=f"{args.database}.aml_customer_transactions",
                            summary=f"{args.database}.branch_summary_report",
-                           staging_namespace=args.staging)
+                           staging_namespace=args.staging, wide=args.wide,
+                           fmt=args.format)
     try:
         log = J.run_regulatory_reporting(spark, read_sources(spark, args.sources), targets)
         for row in log.collect():

@@ -91,11 +91,17 @@ def publication_log(spark: SparkSession, published: Mapping[str, tuple[str, str]
 
 @dataclass(frozen=True)
 class RunTargets:
-    """Where a reporting run publishes."""
+    """Where and how a reporting run publishes.
+
+    ``wide`` publishes the wide branch summary (manager name and raw flag
+    kept) instead of the six-column one; ``fmt`` is the table format.
+    """
 
     extract: str
     summary: str
     staging_namespace: str | None = None
+    wide: bool = False
+    fmt: str = "parquet"
 
 
 def run_regulatory_reporting(spark: SparkSession, sources: SourceSet,
@@ -112,11 +118,11 @@ def run_regulatory_reporting(spark: SparkSession, sources: SourceSet,
     published: list[str] = []
     try:
         extract = R.aml_customer_transactions(src[S.CUSTOMERS], src[S.ACCOUNTS], src[S.LEDGER])
-        publish_table(extract, targets.extract)
+        publish_table(extract, targets.extract, fmt=targets.fmt)
         published.append(EXTRACT_REPORT)
         summary = R.branch_summary(src[S.LEDGER], src[S.ACCOUNTS], src[S.BRANCHES],
-                                   src[S.DETAILS])
-        publish_table(summary, targets.summary)
+                                   src[S.DETAILS], wide=targets.wide)
+        publish_table(summary, targets.summary, fmt=targets.fmt)
         published.append(SUMMARY_REPORT)
     except Exception as exc:
         log.error("reporting run failed; already published: %s", published or "none")

@@ -204,3 +204,10 @@ def test_publish_both_keeps_both_when_the_summary_fails(spark, ns):
     with pytest.raises(PublishError):
         J.publish_both(spark, extract.limit(1), broken, targets)
     assert (spark.table(targets.extract).count(), spark.table(targets.summary).count()) == before
+
+
+def test_run_can_publish_the_wide_summary(spark, ns):
+    s = FX.sources(spark)
+    targets = J.RunTargets(extract=f"{ns}.extract", summary=f"{ns}.summary", wide=True)
+    J.run_regulatory_reporting(spark, s, targets)
+    assert spark.table(targets.summary).columns == list(S.WIDE_SUMMARY_COLUMNS)
