@@ -211,3 +211,29 @@ def test_run_can_publish_the_wide_summary(spark, ns):
     targets = J.RunTargets(extract=f"{ns}.extract", summary=f"{ns}.summary", wide=True)
     J.run_regulatory_reporting(spark, s, targets)
     assert spark.table(targets.summary).columns == list(S.WIDE_SUMMARY_COLUMNS)
+
+
+def test_failed_batch_leaves_nothing_and_can_be_rerun(spark, ns):
+    t = f"{ns}.extract"
+    assert append_batch(spark.range(3), t, "000001")
+    failing = spark.range(5).withColumn("id", F.when(F.col("id") < 4, F.col("id"))
+                                        .otherwise(F.raise_error(F.lit("delivery cut off"))))
+    with pytest.raises(Exception):
+        append_batch(failing, t, "000002")
+    assert spark.table(t).count() == 3
+    assert loaded_batches(spark, t) == {"000001"}
+    assert append_batch(spark.range(5), t, "000002")
+    assert spark.table(t).count() == 8
+
+
+def test_failed_merge_keeps_stored_totals(spark, ns):
+    s = FX.sources(spark)
+    t = f"{ns}.totals"
+    totals = R.branch_totals(s.ledger, s.accounts, s.branches)
+    J.merge_totals(spark, t, totals, "2024-01")
+    before = sorted(tuple(r) for r in spark.table(t).collect())
+    broken = totals.withColumn("total_amount", F.raise_error(F.lit("ledger unreadable")))
+    with pytest.raises(PublishError):
+        J.merge_totals(spark, t, broken, "2024-02")
+    assert sorted(tuple(r) for r in spark.table(t).collect()) == before
+    assert J.merge_totals(spark, t, totals, "2024-02")
