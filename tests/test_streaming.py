@@ -69,3 +69,24 @@ def test_summary_and_extract_survive_a_restart(spark, small_dir, landing):
                     duck_rows(R.BRANCH_SUMMARY_REPORT_SQL, small_dir))
     assert_same_bag(spark.table(f"{ns}.extract").select(*S.EXTRACT_COLUMNS),
                     duck_rows(R.AML_CUSTOMER_TRANSACTIONS_SQL, small_dir))
+
+
+def test_restart_after_a_failed_batch_counts_every_row_once(spark, small_dir, landing):
+    folder, parts = landing
+    s = read_sources(spark, small_dir)
+    ns = fresh_namespace(spark, "stream")
+    table, ck = f"{ns}.totals", fresh_location(spark, "checkpoint")
+    pattern = f"{folder}/txn_ledger-*.parquet"
+    deliver(parts, WAVES)
+    second = os.path.join(folder, "txn_ledger-001.parquet")
+    good = open(second, "rb").read()
+    with open(second, "wb") as f:
+        f.write(b"not a parquet file")  # deliberately corrupted delivery, made up for the test
+    with pytest.raises(Exception):
+        ST.stream_branch_totals(spark, pattern, s.accounts, s.branches, table, ck,
+                                files_per_batch=1)
+    with open(second, "wb") as f:
+        f.write(good)
+    ST.stream_branch_totals(spark, pattern, s.accounts, s.branches, table, ck, files_per_batch=1)
+    assert_same_bag(spark.table(table).select(*S.TOTALS_COLUMNS),
+                    duck_rows(R.BRANCH_TOTALS_SQL, small_dir))
