@@ -70,3 +70,12 @@ def test_bucketed_links_are_not_shuffled(spark, small_dir, capsys):
     assert "SortMergeJoin" in tree
     assert tree.count("Exchange") == 2
     assert "Bucketed: true" in text
+
+
+def test_branch_tables_are_broadcast_while_small(spark, small_dir, capsys):
+    text = plan_text(Q.branch_summary(spark, small_dir), capsys)
+    tree = text.split("\n\n")[0]
+    assert "BroadcastHashJoin" in tree
+    assert "CartesianProduct" not in tree
+    details = [block for block in text.split("\n\n") if "BroadcastExchange" in block]
+    assert details
