@@ -237,3 +237,15 @@ def test_failed_merge_keeps_stored_totals(spark, ns):
         J.merge_totals(spark, t, broken, "2024-02")
     assert sorted(tuple(r) for r in spark.table(t).collect()) == before
     assert J.merge_totals(spark, t, totals, "2024-02")
+
+
+def test_run_reports_a_failed_staging(spark, ns):
+    s = FX.sources(spark)
+    bad_ledger = s.ledger.withColumn("amount", F.raise_error(F.lit("extract truncated")))
+    broken = Sources(ledger=bad_ledger, accounts=s.accounts, customers=s.customers,
+                     branches=s.branches, details=s.details)
+    targets = J.RunTargets(extract=f"{ns}.extract", summary=f"{ns}.summary",
+                           staging_namespace=ns)
+    with pytest.raises(J.ReportingRunError) as failed:
+        J.run_regulatory_reporting(spark, broken, targets)
+    assert failed.value.published == []
