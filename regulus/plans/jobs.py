@@ -24,7 +24,7 @@ from regulus.plans import reports as R
 from regulus.session import shared_work_dir
 from regulus.sources import schemas as S
 from regulus.sources.publish import (
-    append_batch, loaded_batches, publish_path, publish_table, publish_tables, table_exists,
+    append_batch, publish_path, publish_table, publish_tables, table_exists,
     table_property)
 from regulus.sources.readers import SourceSet, read_stored_report
 
@@ -75,6 +75,15 @@ def staged_row_counts(staged: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+STAGE_SOURCE_SNAPSHOT_SQL = """
+SELECT 'cust_master' AS table_name, count(*) AS row_count FROM cust_master
+UNION ALL SELECT 'acct_master', count(*) FROM acct_master
+UNION ALL SELECT 'txn_ledger', count(*) FROM txn_ledger
+UNION ALL SELECT 'branch_master', count(*) FROM branch_master
+UNION ALL SELECT 'branch_ops_details', count(*) FROM branch_ops_details
+"""
+
+
 def publication_log(spark: SparkSession, published: Mapping[str, tuple[str, str]]) -> DataFrame:
     """(report, row_count, total_amount) read back from the published tables.
 
@@ -236,10 +245,9 @@ def reload_summary(spark: SparkSession, sources: SourceSet, table: str) -> DataF
 
 def publish_details_quarantine(spark: SparkSession, details: DataFrame, clean_table: str,
                                quarantine_table: str) -> DataFrame:
-    """Write clean details rows and quarantined rows to two tables; return the quarantine."""
+    """Write clean details rows and quarantined rows to two tables together; return the quarantine."""
     clean, quarantined = C.quarantine_details(details)
-    publish_table(clean, clean_table)
-    publish_table(quarantined, quarantine_table)
+    publish_tables(spark, [(clean, clean_table), (quarantined, quarantine_table)])
     return spark.table(quarantine_table)
 
 
@@ -328,21 +336,3 @@ def load_extract_batch(spark: SparkSession, ledger_rows: DataFrame, batch_key: s
 def loaded_extract(spark: SparkSession, table: str) -> DataFrame:
     """The incrementally loaded extract without its batch bookkeeping column."""
     return spark.table(table).select(*S.EXTRACT_COLUMNS)
-
-
-__all__ = [
-    "ReportingRunError", "DetailsGateError", "RunTargets", "stage_sources",
-    "staged_row_counts", "publication_log", "run_regulatory_reporting", "publish_both",
-    "gate_report", "publish_summary_if_valid", "enrich_stored_summary", "reload_summary",
-    "publish_details_quarantine", "publish_unreported", "merge_totals",
-    "merge_ledger_by_month", "load_extract_batch", "loaded_extract", "loaded_batches",
-]
-
-
-STAGE_SOURCE_SNAPSHOT_SQL = """
-SELECT 'cust_master' AS table_name, count(*) AS row_count FROM cust_master
-UNION ALL SELECT 'acct_master', count(*) FROM acct_master
-UNION ALL SELECT 'txn_ledger', count(*) FROM txn_ledger
-UNION ALL SELECT 'branch_master', count(*) FROM branch_master
-UNION ALL SELECT 'branch_ops_details', count(*) FROM branch_ops_details
-"""
