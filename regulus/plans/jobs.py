@@ -245,7 +245,7 @@ def reload_summary(spark: SparkSession, sources: SourceSet, table: str) -> DataF
 
 def publish_details_quarantine(spark: SparkSession, details: DataFrame, clean_table: str,
                                quarantine_table: str) -> DataFrame:
-    """Write clean details rows and quarantined rows to two tables together; return the quarantine."""
+    """Write clean and quarantined details rows to two tables together; return the quarantine."""
     clean, quarantined = C.quarantine_details(details)
     publish_tables(spark, [(clean, clean_table), (quarantined, quarantine_table)])
     return spark.table(quarantine_table)

@@ -15,9 +15,9 @@ shuffle, and the join to the account table then moves one row per account
 instead of one per entry.  Sums of decimals are exact, so summing per account
 and then per branch gives the same totals as summing the joined entries.
 Row-level outputs join the ledger with ``split_hot_join``, which spreads the
-rows of each hot account over salt buckets sized from its row count.  Branch tables are small; Catalyst
-broadcasts them when its size estimate is below the broadcast threshold and
-shuffles otherwise.
+rows of each hot account over salt buckets sized from its row count.  Branch
+tables are small; Catalyst broadcasts them when its size estimate is below the
+broadcast threshold and shuffles otherwise.
 
 Each query here has a ``*_SQL`` constant beside it: the same result stated in
 plain SQL over tables named after the sources, which the tests run with

@@ -38,7 +38,8 @@ from regulus.sources import schemas as S
 from regulus.sources.publish import append_batch, publish_table
 
 
-def ledger_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+def ledger_stream(spark: SparkSession, landing: str,
+                  files_per_batch: int | None = None) -> DataFrame:
     """The ledger as a stream of Parquet files under ``landing`` (a folder or glob).
 
     Files are taken in arrival order; ``files_per_batch`` bounds a micro-batch.
