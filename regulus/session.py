@@ -62,6 +62,9 @@ def cluster_settings(shuffle_partitions: int = 2000) -> dict[str, str]:
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        # Dimension tables (branches, details) up to this size are broadcast;
+        # Catalyst checks its size estimate against it, AQE the actual size.
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
         "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
         "spark.sql.ansi.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",

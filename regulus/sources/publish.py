@@ -199,8 +199,10 @@ def publish_path(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     """Replace the files at ``path`` with ``df``, keeping the old files readable until then.
 
     The new content is written to a sibling folder first, then the folders are
-    swapped with two file-system renames.  The replaced content is kept
-    beside the path (the returned folder) for the caller's retention policy.
+    swapped with two renames through Hadoop's FileSystem API (reached through
+    the session's JVM, as PySpark has no public rename), so it works on any
+    file system Spark can write to.  The replaced content is kept beside the
+    path (the returned folder) for the caller's retention policy.
     """
     spark = df.sparkSession
     token = uuid.uuid4().hex[:12]
