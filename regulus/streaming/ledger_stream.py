@@ -28,6 +28,7 @@ windowed by date, so no watermark applies and no row is dropped for lateness.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -117,9 +118,15 @@ def stream_customer_transactions(spark: SparkSession, landing: str, customers: D
     links = stage_links(spark, customer_links, f"{table}__links")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # The batch is read twice (hot-key count, then the join); keep it for the
+        # handler.  A lost executor recomputes its blocks from the batch's files.
         entries = batch.select("transaction_id", "account_id", "amount", "transaction_type",
-                               "transaction_date")
-        rows = split_hot_join(entries, links, "account_id", "inner").select(*S.EXTRACT_COLUMNS)
-        append_batch(rows, table, _batch_key(batch_id), batch_column="stream_batch")
+                               "transaction_date").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            rows = split_hot_join(entries, links, "account_id", "inner").select(
+                *S.EXTRACT_COLUMNS)
+            append_batch(rows, table, _batch_key(batch_id), batch_column="stream_batch")
+        finally:
+            entries.unpersist()
 
     return _run(ledger_stream(spark, landing, files_per_batch), handle, checkpoint, until_done)
