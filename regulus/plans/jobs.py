@@ -58,14 +58,11 @@ def stage_sources(spark: SparkSession, sources: Mapping[str, DataFrame],
     Nothing is filtered, repaired or deduplicated.  Later reports of the run
     read the staged copies, so they all see one snapshot even when the
     sources are live, and a lost executor re-reads the copy rather than the
-    source.
+    source.  The copies are written side by side and published together: a
+    failed copy leaves the earlier snapshot in place.
     """
-    staged = {}
-    for name, df in sources.items():
-        target = f"{namespace}.{name}"
-        publish_table(df, target)
-        staged[name] = spark.table(target)
-    return staged
+    publish_tables(spark, [(df, f"{namespace}.{name}") for name, df in sources.items()])
+    return {name: spark.table(f"{namespace}.{name}") for name in sources}
 
 
 def staged_row_counts(staged: Mapping[str, DataFrame]) -> DataFrame:

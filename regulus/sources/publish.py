@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from typing import Iterable, Mapping
 
@@ -119,21 +120,30 @@ def publish_tables(spark: SparkSession, items) -> None:
     touched; the swaps then run back to back, and if one fails, those already
     done are undone, so the published tables end all old or all new.
     """
-    staged = []
-    try:
-        for item in items:
-            df, name, *rest = item
-            fmt = rest[0] if len(rest) > 0 and rest[0] else "parquet"
-            parts = rest[1] if len(rest) > 1 else None
-            props = rest[2] if len(rest) > 2 else None
-            buckets = rest[3] if len(rest) > 3 else None
-            staged.append(_stage(df, name, fmt, parts, props, buckets))
-    except Exception as exc:
+    items = list(items)
+
+    def stage(item):
+        df, name, *rest = item
+        fmt = rest[0] if len(rest) > 0 and rest[0] else "parquet"
+        parts = rest[1] if len(rest) > 1 else None
+        props = rest[2] if len(rest) > 2 else None
+        buckets = rest[3] if len(rest) > 3 else None
+        return _stage(df, name, fmt, parts, props, buckets)
+
+    # The staging writes are independent Spark jobs; submitting them together
+    # lets the scheduler run them side by side.
+    with ThreadPoolExecutor(max_workers=max(1, min(len(items), 8))) as pool:
+        futures = [pool.submit(stage, item) for item in items]
+        wait(futures)
+    staged = [f.result() for f in futures if f.exception() is None]
+    failures = [f.exception() for f in futures if f.exception() is not None]
+    if failures:
         for st in staged:
             spark.sql(f"DROP TABLE IF EXISTS {_quote(st.db, st.staging)}")
         log.error("writing %s failed; published tables unchanged",
                   ", ".join(str(item[1]) for item in items))
-        raise PublishError("writing the new tables failed; published tables unchanged") from exc
+        raise PublishError("writing the new tables failed; published tables unchanged") \
+            from failures[0]
     _swap_all(spark, staged)
 
 
