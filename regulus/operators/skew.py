@@ -48,14 +48,15 @@ ROWS_PER_BUCKET = 1_000_000
 BROADCAST_ROWS = 2_000_000
 
 
-def hot_keys(df: DataFrame, key: str, hot_rows: int = HOT_ROWS,
+def hot_keys(df: DataFrame, key: str, hot_rows: int | None = None,
              max_keys: int = MAX_HOT_KEYS) -> dict:
     """Keys with at least ``hot_rows`` rows in ``df``, mapped to their row counts.
 
     One pass over the key column; the count is combined map-side, so a hot
     key costs one row per map task in the shuffle.  At most ``max_keys`` keys,
-    the largest ones, are returned.
+    the largest ones, are returned.  ``hot_rows`` defaults to ``HOT_ROWS``.
     """
+    hot_rows = HOT_ROWS if hot_rows is None else hot_rows
     rows = (df.where(F.col(key).isNotNull())
             .groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
             .where(F.col("_n") >= F.lit(hot_rows))
@@ -92,8 +93,8 @@ def split_hot_join(
     small: DataFrame,
     key: str,
     how: str = "inner",
-    hot_rows: int = HOT_ROWS,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    hot_rows: int | None = None,
+    rows_per_bucket: int | None = None,
     strategy: str = "salt",
     broadcast_rows: int = BROADCAST_ROWS,
     known_hot: dict | None = None,
@@ -104,8 +105,10 @@ def split_hot_join(
     ``big.join(small, key, how)`` as a bag, row for row and with the same
     columns; only the physical plan differs.  ``known_hot`` maps keys known to
     be hot (a suspense account, say) to their approximate row counts and
-    skips the detection pass.
+    skips the detection pass.  ``hot_rows`` and ``rows_per_bucket`` default
+    to ``HOT_ROWS`` and ``ROWS_PER_BUCKET``.
     """
+    rows_per_bucket = ROWS_PER_BUCKET if rows_per_bucket is None else rows_per_bucket
     if how not in ("inner", "left"):
         raise ValueError("split_hot_join supports inner and left joins")
     if strategy not in ("salt", "broadcast"):

@@ -21,10 +21,11 @@ from tests.conftest import assert_same_bag, duck_rows, scale_dir
 
 @pytest.fixture(params=["salt", "broadcast"])
 def low_thresholds(request, monkeypatch):
-    lowered = functools.partial(skew.split_hot_join, hot_rows=200, rows_per_bucket=60,
-                                strategy=request.param)
+    monkeypatch.setattr(skew, "HOT_ROWS", 200)
+    monkeypatch.setattr(skew, "ROWS_PER_BUCKET", 60)
+    with_strategy = functools.partial(skew.split_hot_join, strategy=request.param)
     for module in (R, C, A):
-        monkeypatch.setattr(module, "split_hot_join", lowered)
+        monkeypatch.setattr(module, "split_hot_join", with_strategy)
     return request.param
 
 
@@ -32,7 +33,7 @@ def low_thresholds(request, monkeypatch):
 def test_row_level_reports_with_hot_accounts(spark, low_thresholds, scale):
     folder = scale_dir(scale)
     s = read_sources(spark, folder)
-    assert skew.hot_keys(s.ledger, "account_id", hot_rows=200)
+    assert skew.hot_keys(s.ledger, "account_id")
     assert_same_bag(R.aml_customer_transactions(s.customers, s.accounts, s.ledger),
                     duck_rows(R.AML_CUSTOMER_TRANSACTIONS_SQL, folder))
     assert_same_bag(R.branch_transaction_detail(s.ledger, s.accounts, s.branches),
