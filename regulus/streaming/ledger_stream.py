@@ -22,6 +22,10 @@ idempotent sinks keyed by the micro-batch id:
   its own partition and records completed batches, so a replayed batch
   either is skipped or replaces what its failed run left.
 
+The markers are micro-batch ids, which restart from 0 with a new checkpoint;
+a checkpoint therefore belongs to its output tables, and a stream started over
+with a fresh checkpoint must write to fresh tables.
+
 Late ledger rows (older booking dates) are ordinary rows here: totals are not
 windowed by date, so no watermark applies and no row is dropped for lateness.
 """
