@@ -24,7 +24,7 @@ from regulus.plans import reports as R
 from regulus.session import shared_work_dir
 from regulus.sources import schemas as S
 from regulus.sources.publish import (
-    append_batch, publish_path, publish_table, publish_tables, table_exists,
+    OWNER, append_batch, check_owner, publish_path, publish_table, publish_tables, table_exists,
     table_property)
 from regulus.sources.readers import SourceSet, read_stored_report
 
@@ -261,7 +261,7 @@ MERGED_THROUGH = "regulus.merged_through"
 
 
 def merge_totals(spark: SparkSession, table: str, batch_totals: DataFrame,
-                 batch_key: str) -> bool:
+                 batch_key: str, owner: str | None = None) -> bool:
     """Merge one batch's branch totals into a stored totals table, once.
 
     Batches are merged in ascending ``batch_key`` order; a batch whose key is
@@ -269,7 +269,10 @@ def merge_totals(spark: SparkSession, table: str, batch_totals: DataFrame,
     False).  The merge adds figures per (branch_id, branch_name), NULL names
     included, and inserts new keys; a total stays NULL until a non-null
     amount arrives.  The new table and its batch marker are published together.
+    With ``owner`` (a stream's checkpoint), only that writer may merge into
+    the table.
     """
+    check_owner(spark, table, owner)
     done = table_property(spark, table, MERGED_THROUGH)
     if done is not None and batch_key <= done:
         return False
@@ -280,7 +283,10 @@ def merge_totals(spark: SparkSession, table: str, batch_totals: DataFrame,
     merged = (combined.groupBy("branch_id", "branch_name")
               .agg(F.sum("total_transactions").cast("bigint").alias("total_transactions"),
                    F.sum("total_amount").cast(S.TOTAL_MONEY).alias("total_amount")))
-    publish_table(merged, table, properties={MERGED_THROUGH: batch_key})
+    props = {MERGED_THROUGH: batch_key}
+    if owner is not None:
+        props[OWNER] = owner
+    publish_table(merged, table, properties=props)
     return True
 
 

@@ -234,12 +234,31 @@ def publish_path(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     return retired if had_old else ""
 
 
+# Table property naming the writer (a stream's checkpoint) that owns a table.
+OWNER = "regulus.owner"
+
+
+def check_owner(spark: SparkSession, name: str, owner: str | None) -> None:
+    """Refuse to write a table that another writer maintains.
+
+    Batch markers are only meaningful for the writer that produced them (a
+    stream's micro-batch ids restart with a new checkpoint), so a table
+    records its owner and only that owner may add to it.
+    """
+    if owner is None:
+        return
+    current = table_property(spark, name, OWNER)
+    if current is not None and current != owner:
+        raise PublishError(f"{name} is maintained by {current}; write to a new table instead")
+
+
 def append_batch(
     df: DataFrame,
     name: str,
     batch_key: str,
     batch_column: str = "load_batch",
     marker: str = "regulus.loaded_batches",
+    owner: str | None = None,
 ) -> bool:
     """Add one delivery batch to a partitioned table, exactly once.
 
@@ -251,6 +270,7 @@ def append_batch(
     files and moves them in at commit, so a failed write adds nothing.
     """
     spark = df.sparkSession
+    check_owner(spark, name, owner)
     loaded = loaded_batches(spark, name, marker)
     if batch_key in loaded:
         return False
@@ -266,7 +286,10 @@ def append_batch(
         finally:
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     db, table = _split(name)
-    _set_properties(spark, _quote(db, table), {marker: ",".join(sorted(loaded | {batch_key}))})
+    props = {marker: ",".join(sorted(loaded | {batch_key}))}
+    if owner is not None:
+        props[OWNER] = owner
+    _set_properties(spark, _quote(db, table), props)
     return True
 
 

@@ -23,8 +23,9 @@ idempotent sinks keyed by the micro-batch id:
   either is skipped or replaces what its failed run left.
 
 The markers are micro-batch ids, which restart from 0 with a new checkpoint;
-a checkpoint therefore belongs to its output tables, and a stream started over
-with a fresh checkpoint must write to fresh tables.
+a checkpoint therefore belongs to its output tables.  Each output table
+records its checkpoint as its owner, and a stream started over with a fresh
+checkpoint is refused rather than silently skipping its batches.
 
 Late ledger rows (older booking dates) are ordinary rows here: totals are not
 windowed by date, so no watermark applies and no row is dropped for lateness.
@@ -85,7 +86,7 @@ def stream_branch_totals(spark: SparkSession, landing: str, accounts: DataFrame,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         totals = R.totals_from_links(R.ledger_per_account(batch), links)
-        J.merge_totals(batch.sparkSession, table, totals, _batch_key(batch_id))
+        J.merge_totals(batch.sparkSession, table, totals, _batch_key(batch_id), owner=checkpoint)
 
     return _run(ledger_stream(spark, landing, files_per_batch), handle, checkpoint, until_done)
 
@@ -105,7 +106,7 @@ def stream_branch_summary(spark: SparkSession, landing: str, accounts: DataFrame
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         totals = R.totals_from_links(R.ledger_per_account(batch), links)
-        J.merge_totals(session, totals_table, totals, _batch_key(batch_id))
+        J.merge_totals(session, totals_table, totals, _batch_key(batch_id), owner=checkpoint)
         summary = R.enrich(session.table(totals_table).select(*S.TOTALS_COLUMNS), details)
         publish_table(summary, summary_table)
 
@@ -129,7 +130,8 @@ def stream_customer_transactions(spark: SparkSession, landing: str, customers: D
         try:
             rows = split_hot_join(entries, links, "account_id", "inner").select(
                 *S.EXTRACT_COLUMNS)
-            append_batch(rows, table, _batch_key(batch_id), batch_column="stream_batch")
+            append_batch(rows, table, _batch_key(batch_id), batch_column="stream_batch",
+                         owner=checkpoint)
         finally:
             entries.unpersist()
 

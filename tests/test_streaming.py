@@ -90,3 +90,19 @@ def test_restart_after_a_failed_batch_counts_every_row_once(spark, small_dir, la
     ST.stream_branch_totals(spark, pattern, s.accounts, s.branches, table, ck, files_per_batch=1)
     assert_same_bag(spark.table(table).select(*S.TOTALS_COLUMNS),
                     duck_rows(R.BRANCH_TOTALS_SQL, small_dir))
+
+
+def test_a_new_checkpoint_cannot_take_over_a_table(spark, small_dir, landing):
+    from regulus.sources.publish import PublishError
+    folder, parts = landing
+    s = read_sources(spark, small_dir)
+    ns = fresh_namespace(spark, "stream")
+    table = f"{ns}.totals"
+    pattern = f"{folder}/txn_ledger-*.parquet"
+    deliver(parts, WAVES)
+    ST.stream_branch_totals(spark, pattern, s.accounts, s.branches, table,
+                            fresh_location(spark, "checkpoint"))
+    with pytest.raises(Exception) as refused:
+        ST.stream_branch_totals(spark, pattern, s.accounts, s.branches, table,
+                                fresh_location(spark, "checkpoint"))
+    assert "maintained by" in str(refused.value) or isinstance(refused.value, PublishError)
