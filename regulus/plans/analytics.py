@@ -23,7 +23,9 @@ from regulus.sources import schemas as S
 DISTINCT_ACCOUNTS_RSD = 0.01
 
 # Accuracy of the quantile sketch; the rank error is at most n / accuracy.
-QUANTILE_ACCURACY = 10000
+# Reviewers accept one percent of the ranks; 1000 leaves a tenfold margin and
+# keeps each branch's partial sketch small.
+QUANTILE_ACCURACY = 1000
 
 
 def customer_account_counts(customers: DataFrame, accounts: DataFrame) -> DataFrame:
