@@ -177,7 +177,34 @@ def _stage(df: DataFrame, name: str, fmt: str, partition_by, properties,
     return st
 
 
+def restore_interrupted(spark: SparkSession, name: str) -> bool:
+    """Put back a table whose swap was cut short between its two renames.
+
+    If ``name`` is missing but exactly one retired version of it is left in
+    the catalog (the driver died after retiring it), that version is renamed
+    back and True is returned.  With several retired versions the choice is
+    left to an operator and an error is raised.
+    """
+    if table_exists(spark, name):
+        return False
+    db, table = _split(name)
+    scope = f" IN `{db}`" if db else ""
+    pattern = f"{table}__retired_*"
+    leftovers = [r["tableName"] for r in
+                 spark.sql(f"SHOW TABLES{scope} LIKE '{pattern}'").collect()]
+    if not leftovers:
+        return False
+    if len(leftovers) > 1:
+        raise PublishError(f"{name} is missing and several retired versions exist: "
+                           f"{sorted(leftovers)}; restore one by hand")
+    spark.sql(f"ALTER TABLE {_quote(db, leftovers[0])} RENAME TO `{table}`")
+    log.warning("restored %s from %s after an interrupted swap", name, leftovers[0])
+    return True
+
+
 def _swap_all(spark: SparkSession, staged: list[_Staged]) -> None:
+    for st in staged:
+        restore_interrupted(spark, st.name)
     done: list[_Staged] = []
     current: _Staged | None = None
     try:

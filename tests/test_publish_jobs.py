@@ -249,3 +249,17 @@ def test_run_reports_a_failed_staging(spark, ns):
     with pytest.raises(J.ReportingRunError) as failed:
         J.run_regulatory_reporting(spark, broken, targets)
     assert failed.value.published == []
+
+
+def test_an_interrupted_swap_is_restored(spark, ns):
+    from regulus.sources.publish import restore_interrupted
+    t = f"{ns}.summary"
+    publish_table(spark.range(3), t)
+    # Simulate a driver lost between the two renames of a swap.
+    spark.sql(f"ALTER TABLE `{ns}`.`summary` RENAME TO `summary__retired_0123456789ab`")
+    assert restore_interrupted(spark, t)
+    assert spark.table(t).count() == 3
+    spark.sql(f"ALTER TABLE `{ns}`.`summary` RENAME TO `summary__retired_0123456789ab`")
+    publish_table(spark.range(5), t)
+    assert spark.table(t).count() == 5
+    assert tables_in(spark, ns) == ["summary"]
