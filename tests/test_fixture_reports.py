@@ -203,3 +203,29 @@ def test_unreported_and_orphans(spark):
     orphans = {r["account_id"]: (r["missing_customer"], r["missing_branch"])
                for r in C.orphan_accounts(s.accounts, s.customers, s.branches).collect()}
     assert orphans == {13: (True, False), 14: (False, True)}
+
+
+def test_upper_case_source_columns_map_to_the_model(spark):
+    from regulus.sources import schemas as S
+    from regulus.sources.readers import Sources
+    s = FX.sources(spark)
+    shouted = {name: df.toDF(*[c.upper() for c in df.columns]) for name, df in s.as_dict().items()}
+    conformed = Sources(ledger=S.as_source(shouted[S.LEDGER], S.LEDGER),
+                        accounts=S.as_source(shouted[S.ACCOUNTS], S.ACCOUNTS),
+                        customers=S.as_source(shouted[S.CUSTOMERS], S.CUSTOMERS),
+                        branches=S.as_source(shouted[S.BRANCHES], S.BRANCHES),
+                        details=S.as_source(shouted[S.DETAILS], S.DETAILS))
+    assert conformed.ledger.columns == list(S.SOURCE_MODELS[S.LEDGER].names)
+    out = R.branch_summary(conformed.ledger, conformed.accounts, conformed.branches,
+                           conformed.details, wide=True)
+    assert rows(out) == Counter(EXPECTED_WIDE)
+
+
+def test_keys_arriving_as_decimals_are_cast(spark):
+    from regulus.sources import schemas as S
+    raw = spark.createDataFrame([(D("10"), D("1"), D("100"))],
+                                "account_id decimal(38,10), customer_id decimal(38,10), "
+                                "branch_id decimal(38,10)")
+    acc = S.as_source(raw, S.ACCOUNTS)
+    assert [f.dataType.simpleString() for f in acc.schema] == ["bigint", "bigint", "int"]
+    assert tuple(acc.first()) == (10, 1, 100)
