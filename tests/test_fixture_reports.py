@@ -229,3 +229,15 @@ def test_keys_arriving_as_decimals_are_cast(spark):
     acc = S.as_source(raw, S.ACCOUNTS)
     assert [f.dataType.simpleString() for f in acc.schema] == ["bigint", "bigint", "int"]
     assert tuple(acc.first()) == (10, 1, 100)
+
+
+def test_dates_arriving_as_timestamps_are_cast(spark):
+    import datetime as dt
+    from regulus.sources import schemas as S
+    raw = spark.createDataFrame(
+        [(1, 10, D("5.00"), "DEPOSIT", dt.datetime(2024, 3, 1, 0, 0))],
+        "transaction_id bigint, account_id bigint, amount decimal(18,2), "
+        "transaction_type string, transaction_date timestamp_ntz")
+    ledger = S.as_source(raw, S.LEDGER)
+    assert ledger.schema["transaction_date"].dataType.simpleString() == "date"
+    assert ledger.first()["transaction_date"] == dt.date(2024, 3, 1)

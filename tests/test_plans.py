@@ -79,3 +79,17 @@ def test_branch_tables_are_broadcast_while_small(spark, small_dir, capsys):
     assert "CartesianProduct" not in tree
     details = [block for block in text.split("\n\n") if "BroadcastExchange" in block]
     assert details
+
+
+def test_salted_split_reads_the_ledger_once(spark, small_dir, capsys, monkeypatch):
+    from regulus.operators import skew
+    from regulus.plans import reports as R
+    from regulus.sources.readers import read_sources
+    monkeypatch.setattr(skew, "HOT_ROWS", 200)
+    monkeypatch.setattr(skew, "ROWS_PER_BUCKET", 60)
+    s = read_sources(spark, small_dir)
+    assert skew.hot_keys(s.ledger, "account_id")
+    text = plan_text(R.branch_transaction_detail(s.ledger, s.accounts, s.branches), capsys)
+    tree = text.split("\n\n")[0]
+    assert tree.count("txn_ledger.parquet") <= 1 and "Union" not in tree
+    assert "_salt" in text
