@@ -417,3 +417,14 @@ def streaming_aml_customer_transactions(spark: SparkSession, folder: str) -> Dat
     ST.stream_customer_transactions(spark, _landing(folder), s.customers, s.accounts, table,
                                     fresh_location(spark, "checkpoint"))
     return spark.table(table).select(*S.EXTRACT_COLUMNS)
+
+
+def streaming_unreported_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantine list of dropped ledger entries, kept current over a streamed ledger."""
+    s = read_sources(spark, folder)
+    ns = fresh_namespace(spark, "regulus_stream")
+    table = f"{ns}.unreported_transactions"
+    ST.stream_unreported_transactions(spark, _landing(folder), s.accounts, s.customers,
+                                      s.branches, table, fresh_location(spark, "checkpoint"))
+    return spark.table(table).select(*S.SOURCE_MODELS[S.LEDGER].names, "in_aml",
+                                     "in_branch_summary")

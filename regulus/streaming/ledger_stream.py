@@ -35,9 +35,11 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from regulus.operators.skew import split_hot_join
+from regulus.plans import checks as C
 from regulus.plans import jobs as J
 from regulus.plans import reports as R
 from regulus.sources import schemas as S
@@ -136,3 +138,37 @@ def stream_customer_transactions(spark: SparkSession, landing: str, customers: D
             entries.unpersist()
 
     return _run(ledger_stream(spark, landing, files_per_batch), handle, checkpoint, until_done)
+
+
+def stream_unreported_transactions(spark: SparkSession, landing: str, accounts: DataFrame,
+                                   customers: DataFrame, branches: DataFrame, table: str,
+                                   checkpoint: str, files_per_batch: int | None = None,
+                                   until_done: bool = True) -> StreamingQuery:
+    """Keep the quarantine list of ledger entries that a report drops, as files arrive.
+
+    The per-account match flags (does an account row with a known customer,
+    or with a known branch, exist) are staged once, bucketed by account_id;
+    each micro-batch appends its entries that miss either report, exactly once.
+    """
+    stats = C.account_match_stats(accounts, customers, branches).select(
+        "account_id",
+        (F.col("customer_pairs") > 0).alias("_in_aml"),
+        (F.col("branch_pairs") > 0).alias("_in_bs"))
+    flags = stage_links(spark, stats, f"{table}__links")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        entries = batch.select(*S.SOURCE_MODELS[S.LEDGER].names).persist(
+            StorageLevel.MEMORY_AND_DISK)
+        try:
+            joined = split_hot_join(entries, flags, "account_id", "left")
+            in_aml = F.coalesce(F.col("_in_aml"), F.lit(False))
+            in_bs = F.coalesce(F.col("_in_bs"), F.lit(False))
+            rows = (joined.where(~in_aml | ~in_bs)
+                    .select(*S.SOURCE_MODELS[S.LEDGER].names, in_aml.alias("in_aml"),
+                            in_bs.alias("in_branch_summary")))
+            append_batch(rows, table, _batch_key(batch_id), batch_column="stream_batch",
+                         owner=checkpoint)
+        finally:
+            entries.unpersist()
+
+    return _run(ledger_stream(spark, landing, files_per_batch), handle, checkpoint, until_done)

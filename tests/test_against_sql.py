@@ -63,6 +63,7 @@ CASES = [
     (Q.streaming_branch_totals, R.BRANCH_TOTALS_SQL),
     (Q.streaming_branch_summary, R.BRANCH_SUMMARY_REPORT_SQL),
     (Q.streaming_aml_customer_transactions, R.AML_CUSTOMER_TRANSACTIONS_SQL),
+    (Q.streaming_unreported_transactions, C.UNREPORTED_TRANSACTIONS_SQL),
 ]
 
 

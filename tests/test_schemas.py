@@ -53,6 +53,7 @@ DECLARED = {
     "stage_source_snapshot": "table_name string, row_count bigint",
     "streaming_aml_customer_transactions": "customer_id bigint, name string, account_id bigint, transaction_id bigint, amount decimal(18,2), transaction_type string, transaction_date date",
     "streaming_branch_summary": "branch_id int, branch_name string, total_transactions bigint, total_amount decimal(28,2), region string, last_audit_date date",
+    "streaming_unreported_transactions": "transaction_id bigint, account_id bigint, amount decimal(18,2), transaction_type string, transaction_date date, in_aml boolean, in_branch_summary boolean",
     "streaming_branch_totals": "branch_id int, branch_name string, total_transactions bigint, total_amount decimal(28,2)",
     "summary_compatibility_diff": "change string, branch_id int, branch_name string, total_transactions bigint, total_amount decimal(28,2)",
     "top_accounts_by_activity": "rank_no int, account_id bigint, transaction_count bigint, total_amount decimal(28,2)",

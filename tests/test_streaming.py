@@ -106,3 +106,19 @@ def test_a_new_checkpoint_cannot_take_over_a_table(spark, small_dir, landing):
         ST.stream_branch_totals(spark, pattern, s.accounts, s.branches, table,
                                 fresh_location(spark, "checkpoint"))
     assert "maintained by" in str(refused.value) or isinstance(refused.value, PublishError)
+
+
+def test_unreported_list_survives_a_restart(spark, small_dir, landing):
+    from regulus.plans import checks as C
+    folder, parts = landing
+    s = read_sources(spark, small_dir)
+    ns = fresh_namespace(spark, "stream")
+    table, ck = f"{ns}.unreported", fresh_location(spark, "checkpoint")
+    pattern = f"{folder}/txn_ledger-*.parquet"
+    for upto in (2, WAVES):
+        deliver(parts, upto)
+        ST.stream_unreported_transactions(spark, pattern, s.accounts, s.customers, s.branches,
+                                          table, ck, files_per_batch=1)
+    cols = list(S.SOURCE_MODELS[S.LEDGER].names) + ["in_aml", "in_branch_summary"]
+    assert_same_bag(spark.table(table).select(*cols),
+                    duck_rows(C.UNREPORTED_TRANSACTIONS_SQL, small_dir))
