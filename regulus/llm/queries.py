@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regulus.llm import bpe, packing, personal_data, quality, secret_scan, spans, url_filter
+from regulus.llm import bpe, packing, personal_data, quality, secret_scan, spans, url_filter, vector_dedup, vector_search
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,3 +50,14 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
 def good_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that read like those labelled good."""
     return quality.select_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and group of every embedding; the smallest id of each group is kept."""
+    linked = vector_dedup.link_vectors(_table(spark, folder, "embeddings"))
+    return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def best_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best matches of every twentieth embedding among all others."""
+    return vector_search.search(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)

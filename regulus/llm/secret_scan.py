@@ -18,6 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regulus.llm.storage import stored
+
 FINDINGS = "array<struct<start:bigint,rank:int,kind:string,end:bigint>>"
 
 
@@ -105,4 +107,5 @@ def findings_by_path(documents: DataFrame, ledger: DataFrame, rules: Sequence[Ru
     current = F.array(*(F.struct(F.lit(r.kind).alias("rule"), F.lit(r.version).alias("version")) for r in rules))
     found = (ledger.where(F.array_contains(current, F.struct("rule", "version"))).where(F.size("findings") > 0)
              .groupBy("blob").agg(F.array_sort(F.flatten(F.collect_list("findings"))).alias("findings")))
+    found = stored(found, "findings")  # a plain table, so that a blob under very many paths is joined in several tasks
     return documents.join(found, "blob", "left").withColumn("findings", F.coalesce("findings", F.array().cast(FINDINGS)))
