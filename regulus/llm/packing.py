@@ -15,20 +15,23 @@ from __future__ import annotations
 
 import bisect
 import json
+import os
 import re
 import zlib
 from array import array
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regulus.llm.bpe import Fragments, fragment_pattern, load_tokenizer, tokenizer_path
+from regulus.llm.bpe import certain_cuts, fragments, load_tokenizer, token_bytes, tokenizer_path
 from regulus.llm.storage import stored
 
 WORD_BPE = "word_bpe_49k.json"
@@ -91,28 +94,38 @@ def plan_best_fit(counts: Mapping[int, int], capacity: int) -> list[Run]:
     return runs
 
 
-def piece_encoder(path: str):
-    """A function from a fragment of text to the little-endian 32-bit ids it has.
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> Callable[[str], bytes]:
+    """A function from text to its ids (little-endian, 32 bits).
 
-    Plain lower-case words skip the tokenizer's normalising steps, which leave
-    them as they are, and go straight to its merges.
+    In this kind of vocabulary the last letter of a word is a symbol of its
+    own.  A zero byte after each word stands for that: merged with the letter
+    before it first of all, it makes the vocabulary one of ranked byte strings.
+    Latin text needs no normalising but lower case; other text takes the
+    tokenizer's own way.
     """
     tokenizer = load_tokenizer(path)
-    model = tokenizer.model
     with open(path, encoding="utf-8") as f:
-        steps = json.load(f)["pre_tokenizer"]["pretokenizers"]
-    split = regex.compile(steps[0]["pattern"]["Regex"]).findall
-    plain = re.compile(r"[ -~\t\n\r]+").fullmatch
-
-    def word(piece: str) -> bytes:
-        return array("I", [t.id for t in model.tokenize(piece)]).tobytes()
-
-    words = Fragments(word)
-
-    def encode(fragment: str) -> bytes:
-        if plain(fragment) and "<|" not in fragment:
-            return b"".join([words[x] for x in split(fragment.lower())])
-        return array("I", tokenizer.encode(fragment, add_special_tokens=False).ids).tobytes()
+        content = json.load(f)
+    model, table = content["model"], token_bytes()
+    suffix = model["end_of_word_suffix"]
+    spell = lambda token: bytes(table[c] for c in token.removesuffix(suffix)) + b"\0" * token.endswith(suffix)
+    singles = [bytes([b]) for b in range(256)] + [bytes([b, 0]) for b in range(1, 256)]
+    merged = [spell("".join(m if isinstance(m, list) else m.split(" "))) for m in model["merges"]]
+    ranks = {t: i for i, t in enumerate(dict.fromkeys([*singles, *merged]))}
+    special = {t["content"] for t in content["added_tokens"]}
+    numbers = np.zeros(len(ranks), np.uint32)
+    for token, i in model["vocab"].items():
+        if token not in special and (own := spell(token)) in ranks:
+            numbers[ranks[own]] = i
+    codec = tiktoken.Encoding(os.path.basename(path), pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
+    mark = regex.compile(f"({content['pre_tokenizer']['pretokenizers'][0]['pattern']['Regex']})|\\s+").sub
+    latin = re.compile("[ -~\t\n\r\u00a1-\u024f]*").fullmatch
+
+    def encode(text: str) -> bytes:
+        if latin(text) and "<|" not in text:
+            return numbers[codec.encode_ordinary(mark(r"\1" + "\0", text.lower()))].tobytes() if text else b""
+        return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     return encode
 
@@ -123,13 +136,12 @@ def token_pieces(documents: DataFrame, vocabulary: str, capacity: int, id_column
     kind = rows.schema["id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fragments = fragment_pattern(vocabulary).findall
-        known = Fragments(piece_encoder(vocabulary))
+        encode, cuts = word_encoder(vocabulary), certain_cuts(vocabulary)
         end, step = array("I", [END_TOKEN]).tobytes(), 4 * capacity
         for batch in batches:
             row, piece, start, length, crc = [], [], [], [], []
             for i, text in enumerate(batch["text"]):
-                ids = b"".join([known[x] for x in fragments(text.as_py() or "")]) + end
+                ids = b"".join([encode(x) for x in fragments(text.as_py() or "", cuts)]) + end
                 for k, at in enumerate(range(0, len(ids), step)):
                     part = ids[at:at + step]
                     row.append(i)

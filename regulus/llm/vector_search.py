@@ -40,12 +40,12 @@ def best_rows(queries: np.ndarray, own: np.ndarray, rows: np.ndarray, ids: np.nd
     zero = queries * 0
     bounds = np.maximum(queries, zero) @ high.T + np.minimum(queries, zero) @ low.T
     order = np.argsort(-bounds, axis=1, kind="stable")
-    nothing = -(2**62)
+    nothing = -(2**200 if large else 2**62)
     best = np.full((len(queries), k), nothing, kind)  # score * _PLACES + rank among equal scores
     lead = np.arange(len(queries))
     for step in range(len(starts)):
         block = order[lead, step]
-        reach = (bounds[lead, block].astype(kind) + 1) * _PLACES > best.min(axis=1)
+        reach = (bounds[lead, block].astype(kind) + 1) * _PLACES > best[lead].min(axis=1)
         lead, block = lead[reach], block[reach]
         if not len(lead):
             break

@@ -26,13 +26,16 @@ def test_ids_and_text_equal_whole_encoding(spark):
 @pytest.mark.parametrize("name", [bpe.BYTE_BPE, packing.WORD_BPE])
 def test_fragments_are_encoded_independently(name):
     path = bpe.tokenizer_path(name)
-    whole, split = bpe.load_tokenizer(path), bpe.fragment_pattern(path).findall
-    encode = packing.piece_encoder(path) if name == packing.WORD_BPE else lambda f: array("I", whole.encode(f, add_special_tokens=False).ids).tobytes()
+    whole, cuts = bpe.load_tokenizer(path), bpe.certain_cuts(path)
+    if name == packing.WORD_BPE:
+        encode = packing.word_encoder(path)
+    else:
+        encode = lambda text: array("I", bpe.byte_level_codec(path).encode(text, allowed_special="all")).tobytes()
 
     @settings(max_examples=400, deadline=None)
     @given(st.text(st.sampled_from(" \t\n\r\x0b\x0c\x1c\x85\u00a0\u2003\u3000aàZé'sdlve1²٣.!<|>\u0301ßİΣ😀\x00")))
     def same(text):
-        fragments = split(text)
+        fragments = list(bpe.fragments(text, cuts, 2))
         assert "".join(fragments) == text
         assert b"".join(map(encode, fragments)) == array("I", whole.encode(text, add_special_tokens=False).ids).tobytes()
 

@@ -60,7 +60,7 @@ def test_blocks_are_pruned_exactly(monkeypatch):
     monkeypatch.setattr(vector_search, "BLOCK", 8)
     rng = np.random.default_rng(1)
     rows = np.floor(rng.standard_normal((300, 6)) * rng.choice([1, 30], (300, 1)))
-    ids = np.sort(rng.choice(1000, 300, replace=False))
+    ids = np.arange(300) * 3
     query, row, score = vector_search.best_rows(rows[:40], ids[:40], rows, ids, 5)
     for q in range(40):
         want = sorted((-int(rows[q] @ rows[j]), j) for j in range(300) if j != q)[:5]
