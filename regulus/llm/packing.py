@@ -17,6 +17,7 @@ import bisect
 import json
 import os
 import re
+import unicodedata
 import zlib
 from array import array
 from collections import defaultdict
@@ -26,7 +27,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -119,12 +119,15 @@ def word_encoder(path: str) -> Callable[[str], bytes]:
         if token not in special and (own := spell(token)) in ranks:
             numbers[ranks[own]] = i
     codec = tiktoken.Encoding(os.path.basename(path), pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
-    mark = regex.compile(f"({content['pre_tokenizer']['pretokenizers'][0]['pattern']['Regex']})|\\s+").sub
+    pattern = content["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+    for kind in "LN":  # letters and numbers among Latin characters
+        pattern = pattern.replace(f"\\p{{{kind}}}", "".join(c for c in map(chr, range(0x250)) if unicodedata.category(c)[0] == kind))
+    words = re.compile(pattern).findall
     latin = re.compile("[ -~\t\n\r\u00a1-\u024f]*").fullmatch
 
     def encode(text: str) -> bytes:
         if latin(text) and "<|" not in text:
-            return numbers[codec.encode_ordinary(mark(r"\1" + "\0", text.lower()))].tobytes() if text else b""
+            return numbers[codec.encode_to_numpy("\0".join([*words(text.lower()), ""]))].tobytes()
         return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     return encode

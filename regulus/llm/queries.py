@@ -5,13 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regulus.llm import bpe, packing, personal_data, quality, secret_scan, spans, url_filter, vector_dedup, vector_search
+from regulus.llm import bpe, packing, personal_data, quality, secret_scan, spans, substring_dedup, url_filter, vector_dedup, vector_search
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats elsewhere, and a digest of what is left."""
+    kept = substring_dedup.remove_repeats(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text"), 256).alias("kept_sha256"))
+
+
 def secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document: counts per kind and the spans found."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
