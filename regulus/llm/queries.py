@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regulus.llm import bpe, packing, personal_data, quality, secret_scan, spans, substring_dedup, url_filter, vector_dedup, vector_search
+from regulus.llm import bpe, ngram_join, packing, personal_data, quality, secret_scan, spans, substring_dedup, url_filter, vector_dedup, vector_search
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,3 +67,8 @@ def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def best_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 best matches of every twentieth embedding among all others."""
     return vector_search.search(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return ngram_join.link_texts(_table(spark, folder, "documents"))

@@ -109,3 +109,16 @@ def findings_by_path(documents: DataFrame, ledger: DataFrame, rules: Sequence[Ru
              .groupBy("blob").agg(F.array_sort(F.flatten(F.collect_list("findings"))).alias("findings")))
     found = stored(found, "findings")  # a plain table, so that a blob under very many paths is joined in several tasks
     return documents.join(found, "blob", "left").withColumn("findings", F.coalesce("findings", F.array().cast(FINDINGS)))
+
+
+def masked(text: Column, findings: Column, mask: str = "<secret>") -> Column:
+    """The text with every finding replaced; findings that overlap are replaced as one."""
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("done"))
+
+    def step(so_far: Column, f: Column) -> Column:
+        before = F.substring(text, so_far["at"].cast("int") + 1, (f["start"] - so_far["at"]).cast("int"))
+        return F.struct(F.greatest(so_far["at"], f["end"]).alias("at"),
+                        F.when(f["start"] >= so_far["at"], F.concat(so_far["done"], before, F.lit(mask))).otherwise(so_far["done"]).alias("done"))
+
+    rest = lambda so_far: F.concat(so_far["done"], F.substring(text, so_far["at"].cast("int") + 1, F.length(text)))
+    return F.when(F.size(findings) > 0, F.aggregate(findings, start, step, rest)).otherwise(text)

@@ -157,8 +157,11 @@ def repeated_passages(documents: DataFrame, window: int, gram: int) -> DataFrame
 
 
 def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS, *, gram: int = MINIMISER_WORDS, id_column: str = "doc_id",
-                   text_column: str = "text") -> DataFrame:
-    """Return the id column, ``text`` (kept words, joined by one blank), ``n_words`` and ``n_removed`` of every row."""
+                   text_column: str = "text", respace: bool = True) -> DataFrame:
+    """Return the id column, ``text`` (kept words, joined by one blank), ``n_words`` and ``n_removed`` of every row.
+
+    Without ``respace``, texts that lose nothing stay as they are.
+    """
     rows = documents.select(F.coalesce(F.col(id_column), F.lit(-2**63)).cast("long").alias("id"), F.xxhash64(text_column).alias("hash"),
                             F.col(text_column).alias("text"))
     starts = repeated_passages(rows, window, gram)
@@ -171,7 +174,7 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS, *, gram: in
                 for i, found in enumerate(batch["starts"][a:b]):
                     begin, end = int(words.first[i]), int(words.first[i + 1])
                     if not found.is_valid:
-                        texts.append(words.slice(begin, end))
+                        texts.append(words.slice(begin, end) if respace else (batch["text"][a + i].as_py() or "").encode())
                         removed.append(0)
                         continue
                     change = np.zeros(end - begin + 1, np.int64)
