@@ -14,7 +14,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from functools import reduce
-from typing import Mapping
+from typing import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +24,8 @@ from regulus.plans import reports as R
 from regulus.session import shared_work_dir
 from regulus.sources import schemas as S
 from regulus.sources.publish import (
-    OWNER, append_batch, check_owner, publish_path, publish_table, publish_tables, table_exists,
-    table_property)
+    OWNER, append_batch, check_owner, publish_path, publish_table, publish_tables,
+    replace_partitions, restore_interrupted, table_exists, table_property)
 from regulus.sources.readers import SourceSet, read_stored_report
 
 log = logging.getLogger(__name__)
@@ -201,6 +201,7 @@ def enrich_stored_summary(spark: SparkSession, table: str, details: DataFrame) -
     one details row per branch changes nothing.  A failed run leaves the
     stored table as it was.
     """
+    restore_interrupted(spark, table)
     stored = spark.table(table)
     enriched = R.enrich(stored, details, how="left")
     publish_table(enriched.select(*S.SUMMARY_COLUMNS), table)
@@ -272,6 +273,7 @@ def merge_totals(spark: SparkSession, table: str, batch_totals: DataFrame,
     With ``owner`` (a stream's checkpoint), only that writer may merge into
     the table.
     """
+    restore_interrupted(spark, table)
     check_owner(spark, table, owner)
     done = table_property(spark, table, MERGED_THROUGH)
     if done is not None and batch_key <= done:
@@ -290,7 +292,7 @@ def merge_totals(spark: SparkSession, table: str, batch_totals: DataFrame,
     return True
 
 
-# Batch key of the ledger rows without a booking date, merged after every month.
+# Batch key of the ledger rows without a booking date.
 UNDATED_BATCH = "~undated"
 
 
@@ -308,24 +310,33 @@ def ledger_batch(ledger: DataFrame, batch_key: str) -> DataFrame:
                         & (F.col("transaction_date") < F.add_months(start, 1)))
 
 
-def merge_ledger_by_month(spark: SparkSession, sources: SourceSet, table: str) -> DataFrame:
-    """Maintain stored branch totals by merging the ledger month by month.
+def merge_ledger_by_month(spark: SparkSession, sources: SourceSet, table: str,
+                          months: Iterable[str] | None = None) -> DataFrame:
+    """Maintain stored branch totals by the months that a ledger delivery touches.
 
-    The totals of every monthly batch are computed in one pass over the
-    ledger and checkpointed to the shared work folder; the batches are then
-    merged in date order, undated rows last.  The merge resumes after the
-    last merged month, so rerunning merges nothing twice.
+    Figures are kept per month and branch in ``<table>__by_month``.  A delivered
+    month replaces what was stored for it, so late rows, new months and reruns
+    all end in the right totals; the totals are the sum over the months.
+    ``months`` names the months delivered ('YYYY-MM', or ``UNDATED_BATCH`` for
+    rows without a booking date), whose ledger rows alone are read; the ledger
+    must hold them in full.  By default every month is read and replaced.
     """
     shared_work_dir(spark)
-    per_account = R.ledger_per_account(
-        sources.ledger.withColumn("_batch", ledger_batch_key()), "_batch")
-    monthly = R.totals_by_branch(per_account, sources.accounts, sources.branches,
-                                 "_batch").checkpoint()
-    keys = sorted(r["_batch"] for r in monthly.select("_batch").distinct().collect())
-    for key in keys:
-        merge_totals(spark, table, monthly.where(F.col("_batch") == key), key)
-    if not table_exists(spark, table):
-        publish_table(monthly.drop("_batch").limit(0), table)
+    by_month = f"{table}__by_month"
+    restore_interrupted(spark, table)
+    ledger, wanted = sources.ledger, None
+    if months is not None:
+        wanted = sorted(set(months))
+        parts = [ledger_batch(ledger, key) for key in wanted]
+        ledger = reduce(DataFrame.unionByName, parts) if parts else ledger.limit(0)
+    per_account = R.ledger_per_account(ledger.withColumn("_batch", ledger_batch_key()), "_batch")
+    monthly = (R.totals_by_branch(per_account, sources.accounts, sources.branches, "_batch")
+               .select(*S.TOTALS_COLUMNS, F.col("_batch").alias("month")))
+    replace_partitions(monthly, by_month, "month", wanted)
+    totals = (spark.table(by_month).groupBy("branch_id", "branch_name")
+              .agg(F.sum("total_transactions").cast("bigint").alias("total_transactions"),
+                   F.sum("total_amount").cast(S.TOTAL_MONEY).alias("total_amount")))
+    publish_table(totals, table)
     return spark.table(table).select(*S.TOTALS_COLUMNS)
 
 

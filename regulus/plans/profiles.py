@@ -35,6 +35,8 @@ PROFILED_KEYS = (
 def key_profile(df: DataFrame, table_name: str, key: str) -> DataFrame:
     """One row of key health for a table: rows, NULL keys, distinct and repeated keys, repeats."""
     cols = df.columns
+    if table_name == S.LEDGER:  # one shuffle serves both groupings; no ledger id is frequent
+        df = df.repartition(key)
     rows = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     per_key = rows.groupBy(key).agg(F.sum("_copies").alias("_rows"),
                                     F.count(F.lit(1)).alias("_distinct_rows"))
@@ -179,7 +181,9 @@ FROM acct_master GROUP BY account_id HAVING count(*) > 1
 def ledger_id_repeats(ledger: DataFrame) -> DataFrame:
     """Transaction ids delivered more than once: rows, distinct rows, distinct amounts."""
     cols = S.SOURCE_MODELS[S.LEDGER].names
-    rows = ledger.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    # One shuffle by id serves every grouping below; no ledger id is frequent.
+    rows = (ledger.select(*cols).repartition("transaction_id")
+            .groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")))
     return (rows.groupBy("transaction_id")
             .agg(F.sum("_copies").cast("bigint").alias("row_count"),
                  F.count(F.lit(1)).alias("distinct_rows"),

@@ -216,7 +216,7 @@ def _swap_all(spark: SparkSession, staged: list[_Staged]) -> None:
             spark.sql(f"ALTER TABLE {_quote(st.db, st.staging)} RENAME TO `{st.table}`")
             done.append(st)
             current = None
-    except Exception as exc:
+    except BaseException as exc:  # an interrupt must not leave one table new and another old
         if current is not None and current.retired and not table_exists(spark, current.name):
             spark.sql(f"ALTER TABLE {_quote(current.db, current.retired)} "
                       f"RENAME TO `{current.table}`")
@@ -224,6 +224,10 @@ def _swap_all(spark: SparkSession, staged: list[_Staged]) -> None:
             spark.sql(f"ALTER TABLE {_quote(st.db, st.table)} RENAME TO `{st.staging}`")
             if st.retired:
                 spark.sql(f"ALTER TABLE {_quote(st.db, st.retired)} RENAME TO `{st.table}`")
+        for st in staged:
+            spark.sql(f"DROP TABLE IF EXISTS {_quote(st.db, st.staging)}")
+        if not isinstance(exc, Exception):
+            raise
         raise PublishError("swapping in the new tables failed; the previous ones are back") \
             from exc
     for st in done:
@@ -302,16 +306,10 @@ def append_batch(
     if batch_key in loaded:
         return False
     rows = df.withColumn(batch_column, F.lit(batch_key))
-    if not table_exists(spark, name):
-        rows.write.format("parquet").mode("errorifexists").partitionBy(batch_column) \
+    if not table_exists(spark, name):  # empty first, so that a failed first batch can be retried
+        rows.limit(0).write.format("parquet").mode("errorifexists").partitionBy(batch_column) \
             .saveAsTable(name)
-    else:
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            rows.select(*spark.table(name).columns).write.insertInto(name, overwrite=True)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    _overwrite_partitions(rows, name)
     db, table = _split(name)
     props = {marker: ",".join(sorted(loaded | {batch_key}))}
     if owner is not None:
@@ -320,6 +318,37 @@ def append_batch(
     return True
 
 
+def _overwrite_partitions(df: DataFrame, name: str) -> None:
+    spark = df.sparkSession
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        df.select(*spark.table(name).columns).write.insertInto(name, overwrite=True)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
+def replace_partitions(df: DataFrame, name: str, column: str,
+                       keys: Iterable[str] | None = None) -> None:
+    """Replace the partitions ``keys`` (by default all) of a table by the rows of ``df``.
+
+    A partition for which ``df`` has no rows is dropped.  The table is created
+    if it is missing; it is never renamed, as its partitions keep their places.
+    """
+    spark = df.sparkSession
+    if not table_exists(spark, name):
+        df.limit(0).write.format("parquet").partitionBy(column).saveAsTable(name)
+    stored = {r[0] for r in spark.table(name).select(column).distinct().collect()}
+    _overwrite_partitions(df, name)
+    emptied = (stored if keys is None else stored & set(keys))
+    if emptied:
+        emptied -= {r[0] for r in df.select(column).distinct().collect()}
+    db, table = _split(name)
+    for key in sorted(emptied):
+        spark.sql(f"ALTER TABLE {_quote(db, table)} "
+                  f"DROP IF EXISTS PARTITION (`{column}` = '{key}')")
+
+
 def loaded_batches(spark: SparkSession, name: str,
                    marker: str = "regulus.loaded_batches") -> set[str]:
     """Keys of the batches ``append_batch`` has completed for a table."""

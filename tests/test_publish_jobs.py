@@ -11,8 +11,9 @@ from regulus.session import fresh_location, fresh_namespace
 from regulus.sources import schemas as S
 from regulus.sources.publish import (
     PublishError, append_batch, loaded_batches, publish_path, publish_table, publish_tables)
-from regulus.sources.readers import Sources, read_path
+from regulus.sources.readers import Sources, read_path, read_sources
 from tests import fixture as FX
+from tests.conftest import assert_same_bag
 
 
 @pytest.fixture
@@ -263,3 +264,31 @@ def test_an_interrupted_swap_is_restored(spark, ns):
     publish_table(spark.range(5), t)
     assert spark.table(t).count() == 5
     assert tables_in(spark, ns) == ["summary"]
+
+
+def test_monthly_merge_takes_new_late_and_undated_rows(spark, ns, small_dir):
+    sources = read_sources(spark, small_dir)
+    late = F.coalesce(F.pmod(F.xxhash64("transaction_id"), F.lit(20)) == 0, F.lit(False))
+    date = F.col("transaction_date")
+    first = sources.ledger.where((date < "2024-07-01") & ~late | date.isNull() & ~late)
+    t = f"{ns}.monthly"
+    partly = Sources(ledger=first, accounts=sources.accounts, customers=sources.customers,
+                     branches=sources.branches, details=sources.details)
+    assert_same_bag(J.merge_ledger_by_month(spark, partly, t),
+                    R.branch_totals(first, sources.accounts, sources.branches).collect())
+    touched = [r[0] for r in sources.ledger.where((date >= "2024-07-01") | late)
+               .select(J.ledger_batch_key()).distinct().collect()]
+    whole = R.branch_totals(sources.ledger, sources.accounts, sources.branches).collect()
+    assert_same_bag(J.merge_ledger_by_month(spark, sources, t, touched), whole)
+    assert_same_bag(J.merge_ledger_by_month(spark, sources, t, touched[:2]), whole)
+
+
+def test_first_merge_after_an_interrupted_swap_keeps_history(spark, ns):
+    s = FX.sources(spark)
+    t = f"{ns}.interrupted"
+    totals = R.branch_totals(s.ledger, s.accounts, s.branches)
+    J.merge_totals(spark, t, totals, "2024-01")
+    spark.sql(f"ALTER TABLE {t} RENAME TO {ns}.interrupted__retired_0")
+    assert J.merge_totals(spark, t, totals, "2024-02")
+    got = {r["branch_id"]: r["total_transactions"] for r in spark.table(t).collect()}
+    assert got[100] == 8
