@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -110,10 +110,13 @@ def _packed(rows: DataFrame, window: int, gram: int) -> DataFrame:
 
 def repeated_windows(strings: list[tuple[bytes, int]], window: int) -> list[list[int]]:
     """For each (packed string, copies): which of its windows stand more than once among all."""
+    if len(strings) == 1:  # windows of one run differ from each other
+        string, copies = strings[0]
+        return [list(range(string.count(b" ") + 2 - window)) if copies > 1 else []]
     windows = []
     for i, (string, copies) in enumerate(strings):
-        words = string.split(b" ")
-        windows += [(b" ".join(words[k:k + window]), i, k, copies) for k in range(len(words) - window + 1)]
+        begin = [0, *accumulate(len(w) + 1 for w in string.split(b" "))]
+        windows += [(string[a:b - 1], i, k, copies) for k, (a, b) in enumerate(zip(begin, begin[window:]))]
     windows.sort()
     found: list[list[int]] = [[] for _ in strings]
     for _, group in groupby(windows, key=lambda w: w[0]):
