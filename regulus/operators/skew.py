@@ -2,23 +2,21 @@
 
 The ledger has hot keys: a suspense account may carry a tenth, or in the worst
 case a third, of all entries.  A plain shuffle join sends every row of such a
-key to one task.  ``split_hot_join`` finds the hot keys with a distributed,
-map-side combined count (only a bounded list of hot keys and their counts
-reaches the driver) and splits each of them:
+key to one task.  ``split_hot_join`` spreads the rows of a hot key over several
+salts, chosen by a hash of the whole row, and repeats that key's partner rows
+once per salt.
 
-* ``strategy="salt"`` (the default) spreads the rows of a hot key over
-  ``ceil(count / rows_per_bucket)`` salt buckets, chosen by a deterministic
-  hash of the whole row, and replicates that key's partner rows once per
-  bucket.  Cold keys keep salt 0.  It is one join over one scan of the big
-  side; every bucket holds a bounded slice of a hot key.
-* ``strategy="broadcast"`` counts the partner rows of the hot keys and, when
-  they are few, broadcasts them and joins the hot rows where they lie, with
-  the cold rows taking an ordinary shuffle join.  Hot rows never move, at the
-  price of reading the big side twice; it pays off when hot keys hold most of
-  the rows.  Too many partner rows fall back to salting.
+A key is hot when it holds more rows than one shuffle partition would get if
+all rows were dealt out evenly.  So there are always fewer hot keys than
+shuffle partitions, whatever the size of the table, and the list of them can be
+broadcast.  It is counted inside the same query, from the key column alone and
+combined before its shuffle; nothing reaches the driver.
+
+Rows without a key match nothing.  An inner join drops them before its shuffle;
+a left join keeps them, spread over all salts.
 
 The salt is a hash of the row's values, so a recomputed task (after a lost
-executor) puts every row into the same bucket again.
+executor) puts every row into the same place again.
 
 Aggregating reports do not need this: they combine the ledger per account
 before any join (partial aggregation folds a hot key into one row per map
@@ -27,103 +25,40 @@ task), see ``regulus.plans.reports.ledger_per_account``.
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot when it holds at least this many rows of the big side: about
-# what one task should join on its own.
-HOT_ROWS = 1_000_000
-
-# At most this many hot keys are split off; the list reaches the driver, so it
-# is bounded.  Keys beyond it stay on the ordinary path, where adaptive
-# execution still splits skewed partitions.
-MAX_HOT_KEYS = 1000
-
-# Rows of one hot key that one salt bucket should hold.
-ROWS_PER_BUCKET = 1_000_000
-
-# Partner rows of hot keys that the broadcast strategy may send to every task.
-BROADCAST_ROWS = 2_000_000
-
 
-def hot_keys(df: DataFrame, key: str, hot_rows: int | None = None,
-             max_keys: int = MAX_HOT_KEYS) -> dict:
-    """Keys with at least ``hot_rows`` rows in ``df``, mapped to their row counts.
+def hot_keys(df: DataFrame, key: str) -> DataFrame:
+    """(key, ``_salts``) of the keys with more rows than an even share of a shuffle partition.
 
-    One pass over the key column; the count is combined map-side, so a hot
-    key costs one row per map task in the shuffle.  At most ``max_keys`` keys,
-    the largest ones, are returned.  ``hot_rows`` defaults to ``HOT_ROWS``.
+    ``_salts`` is the number of such shares that the key's rows fill.
     """
-    hot_rows = HOT_ROWS if hot_rows is None else hot_rows
-    rows = (df.where(F.col(key).isNotNull())
-            .groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") >= F.lit(hot_rows))
-            .orderBy(F.col("_n").desc(), F.col(key))
-            .limit(max_keys)
-            .collect())
-    return {r[0]: r[1] for r in rows}
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    share = counts.agg(F.sum("_n") / F.lit(partitions)).scalar()
+    return (counts.withColumn("_share", share).where(F.col("_n") > F.col("_share"))
+            .select(key, F.ceil(F.col("_n") / F.col("_share")).cast("int").alias("_salts")))
 
 
-def _not_in(key: Column, values: list) -> Column:
-    return key.isNull() | ~key.isin(values)
-
-
-def _salted_join(big: DataFrame, small: DataFrame, key: str, how: str,
-                 buckets: dict) -> DataFrame:
-    k = F.col(key)
-    pairs = []
-    for value, n in buckets.items():
-        pairs += [F.lit(value), F.lit(n)]
-    per_key = F.create_map(*pairs)
-    n_buckets = F.coalesce(F.element_at(per_key, k), F.lit(1))
-    hot = F.coalesce(k.isin(list(buckets)), F.lit(False))
-    salt = F.when(hot, F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), n_buckets.cast("long"))
-                  ).otherwise(F.lit(0).cast("long"))
-    salted_big = big.withColumn("_salt", salt)
-    copies = F.when(hot, F.sequence(F.lit(0).cast("long"), n_buckets.cast("long") - 1)
-                    ).otherwise(F.array(F.lit(0).cast("long")))
-    salted_small = small.withColumn("_salt", F.explode(copies))
-    return salted_big.join(salted_small, [key, "_salt"], how).drop("_salt")
-
-
-def split_hot_join(
-    big: DataFrame,
-    small: DataFrame,
-    key: str,
-    how: str = "inner",
-    hot_rows: int | None = None,
-    rows_per_bucket: int | None = None,
-    strategy: str = "salt",
-    broadcast_rows: int = BROADCAST_ROWS,
-    known_hot: dict | None = None,
-) -> DataFrame:
+def split_hot_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
+                   hot: DataFrame | None = None) -> DataFrame:
     """Equi-join ``big`` to ``small`` on ``key`` with hot keys of ``big`` split.
 
     ``how`` is ``inner`` or ``left`` (``big`` on the left).  The result equals
     ``big.join(small, key, how)`` as a bag, row for row and with the same
-    columns; only the physical plan differs.  ``known_hot`` maps keys known to
-    be hot (a suspense account, say) to their approximate row counts and
-    skips the detection pass.  ``hot_rows`` and ``rows_per_bucket`` default
-    to ``HOT_ROWS`` and ``ROWS_PER_BUCKET``.
+    columns; only the physical plan differs.  ``hot`` takes the hot keys from
+    a cheaper table than ``big``, one that holds them in the same shares.
     """
-    rows_per_bucket = ROWS_PER_BUCKET if rows_per_bucket is None else rows_per_bucket
     if how not in ("inner", "left"):
         raise ValueError("split_hot_join supports inner and left joins")
-    if strategy not in ("salt", "broadcast"):
-        raise ValueError("strategy is 'salt' or 'broadcast'")
-    counts = known_hot if known_hot is not None else hot_keys(big, key, hot_rows)
-    if not counts:
-        return big.join(small, key, how)
-    buckets = {v: max(1, math.ceil(n / rows_per_bucket)) for v, n in counts.items()}
-    if strategy == "salt":
-        return _salted_join(big, small, key, how, buckets)
-    hot = list(counts)
-    k = F.col(key)
-    small_hot = small.where(k.isin(hot))
-    if small_hot.count() > broadcast_rows:
-        return _salted_join(big, small, key, how, buckets)
-    cold = big.where(_not_in(k, hot)).join(small.where(_not_in(k, hot)), key, how)
-    hot_part = big.where(k.isin(hot)).join(F.broadcast(small_hot), key, how)
-    return cold.unionByName(hot_part)
+    partitions = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = F.broadcast(hot_keys(big, key) if hot is None else hot)
+    salts = F.when(F.col(key).isNull(), F.lit(partitions)).otherwise(
+        F.coalesce("_salts", F.lit(1)))
+    row = F.xxhash64(*[F.col(c) for c in big.columns])
+    salted_big = (big.join(hot, key, "left")
+                  .withColumn("_salt", F.pmod(row, salts).cast("int")).drop("_salts"))
+    every = F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1)
+    salted_small = small.join(hot, key, "left").withColumn("_salt", F.explode(every)).drop("_salts")
+    return salted_big.join(salted_small, [key, "_salt"], how).drop("_salt")

@@ -72,7 +72,7 @@ def account_branches(accounts: DataFrame, branches: DataFrame) -> DataFrame:
     """Every account row with its home branch name (one row per account-branch pair)."""
     acc = accounts.select("account_id", "customer_id", "branch_id")
     br = branches.select("branch_id", "branch_name")
-    return (acc.join(br, "branch_id", "inner")
+    return (split_hot_join(acc, br, "branch_id", "inner")
             .select("account_id", "customer_id", "branch_id", "branch_name"))
 
 

@@ -1,39 +1,29 @@
-"""The row-level reports with hot-key thresholds lowered, so the suspense account is salted.
-
-At the test scale no account reaches the production threshold; lowering it
-sends the heaviest accounts through the salted (and the broadcast) path of
-``split_hot_join`` on the real tables.
-"""
+"""The row-level reports with so many shuffle partitions that the suspense account is split."""
 
 from __future__ import annotations
 
-import functools
-
 import pytest
 
 from regulus.operators import skew
-from regulus.plans import analytics as A
 from regulus.plans import checks as C
 from regulus.plans import reports as R
 from regulus.sources.readers import read_sources
 from tests.conftest import assert_same_bag, duck_rows, scale_dir
 
 
-@pytest.fixture(params=["salt", "broadcast"])
-def low_thresholds(request, monkeypatch):
-    monkeypatch.setattr(skew, "HOT_ROWS", 200)
-    monkeypatch.setattr(skew, "ROWS_PER_BUCKET", 60)
-    with_strategy = functools.partial(skew.split_hot_join, strategy=request.param)
-    for module in (R, C, A):
-        monkeypatch.setattr(module, "split_hot_join", with_strategy)
-    return request.param
+@pytest.fixture
+def small_shares(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_row_level_reports_with_hot_accounts(spark, low_thresholds, scale):
+def test_row_level_reports_with_hot_accounts(spark, small_shares, scale):
     folder = scale_dir(scale)
     s = read_sources(spark, folder)
-    assert skew.hot_keys(s.ledger, "account_id")
+    assert not skew.hot_keys(s.ledger, "account_id").isEmpty()
     assert_same_bag(R.aml_customer_transactions(s.customers, s.accounts, s.ledger),
                     duck_rows(R.AML_CUSTOMER_TRANSACTIONS_SQL, folder))
     assert_same_bag(R.branch_transaction_detail(s.ledger, s.accounts, s.branches),

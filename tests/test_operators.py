@@ -32,50 +32,59 @@ def skewed(spark):
 
 def test_hot_keys_finds_the_heavy_key(skewed):
     big, _ = skewed
-    counts = hot_keys(big, "k", hot_rows=500)
-    assert list(counts) == [1] and counts[1] >= 1000
+    assert [r["k"] for r in hot_keys(big, "k").collect()] == [1]
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_broadcast_split_equals_plain_join(skewed, how):
-    big, small = skewed
-    got = split_hot_join(big, small, "k", how, hot_rows=500, strategy="broadcast")
-    assert got.columns == big.join(small, "k", how).columns
-    assert bag(got) == bag(big.join(small, "k", how))
+def test_all_hot_keys_are_found(spark, many_partitions):
+    """1,500 keys with 3 rows each stand above an even share, 3,000 single rows below it."""
+    rows = spark.range(7500).select(
+        F.when(F.col("id") < 4500, F.col("id") % 1500).otherwise(F.col("id")).alias("k"))
+    assert hot_keys(rows, "k").count() == 1500
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_salted_split_equals_plain_join(skewed, how):
-    big, small = skewed
-    got = split_hot_join(big, small, "k", how, hot_rows=500, rows_per_bucket=150)
-    assert got.columns == big.join(small, "k", how).columns
-    assert bag(got) == bag(big.join(small, "k", how))
+@pytest.fixture
+def many_partitions(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "5000")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
-def test_salt_spreads_the_hot_key(skewed):
-    big, small = skewed
-    salted = split_hot_join(big, small.where("k = 1"), "k", "inner", hot_rows=500,
-                            rows_per_bucket=150)
-    per_task = salted.groupBy(F.spark_partition_id()).count().collect()
-    assert len(per_task) > 1
+@pytest.fixture
+def shuffled(spark):
+    """Neither broadcasts nor adaptive changes, as with tables of any size."""
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in changed}
+    for k, v in changed.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
 
 
-def test_too_many_partners_fall_back_to_salting(skewed):
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_split_equals_plain_join(skewed, how):
     big, small = skewed
-    got = split_hot_join(big, small, "k", "left", hot_rows=500, strategy="broadcast",
-                         broadcast_rows=0, rows_per_bucket=150)
-    assert bag(got) == bag(big.join(small, "k", "left"))
+    got = split_hot_join(big, small, "k", how)
+    assert got.columns == big.join(small, "k", how).columns
+    assert bag(got) == bag(big.join(small, "k", how))
 
 
-def test_known_hot_keys_skip_detection(skewed):
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_split_of_empty_tables(skewed, how):
     big, small = skewed
-    got = split_hot_join(big, small, "k", "inner", known_hot={1: 1000}, rows_per_bucket=200)
-    assert bag(got) == bag(big.join(small, "k"))
+    assert split_hot_join(big.limit(0), small, "k", how).count() == 0
+    assert bag(split_hot_join(big, small.limit(0), "k", how)) == bag(
+        big.join(small.limit(0), "k", how))
 
 
-def test_no_hot_key_is_a_plain_join(skewed):
+@pytest.mark.parametrize("key", ["k = 1", "k is null"])
+def test_no_key_gathers_in_one_task(skewed, shuffled, key):
     big, small = skewed
-    assert bag(split_hot_join(big, small, "k", hot_rows=10_000)) == bag(big.join(small, "k"))
+    big = big.withColumn("k", F.when(F.col("v") % 3 != 1, F.col("k")))  # a third without a key
+    joined = split_hot_join(big, small, "k", "left").where(key)
+    per_task = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(per_task) > 1 and max(per_task) < 0.7 * sum(per_task)
 
 
 def test_key_slices_hold_every_row_once(spark):

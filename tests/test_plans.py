@@ -81,15 +81,13 @@ def test_branch_tables_are_broadcast_while_small(spark, small_dir, capsys):
     assert details
 
 
-def test_salted_split_reads_the_ledger_once(spark, small_dir, capsys, monkeypatch):
-    from regulus.operators import skew
+def test_split_join_reads_whole_ledger_rows_once(spark, small_dir, capsys):
+    """Hot accounts are counted from the account numbers alone."""
     from regulus.plans import reports as R
     from regulus.sources.readers import read_sources
-    monkeypatch.setattr(skew, "HOT_ROWS", 200)
-    monkeypatch.setattr(skew, "ROWS_PER_BUCKET", 60)
     s = read_sources(spark, small_dir)
-    assert skew.hot_keys(s.ledger, "account_id")
     text = plan_text(R.branch_transaction_detail(s.ledger, s.accounts, s.branches), capsys)
-    tree = text.split("\n\n")[0]
-    assert tree.count("txn_ledger.parquet") <= 1 and "Union" not in tree
-    assert "_salt" in text
+    scans = {line for line in text.splitlines() if line.startswith("ReadSchema")}
+    assert "ReadSchema: struct<account_id:bigint>" in scans
+    whole = [line for line in text.splitlines() if "ReadSchema" in line and "transaction_type" in line]
+    assert len(whole) == 1

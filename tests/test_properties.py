@@ -119,10 +119,9 @@ def test_summary_keeps_totals_when_details_are_unique(spark, t):
 
 
 @SETTINGS
-@given(t=tables, hot=st.integers(1, 4))
-def test_hot_split_equals_plain_join(spark, t, hot):
+@given(t=tables)
+def test_hot_split_equals_plain_join(spark, t):
     s = build(spark, t)
     plain = Counter(tuple(r) for r in s.ledger.join(s.accounts, "account_id", "left").collect())
-    split = split_hot_join(s.ledger, s.accounts, "account_id", "left", hot_rows=hot,
-                           rows_per_bucket=2)
+    split = split_hot_join(s.ledger, s.accounts, "account_id", "left")
     assert Counter(tuple(r) for r in split.collect()) == plain
