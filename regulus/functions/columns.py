@@ -29,21 +29,3 @@ def shown_if_active(value: Column | str, flag: Column | str = "is_active") -> Co
     """
     value = F.col(value) if isinstance(value, str) else value
     return F.when(is_active(flag), value)
-
-
-def add_totals(left: Column, right: Column) -> Column:
-    """Add two nullable totals where NULL means "no amount yet".
-
-    NULL plus NULL stays NULL, and NULL plus a value is that value, which is
-    how a SQL ``sum`` over the union of both sides behaves.
-    """
-    return F.when(left.isNull(), right).when(right.isNull(), left).otherwise(left + right)
-
-
-def null_safe_key_match(left: list[Column], right: list[Column]) -> Column:
-    """Equality of composite keys with NULL equal to NULL."""
-    cond = None
-    for a, b in zip(left, right):
-        term = a.eqNullSafe(b)
-        cond = term if cond is None else cond & term
-    return cond

@@ -349,15 +349,13 @@ def regulatory_reporting_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def atomic_dual_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish both reports together; returns the publication log."""
-    ns = fresh_namespace(spark, "regulus_dual")
-    targets = J.RunTargets(extract=f"{ns}.aml_customer_transactions",
-                           summary=f"{ns}.branch_summary_report", staging_namespace=ns)
-    staged = J.stage_sources(spark, read_sources(spark, folder).as_dict(), ns)
+    staged = J.stage_sources(spark, read_sources(spark, folder).as_dict(),
+                             fresh_namespace(spark, "regulus_dual"))
     extract = R.aml_customer_transactions(staged[S.CUSTOMERS], staged[S.ACCOUNTS],
                                           staged[S.LEDGER])
     summary = R.branch_summary(staged[S.LEDGER], staged[S.ACCOUNTS], staged[S.BRANCHES],
                                staged[S.DETAILS])
-    return J.publish_both(spark, extract, summary, targets)
+    return J.publish_both(spark, extract, summary, fresh_location(spark, "reports"))
 
 
 def stage_source_snapshot(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 
 from regulus.plans import checks as C
 from regulus.plans import reports as R
-from regulus.session import shared_work_dir
+from regulus.session import fresh_location, shared_work_dir
 from regulus.sources import schemas as S
 from regulus.sources.publish import (
     OWNER, append_batch, check_owner, publish_path, publish_table, publish_tables,
     replace_partitions, restore_interrupted, table_exists, table_property)
 from regulus.sources.readers import SourceSet, read_stored_report
+from regulus.sources.runs import publish_run, read_run
 
 log = logging.getLogger(__name__)
 
@@ -81,17 +82,13 @@ UNION ALL SELECT 'branch_ops_details', count(*) FROM branch_ops_details
 """
 
 
-def publication_log(spark: SparkSession, published: Mapping[str, tuple[str, str]]) -> DataFrame:
-    """(report, row_count, total_amount) read back from the published tables.
-
-    ``published`` maps a report name to (table name, amount column).
-    """
-    parts = []
-    for report, (table, amount_col) in published.items():
-        parts.append(spark.table(table).agg(
-            F.lit(report).alias("report"),
-            F.count(F.lit(1)).alias("row_count"),
-            F.sum(amount_col).cast(S.GRAND_MONEY).alias("total_amount")))
+def publication_log(extract: DataFrame, summary: DataFrame) -> DataFrame:
+    """(report, row_count, total_amount) of both reports, read back from where they were published."""
+    parts = [published.agg(F.lit(report).alias("report"),
+                           F.count(F.lit(1)).alias("row_count"),
+                           F.sum(amount).cast(S.GRAND_MONEY).alias("total_amount"))
+             for report, published, amount in ((EXTRACT_REPORT, extract, "amount"),
+                                               (SUMMARY_REPORT, summary, "total_amount"))]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -134,10 +131,7 @@ def run_regulatory_reporting(spark: SparkSession, sources: SourceSet,
         log.error("reporting run failed; already published: %s", published or "none")
         raise ReportingRunError(
             f"reporting run failed; already published: {published or 'none'}", published) from exc
-    return publication_log(spark, {
-        EXTRACT_REPORT: (targets.extract, "amount"),
-        SUMMARY_REPORT: (targets.summary, "total_amount"),
-    })
+    return publication_log(spark.table(targets.extract), spark.table(targets.summary))
 
 
 REGULATORY_REPORTING_RUN_SQL = """
@@ -150,19 +144,16 @@ FROM (""" + R.BRANCH_SUMMARY_REPORT_SQL + """)
 """
 
 
-def publish_both(spark: SparkSession, extract: DataFrame, summary: DataFrame,
-                 targets: RunTargets) -> DataFrame:
-    """Publish both reports so a failure never leaves one new and the other stale.
+def publish_both(spark: SparkSession, extract: DataFrame, summary: DataFrame, folder: str,
+                 fmt: str = "parquet") -> DataFrame:
+    """Publish both reports below ``folder`` so that readers never see one new and the other stale.
 
-    Both reports are written in full to staging tables before either
-    published table is touched; the two catalog swaps then run back to back,
-    and if the second fails the first is undone.  Returns the publication log.
+    Both become current in one step (see ``regulus.sources.runs``); read them
+    with ``read_run``.  Returns the publication log.
     """
-    publish_tables(spark, [(extract, targets.extract), (summary, targets.summary)])
-    return publication_log(spark, {
-        EXTRACT_REPORT: (targets.extract, "amount"),
-        SUMMARY_REPORT: (targets.summary, "total_amount"),
-    })
+    publish_run(spark, {EXTRACT_REPORT: extract, SUMMARY_REPORT: summary}, folder, fmt)
+    current = read_run(spark, folder)
+    return publication_log(current[EXTRACT_REPORT], current[SUMMARY_REPORT])
 
 
 def gate_report(details: DataFrame) -> DataFrame:
@@ -180,15 +171,18 @@ def publish_summary_if_valid(spark: SparkSession, sources: SourceSet, target: st
     """Publish the branch summary only when the branch details break no rule.
 
     Raises ``DetailsGateError`` (carrying the rule report) and leaves the
-    published table unchanged when any rule blocks.
+    published table unchanged when any rule blocks.  The details are read once:
+    the summary is built from the copy that was checked.
     """
-    report = gate_report(sources.details)
+    checked = fresh_location(spark, "checked-details")
+    sources.details.write.parquet(checked)
+    details = spark.read.parquet(checked)
+    report = gate_report(details)
     blocking = [r["rule"] for r in report.where(F.col("blocking")).select("rule").collect()]
     if blocking:
         log.warning("branch summary not published; blocking rules: %s", sorted(blocking))
         raise DetailsGateError(sorted(blocking), report)
-    summary = R.branch_summary(sources.ledger, sources.accounts, sources.branches,
-                               sources.details)
+    summary = R.branch_summary(sources.ledger, sources.accounts, sources.branches, details)
     publish_table(summary, target)
     return report
 

@@ -17,13 +17,15 @@ def shared_work_dir(spark: SparkSession) -> str:
     """Return the shared work folder of the session.
 
     The folder is read from ``spark.checkpoint.dir`` (or the checkpoint folder
-    already set on the context).  When neither is set, a folder below the
-    session's warehouse, which holds managed tables and so is shared as well,
-    is used and registered as the checkpoint folder.
+    already set on the context).  When neither is set, a session on one machine
+    uses a folder below its warehouse; on a cluster that is an error, as the
+    warehouse may be a local folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         folder = warehouse.rstrip("/") + "/_regulus_work"
     if not context.getCheckpointDir():

@@ -283,38 +283,43 @@ def check_owner(spark: SparkSession, name: str, owner: str | None) -> None:
         raise PublishError(f"{name} is maintained by {current}; write to a new table instead")
 
 
-def append_batch(
-    df: DataFrame,
-    name: str,
-    batch_key: str,
-    batch_column: str = "load_batch",
-    marker: str = "regulus.loaded_batches",
-    owner: str | None = None,
-) -> bool:
+# Table property holding the last batch that a stream has added.
+LAST_BATCH = "regulus.last_batch"
+
+
+def append_batch(df: DataFrame, name: str, batch_key: str, batch_column: str = "load_batch",
+                 owner: str | None = None) -> bool:
     """Add one delivery batch to a partitioned table, exactly once.
 
-    The batch lands in its own partition ``batch_column = batch_key``.  The
-    keys of completed batches are recorded as a table property after the
-    write commits; a batch already recorded is skipped (returns False), and a
-    batch whose earlier run failed is written again, replacing whatever that
-    run left in its partition.  Spark's dynamic partition overwrite stages the
-    files and moves them in at commit, so a failed write adds nothing.
+    The batch lands in its own partition ``batch_column = batch_key``.  It is
+    recorded after the write commits; a recorded batch is skipped before
+    anything is read (returns False), and a batch whose earlier run failed is
+    written again, replacing whatever that run left in its partition.  Spark's
+    dynamic partition overwrite stages the files and moves them in at commit,
+    so a failed write adds nothing.
+
+    Deliveries may come in any order and are recorded in ``<name>__batches``.
+    A stream (``owner`` is its checkpoint) adds ascending keys, of which only
+    the last is kept.
     """
     spark = df.sparkSession
     check_owner(spark, name, owner)
-    loaded = loaded_batches(spark, name, marker)
-    if batch_key in loaded:
+    if owner is None:
+        if batch_key in loaded_batches(spark, name):
+            return False
+    elif batch_key <= (table_property(spark, name, LAST_BATCH) or ""):
         return False
     rows = df.withColumn(batch_column, F.lit(batch_key))
     if not table_exists(spark, name):  # empty first, so that a failed first batch can be retried
         rows.limit(0).write.format("parquet").mode("errorifexists").partitionBy(batch_column) \
             .saveAsTable(name)
     _overwrite_partitions(rows, name)
-    db, table = _split(name)
-    props = {marker: ",".join(sorted(loaded | {batch_key}))}
-    if owner is not None:
-        props[OWNER] = owner
-    _set_properties(spark, _quote(db, table), props)
+    if owner is None:
+        spark.createDataFrame([(batch_key,)], "batch string").coalesce(1) \
+            .write.mode("append").saveAsTable(f"{name}__batches")
+    else:
+        db, table = _split(name)
+        _set_properties(spark, _quote(db, table), {LAST_BATCH: batch_key, OWNER: owner})
     return True
 
 
@@ -349,8 +354,7 @@ def replace_partitions(df: DataFrame, name: str, column: str,
                   f"DROP IF EXISTS PARTITION (`{column}` = '{key}')")
 
 
-def loaded_batches(spark: SparkSession, name: str,
-                   marker: str = "regulus.loaded_batches") -> set[str]:
-    """Keys of the batches ``append_batch`` has completed for a table."""
-    value = table_property(spark, name, marker)
-    return set(value.split(",")) if value else set()
+def loaded_batches(spark: SparkSession, name: str) -> set[str]:
+    """Keys of the deliveries that ``append_batch`` has completed for a table."""
+    batches = f"{name}__batches"
+    return {r[0] for r in spark.table(batches).collect()} if table_exists(spark, batches) else set()

@@ -23,11 +23,6 @@ def read_path(spark: SparkSession, path: str, table: str, fmt: str = "parquet")
     return S.as_source(spark.read.format(fmt).load(path), table)
 
 
-def read_catalog(spark: SparkSession, name: str, table: str) -> DataFrame:
-    """Read a source registered in the catalog with its declared model."""
-    return S.as_source(spark.table(name), table)
-
-
 def read_stored_report(spark: SparkSession, location: str, fmt: str = "parquet") -> DataFrame:
     """Read a published report as stored, from a catalog name or a storage path.
 

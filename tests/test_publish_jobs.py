@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,10 +15,12 @@ from regulus.plans import reports as R
 from regulus.session import fresh_location, fresh_namespace
 from regulus.sources import schemas as S
 from regulus.sources.publish import (
-    PublishError, append_batch, loaded_batches, publish_path, publish_table, publish_tables)
+    LAST_BATCH, PublishError, append_batch, loaded_batches, publish_path, publish_table,
+    publish_tables, table_property)
 from regulus.sources.readers import Sources, read_path, read_sources
+from regulus.sources.runs import read_run
 from tests import fixture as FX
-from tests.conftest import assert_same_bag
+from tests.conftest import assert_same_bag, duck_rows
 
 
 @pytest.fixture
@@ -169,13 +176,34 @@ def test_fresh_names_are_unique(spark):
     assert fresh_namespace(spark, "x") != fresh_namespace(spark, "x")
 
 
-def test_command_line_run(spark, small_dir, capsys):
+def run_command(folder, cwd):
+    """The command in a process of its own, as a nightly schedule starts it."""
+    root = str(Path(__file__).parents[1])
+    env = os.environ | {"PYTHONPATH": root, "PYSPARK_SUBMIT_ARGS": (
+        f"--master local[2] --conf spark.ui.enabled=false --conf spark.checkpoint.dir={cwd}/work pyspark-shell")}
+    return subprocess.run([sys.executable, "-m", "regulus", "--sources", folder, "--output", f"{cwd}/reports",
+                           "--shuffle-partitions", "4"], cwd=cwd, env=env, capture_output=True, text=True)
+
+
+def test_command_runs_every_night(spark, small_dir, tmp_path):
+    first, second = run_command(small_dir, tmp_path), run_command(small_dir, tmp_path)
+    assert (first.returncode, second.returncode) == (0, 0), second.stderr[-2000:]
+    assert "aml_customer_transactions:" in first.stdout and first.stdout == second.stdout
+    reports = read_run(spark, f"{tmp_path}/reports")
+    assert_same_bag(reports["branch_summary_report"], duck_rows(R.BRANCH_SUMMARY_REPORT_SQL, small_dir))
+    assert_same_bag(reports["aml_customer_transactions"], duck_rows(R.AML_CUSTOMER_TRANSACTIONS_SQL, small_dir))
+
+
+def test_command_refuses_a_catalog_that_forgets(spark, small_dir, capsys):
     from regulus import cli
-    ns = fresh_namespace(spark, "cli")
-    assert cli.main(["--sources", small_dir, "--database", ns, "--staging", ns]) == 0
-    out = capsys.readouterr().out
-    assert "aml_customer_transactions:" in out and "branch_summary_report:" in out
-    assert spark.table(f"{ns}.branch_summary_report").count() > 0
+    assert cli.main(["--sources", small_dir, "--database", "reporting"]) == 2
+    assert "--output" in capsys.readouterr().err
+
+
+def test_command_reports_a_failed_run(spark, small_dir, tmp_path, capsys):
+    from regulus import cli
+    assert cli.main(["--sources", small_dir, "--output", f"{tmp_path}/r", "--format", "unknown"]) == 1
+    assert "previous reports stay current" in capsys.readouterr().err
 
 
 def test_enrich_stored_summary_at_a_path(spark):
@@ -193,18 +221,35 @@ def test_missing_delta_package_is_reported(spark, ns):
         publish_table(spark.range(1), f"{ns}.t", fmt="delta")
 
 
-def test_publish_both_keeps_both_when_the_summary_fails(spark, ns):
+@pytest.mark.parametrize("stop", ["summary", "interrupt"])
+def test_readers_see_both_reports_of_one_run(spark, monkeypatch, stop):
     s = FX.sources(spark)
-    targets = J.RunTargets(extract=f"{ns}.extract", summary=f"{ns}.summary",
-                           staging_namespace=ns)
+    folder = fresh_location(spark, "reports")
     extract = R.aml_customer_transactions(s.customers, s.accounts, s.ledger)
     summary = R.branch_summary(s.ledger, s.accounts, s.branches, s.details)
-    J.publish_both(spark, extract, summary, targets)
-    before = (spark.table(targets.extract).count(), spark.table(targets.summary).count())
-    broken = summary.withColumn("region", F.raise_error(F.lit("details went away")))
-    with pytest.raises(PublishError):
-        J.publish_both(spark, extract.limit(1), broken, targets)
-    assert (spark.table(targets.extract).count(), spark.table(targets.summary).count()) == before
+    J.publish_both(spark, extract, summary, folder)
+    before = {name: df.count() for name, df in read_run(spark, folder).items()}
+    with monkeypatch.context() as m:
+        if stop == "interrupt":  # both are written, and the driver stops before they become current
+            m.setattr(spark, "createDataFrame", lambda *a, **k: (_ for _ in ()).throw(KeyboardInterrupt()))
+            broken = summary
+        else:
+            broken = summary.withColumn("region", F.raise_error(F.lit("details went away")))
+        with pytest.raises(BaseException):
+            J.publish_both(spark, extract.limit(1), broken, folder)
+    assert {name: df.count() for name, df in read_run(spark, folder).items()} == before
+    J.publish_both(spark, extract.limit(1), summary, folder)
+    assert read_run(spark, folder)["aml_customer_transactions"].count() == 1
+
+
+def test_stream_keeps_only_its_last_batch(spark, ns):
+    t = f"{ns}.extract"
+    assert append_batch(spark.range(3), t, "000001", owner="checkpoint")
+    assert append_batch(spark.range(2), t, "000002", owner="checkpoint")
+    assert not append_batch(spark.range(2), t, "000001", owner="checkpoint")
+    assert not append_batch(spark.range(2), t, "000002", owner="checkpoint")
+    assert spark.table(t).count() == 5
+    assert table_property(spark, t, LAST_BATCH) == "000002"
 
 
 def test_run_can_publish_the_wide_summary(spark, ns):
