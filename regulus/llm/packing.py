@@ -37,6 +37,9 @@ from regulus.llm.storage import stored
 WORD_BPE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 END_TOKEN = 1
+#: Encoded words that a task remembers, and the longest that it does.
+KNOWN_WORDS = 1 << 18
+KNOWN_CHARACTERS = 32
 
 
 @dataclass
@@ -94,6 +97,22 @@ def plan_best_fit(counts: Mapping[int, int], capacity: int) -> list[Run]:
     return runs
 
 
+class KnownWords(dict):
+    """Ids of words seen before; texts repeat most of their words, so few are merged anew."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.encode(word)
+        if len(word) <= KNOWN_CHARACTERS:
+            if len(self) >= KNOWN_WORDS:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 @lru_cache(maxsize=1)
 def word_encoder(path: str) -> Callable[[str], bytes]:
     """A function from text to its ids (little-endian, 32 bits).
@@ -101,8 +120,8 @@ def word_encoder(path: str) -> Callable[[str], bytes]:
     In this kind of vocabulary the last letter of a word is a symbol of its
     own.  A zero byte after each word stands for that: merged with the letter
     before it first of all, it makes the vocabulary one of ranked byte strings.
-    Latin text needs no normalising but lower case; other text takes the
-    tokenizer's own way.
+    Latin text needs no normalising but lower case, and no token spans a
+    blank; other text takes the tokenizer's own way.
     """
     tokenizer = load_tokenizer(path)
     with open(path, encoding="utf-8") as f:
@@ -125,9 +144,11 @@ def word_encoder(path: str) -> Callable[[str], bytes]:
     words = re.compile(pattern).findall
     latin = re.compile("[ -~\t\n\r\u00a1-\u024f]*").fullmatch
 
+    known = KnownWords(lambda word: numbers[codec.encode_to_numpy("\0".join([*words(word), ""]))].tobytes())
+
     def encode(text: str) -> bytes:
         if latin(text) and "<|" not in text:
-            return numbers[codec.encode_to_numpy("\0".join([*words(text.lower()), ""]))].tobytes()
+            return b"".join(map(known.__getitem__, text.lower().split()))
         return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     return encode
