@@ -144,7 +144,13 @@ def word_encoder(path: str) -> Callable[[str], bytes]:
     words = re.compile(pattern).findall
     latin = re.compile("[ -~\t\n\r\u00a1-\u024f]*").fullmatch
 
-    known = KnownWords(lambda word: numbers[codec.encode_to_numpy("\0".join([*words(word), ""]))].tobytes())
+    number = numbers.tolist().__getitem__
+
+    def merge(word: str) -> bytes:
+        spelled = f"{word}\0" if word.isalpha() else "\0".join([*words(word), ""])
+        return array("I", map(number, codec.encode_ordinary(spelled))).tobytes()
+
+    known = KnownWords(merge)
 
     def encode(text: str) -> bytes:
         if latin(text) and "<|" not in text:
