@@ -25,7 +25,7 @@ from regulus.session import fresh_location, shared_work_dir
 from regulus.sources import schemas as S
 from regulus.sources.publish import (
     OWNER, append_batch, check_owner, publish_path, publish_table, publish_tables,
-    replace_partitions, restore_interrupted, table_exists, table_property)
+    replace_partitions, restore_interrupted, restore_interrupted_path, table_exists, table_property)
 from regulus.sources.readers import SourceSet, read_stored_report
 from regulus.sources.runs import publish_run, read_run
 
@@ -209,6 +209,7 @@ def enrich_stored_summary_at(spark: SparkSession, path: str, details: DataFrame,
     The result is written beside the path and swapped in; the replaced files
     are kept beside it (see ``publish_path``).
     """
+    restore_interrupted_path(spark, path)
     stored = read_stored_report(spark, path, fmt)
     enriched = R.enrich(stored, details, how="left").select(*S.SUMMARY_COLUMNS)
     publish_path(enriched, path, fmt)

@@ -2,23 +2,20 @@
 
 Without a transactional table format, an overwrite drops the old data before
 the new data exists: a failed job leaves no table, and overwriting a table
-from a plan that reads it destroys its input.  ``publish_table`` therefore
+from a plan that reads it destroys its input.  Here every publication writes a
+table of its own, a version, and the published name is a view on the current
+version.  Making a version current replaces the view, which is one catalog
+call: readers see all old or all new, whenever a run fails or is killed.
 
-1. writes the new content to a staging table of its own (all the expensive,
-   failure-prone work happens here; the published table is untouched),
-2. retires the published table by renaming it,
-3. renames the staging table into place, renaming the retired one back if
-   that fails, and
-4. drops the retired version, which the caller asked to replace.
+A version that this process made is dropped once a later one replaces it, so a
+stream doesn't pile them up; versions of earlier runs (``<name>__v_<token>``)
+stay until their owner clears them.
 
-Steps 2 and 3 are catalog renames, not one atomic commit as a transactional
-format would give; the window between them is one metadata call.  With
-``fmt='delta'`` (when the Delta package is installed) the table format's own
-atomic overwrite is used instead.
+With ``fmt='delta'`` (when the Delta package is installed) the table format's
+own atomic overwrite is used instead.
 
 Small facts about a publication (which batches a table holds, say) are kept
-as table properties, set on the staging table before it is renamed, so the
-data and its bookkeeping become visible together.
+as properties of the view, so data and bookkeeping change together.
 """
 
 from __future__ import annotations
@@ -27,6 +24,7 @@ import logging
 import uuid
 from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from typing import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,11 +61,13 @@ def table_property(spark: SparkSession, name: str, key: str) -> str | None:
     return None
 
 
+def _property_list(properties: Mapping[str, str]) -> str:
+    return ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
+
+
 def _set_properties(spark: SparkSession, qualified: str, properties: Mapping[str, str]) -> None:
-    if not properties:
-        return
-    body = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
-    spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ({body})")
+    if properties:
+        spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ({_property_list(properties)})")
 
 
 def _is_missing_format(exc: Exception) -> bool:
@@ -116,9 +116,10 @@ def publish_tables(spark: SparkSession, items) -> None:
     """Replace several catalog tables together.
 
     ``items`` holds tuples (df, name[, fmt[, partition_by[, properties[, bucket_by]]]]).
-    Every new table is written in full before any published table is
-    touched; the swaps then run back to back, and if one fails, those already
-    done are undone, so the published tables end all old or all new.
+    Every new table is written in full before any published name is touched;
+    the names then switch back to back, and if one fails or is interrupted,
+    those already switched go back.  Where a killed driver must not leave a
+    mixed set either, publish with ``regulus.sources.runs``.
     """
     items = list(items)
 
@@ -139,12 +140,18 @@ def publish_tables(spark: SparkSession, items) -> None:
     failures = [f.exception() for f in futures if f.exception() is not None]
     if failures:
         for st in staged:
-            spark.sql(f"DROP TABLE IF EXISTS {_quote(st.db, st.staging)}")
+            _drop(spark, st.db, st.version)
         log.error("writing %s failed; published tables unchanged",
                   ", ".join(str(item[1]) for item in items))
         raise PublishError("writing the new tables failed; published tables unchanged") \
             from failures[0]
-    _swap_all(spark, staged)
+    _switch_all(spark, staged)
+
+
+# Property of a published view naming the version that it shows.
+VERSION = "regulus.version"
+# Versions written by this process, which alone it may drop.
+_made: set[tuple[str | None, str]] = set()
 
 
 @dataclass
@@ -152,38 +159,42 @@ class _Staged:
     name: str
     db: str | None
     table: str
-    staging: str
-    token: str
-    retired: str | None = None
+    version: str
+    properties: Mapping[str, str]
+
+
+def _drop(spark: SparkSession, db: str | None, version: str) -> None:
+    """Drop a version if this process made it."""
+    if (db, version) in _made:
+        spark.sql(f"DROP TABLE IF EXISTS {_quote(db, version)}")
+        _made.discard((db, version))
 
 
 def _stage(df: DataFrame, name: str, fmt: str, partition_by, properties,
            bucket_by=None) -> _Staged:
-    spark = df.sparkSession
     db, table = _split(name)
-    token = uuid.uuid4().hex[:12]
-    st = _Staged(name=name, db=db, table=table, staging=f"{table}__staging_{token}", token=token)
+    st = _Staged(name, db, table, f"{table}__v_{uuid.uuid4().hex[:12]}", properties or {})
     writer = df.write.format(fmt).mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if bucket_by:
         writer = writer.bucketBy(bucket_by[0], bucket_by[1]).sortBy(bucket_by[1])
+    _made.add((db, st.version))
     try:
-        writer.saveAsTable(f"{db}.{st.staging}" if db else st.staging)
-        _set_properties(spark, _quote(db, st.staging), properties or {})
-    except Exception:
-        spark.sql(f"DROP TABLE IF EXISTS {_quote(db, st.staging)}")
+        writer.saveAsTable(f"{db}.{st.version}" if db else st.version)
+    except BaseException:
+        _drop(df.sparkSession, db, st.version)
         raise
     return st
 
 
 def restore_interrupted(spark: SparkSession, name: str) -> bool:
-    """Put back a table whose swap was cut short between its two renames.
+    """Put back a plain table that was retired but not yet replaced by a view.
 
-    If ``name`` is missing but exactly one retired version of it is left in
-    the catalog (the driver died after retiring it), that version is renamed
-    back and True is returned.  With several retired versions the choice is
-    left to an operator and an error is raised.
+    Only the first publication over a table that something else created
+    renames it (to ``<name>__retired_<token>``).  If the driver died right
+    after that, the table is renamed back and True is returned.  With several
+    retired tables the choice is left to an operator and an error is raised.
     """
     if table_exists(spark, name):
         return False
@@ -202,65 +213,101 @@ def restore_interrupted(spark: SparkSession, name: str) -> bool:
     return True
 
 
-def _swap_all(spark: SparkSession, staged: list[_Staged]) -> None:
-    for st in staged:
-        restore_interrupted(spark, st.name)
-    done: list[_Staged] = []
-    current: _Staged | None = None
+def _show(spark: SparkSession, st: _Staged, version: str, properties: Mapping[str, str]) -> None:
+    """Make ``version`` the one that the published name shows, in one catalog call."""
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(st.db, st.table)} "
+              f"TBLPROPERTIES ({_property_list({**properties, VERSION: version})}) "
+              f"AS SELECT * FROM {_quote(st.db, version)}")
+
+
+def _is_view(spark: SparkSession, name: str) -> bool:
+    return table_exists(spark, name) and spark.catalog.getTable(name).tableType == "VIEW"
+
+
+def _shown(spark: SparkSession, st: _Staged) -> dict[str, str] | None:
+    """Properties of the published view, its version among them; None if there is no view yet."""
+    if not _is_view(spark, st.name):
+        return None
+    rows = spark.sql(f"SHOW TBLPROPERTIES {_quote(st.db, st.table)}").collect()
+    found = {r[0]: r[1] for r in rows if r[0].startswith("regulus.")}
+    if VERSION not in found:
+        raise PublishError(f"{st.name} is a view that was not published here; choose another name")
+    return found
+
+
+def _put_back(spark: SparkSession, st: _Staged, shown: Mapping[str, str] | None) -> None:
+    """Make a name show again what it showed before this publication."""
+    if shown:
+        _show(spark, st, shown[VERSION], shown)
+        return
+    if _is_view(spark, st.name):
+        spark.sql(f"DROP VIEW {_quote(st.db, st.table)}")
+    restore_interrupted(spark, st.name)
+
+
+def _switch_all(spark: SparkSession, staged: list[_Staged]) -> None:
+    before: list[tuple[_Staged, dict[str, str] | None]] = []
     try:
         for st in staged:
-            current = st
-            if table_exists(spark, st.name):
-                st.retired = f"{st.table}__retired_{st.token}"
-                spark.sql(f"ALTER TABLE {_quote(st.db, st.table)} RENAME TO `{st.retired}`")
-            spark.sql(f"ALTER TABLE {_quote(st.db, st.staging)} RENAME TO `{st.table}`")
-            done.append(st)
-            current = None
+            restore_interrupted(spark, st.name)
+            before.append((st, _shown(spark, st)))
+            if before[-1][1] is None and table_exists(spark, st.name):  # a plain table has the name
+                retired = f"{st.table}__retired_{uuid.uuid4().hex[:12]}"
+                spark.sql(f"ALTER TABLE {_quote(st.db, st.table)} RENAME TO {_quote(st.db, retired)}")
+            _show(spark, st, st.version, st.properties)
     except BaseException as exc:  # an interrupt must not leave one table new and another old
-        if current is not None and current.retired and not table_exists(spark, current.name):
-            spark.sql(f"ALTER TABLE {_quote(current.db, current.retired)} "
-                      f"RENAME TO `{current.table}`")
-        for st in reversed(done):
-            spark.sql(f"ALTER TABLE {_quote(st.db, st.table)} RENAME TO `{st.staging}`")
-            if st.retired:
-                spark.sql(f"ALTER TABLE {_quote(st.db, st.retired)} RENAME TO `{st.table}`")
+        for st, shown in reversed(before):
+            _put_back(spark, st, shown)
         for st in staged:
-            spark.sql(f"DROP TABLE IF EXISTS {_quote(st.db, st.staging)}")
-        if not isinstance(exc, Exception):
+            _drop(spark, st.db, st.version)
+        if isinstance(exc, PublishError) or not isinstance(exc, Exception):
             raise
-        raise PublishError("swapping in the new tables failed; the previous ones are back") \
+        raise PublishError("switching to the new tables failed; the previous ones are back") \
             from exc
-    for st in done:
+    for st, shown in before:
         log.info("published %s", st.name)
-        if st.retired:
-            spark.sql(f"DROP TABLE IF EXISTS {_quote(st.db, st.retired)}")
+        if shown:
+            _drop(spark, st.db, shown[VERSION])
+
+
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path`` and its path type; PySpark has no public rename."""
+    new_path = spark._jvm.org.apache.hadoop.fs.Path
+    return new_path(path).getFileSystem(spark._jsc.hadoopConfiguration()), new_path
+
+
+def restore_interrupted_path(spark: SparkSession, path: str) -> bool:
+    """Put back the files at ``path`` if a driver died between the two renames of ``publish_path``."""
+    base = path.rstrip("/")
+    fs, new_path = _file_system(spark, base)
+    if fs.exists(new_path(base)):
+        return False
+    kept = sorted(str(f.getPath()) for f in fs.globStatus(new_path(f"{base}.previous-*")) or [])
+    return bool(kept) and fs.rename(new_path(kept[-1]), new_path(base))
 
 
 def publish_path(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     """Replace the files at ``path`` with ``df``, keeping the old files readable until then.
 
     The new content is written to a sibling folder first, then the folders are
-    swapped with two renames through Hadoop's FileSystem API (reached through
-    the session's JVM, as PySpark has no public rename), so it works on any
-    file system Spark can write to.  The replaced content is kept beside the
-    path (the returned folder) for the caller's retention policy.
+    swapped with two renames, on any file system Spark can write to.  The
+    replaced content is kept beside the path (the returned folder) for the
+    caller's retention policy.  A path left missing by a killed driver is put
+    back first.
     """
     spark = df.sparkSession
-    token = uuid.uuid4().hex[:12]
+    token = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"  # sorts by time
     base = path.rstrip("/")
-    staging = f"{base}.staging-{token}"
+    restore_interrupted_path(spark, base)
+    staging, retired = f"{base}.staging-{token}", f"{base}.previous-{token}"
     df.write.format(fmt).mode("errorifexists").save(staging)
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    target = jvm.org.apache.hadoop.fs.Path(base)
-    fs = target.getFileSystem(conf)
-    retired = f"{base}.previous-{token}"
-    had_old = fs.exists(target)
-    if had_old and not fs.rename(target, jvm.org.apache.hadoop.fs.Path(retired)):
+    fs, new_path = _file_system(spark, base)
+    had_old = fs.exists(new_path(base))
+    if had_old and not fs.rename(new_path(base), new_path(retired)):
         raise PublishError(f"could not retire {path}; it is unchanged")
-    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target):
+    if not fs.rename(new_path(staging), new_path(base)):
         if had_old:
-            fs.rename(jvm.org.apache.hadoop.fs.Path(retired), target)
+            fs.rename(new_path(retired), new_path(base))
         raise PublishError(f"could not move the new content into {path}; it is unchanged")
     return retired if had_old else ""
 

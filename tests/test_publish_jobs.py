@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from regulus.plans import jobs as J
 from regulus.plans import reports as R
 from regulus.session import fresh_location, fresh_namespace
+from regulus.sources import publish
 from regulus.sources import schemas as S
 from regulus.sources.publish import (
-    LAST_BATCH, PublishError, append_batch, loaded_batches, publish_path, publish_table,
-    publish_tables, table_property)
+    LAST_BATCH, VERSION, PublishError, append_batch, loaded_batches, publish_path, publish_table,
+    publish_tables, restore_interrupted, table_property)
 from regulus.sources.readers import Sources, read_path, read_sources
 from regulus.sources.runs import read_run
 from tests import fixture as FX
@@ -29,7 +30,11 @@ def ns(spark):
 
 
 def tables_in(spark, ns):
-    return sorted(t.name for t in spark.catalog.listTables(ns))
+    """Published names; every other table must be the version that one of them shows."""
+    tables = {t.name: t.tableType for t in spark.catalog.listTables(ns)}
+    published = sorted(name for name, kind in tables.items() if kind == "VIEW")
+    assert set(tables) - set(published) == {table_property(spark, f"{ns}.{name}", VERSION) for name in published}
+    return published
 
 
 def test_publish_replaces_content_and_layout(spark, ns):
@@ -297,18 +302,89 @@ def test_run_reports_a_failed_staging(spark, ns):
     assert failed.value.published == []
 
 
-def test_an_interrupted_swap_is_restored(spark, ns):
-    from regulus.sources.publish import restore_interrupted
+def test_a_plain_table_gives_way_to_a_published_one(spark, ns):
     t = f"{ns}.summary"
-    publish_table(spark.range(3), t)
-    # Simulate a driver lost between the two renames of a swap.
-    spark.sql(f"ALTER TABLE `{ns}`.`summary` RENAME TO `summary__retired_0123456789ab`")
+    spark.range(3).write.saveAsTable(t)
+    # Simulate a driver lost right after the plain table was retired.
+    spark.sql(f"ALTER TABLE {t} RENAME TO {t}__retired_0123456789ab")
     assert restore_interrupted(spark, t)
     assert spark.table(t).count() == 3
-    spark.sql(f"ALTER TABLE `{ns}`.`summary` RENAME TO `summary__retired_0123456789ab`")
+    spark.sql(f"ALTER TABLE {t} RENAME TO {t}__retired_0123456789ab")
     publish_table(spark.range(5), t)
-    assert spark.table(t).count() == 5
-    assert tables_in(spark, ns) == ["summary"]
+    publish_table(spark.range(6), t)
+    assert spark.table(t).count() == 6
+
+
+class Interrupted:
+    """Stops the driver with an interrupt before or after the ``nth`` switch of a published name."""
+
+    def __init__(self, monkeypatch, when, nth=1):
+        self.real, self.when, self.left = publish._show, when, nth
+        monkeypatch.setattr(publish, "_show", self)
+
+    def __call__(self, *args):
+        self.left -= 1
+        if self.left == 0 and self.when == "before":
+            raise KeyboardInterrupt
+        self.real(*args)
+        if self.left == 0:
+            raise KeyboardInterrupt
+
+
+@pytest.mark.parametrize("when", ["before", "after"])
+def test_interrupted_jobs_leave_the_old_tables_and_can_be_rerun(spark, ns, monkeypatch, when):
+    s = FX.sources(spark)
+    totals = R.branch_totals(s.ledger, s.accounts, s.branches)
+    jobs = {
+        "merged": lambda t: J.merge_totals(spark, t, totals, "2024-02"),
+        "enriched": lambda t: J.enrich_stored_summary(spark, t, s.details),
+        "reloaded": lambda t: J.reload_summary(spark, s, t),
+    }
+    for name, job in jobs.items():
+        t = f"{ns}.{name}"
+        J.merge_totals(spark, t, totals, "2024-01")
+        old = sorted(tuple(r) for r in spark.table(t).collect())
+        with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+            Interrupted(m, when)
+            job(t)
+        assert sorted(tuple(r) for r in spark.table(t).collect()) == old
+        job(t)
+    assert tables_in(spark, ns) == sorted(jobs)
+    north = {name: spark.table(f"{ns}.{name}").where("branch_id = 100").first() for name in jobs}
+    assert north["merged"]["total_transactions"] == 8
+    assert north["enriched"]["region"] == north["reloaded"]["region"] == "Upland"
+
+
+def test_an_interrupt_between_two_names_brings_both_back(spark, ns, monkeypatch):
+    a, b = f"{ns}.a", f"{ns}.b"
+    publish_tables(spark, [(spark.range(1), a), (spark.range(2), b)])
+    with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+        Interrupted(m, "before", nth=2)
+        publish_tables(spark, [(spark.range(7), a), (spark.range(8), b)])
+    assert (spark.table(a).count(), spark.table(b).count()) == (1, 2)
+    assert tables_in(spark, ns) == ["a", "b"]
+
+
+def test_a_partitioned_table_can_be_published_again(spark, ns):
+    t = f"{ns}.parts"
+    for n in (4, 6):
+        publish_table(spark.range(n).withColumn("part", F.col("id") % 2), t, partition_by=["part"])
+        assert spark.table(t).count() == n
+
+
+def test_a_view_of_someone_else_is_not_replaced(spark, ns):
+    spark.sql(f"CREATE VIEW {ns}.own AS SELECT 1 AS one")
+    with pytest.raises(PublishError, match="not published here"):
+        publish_table(spark.range(1), f"{ns}.own")
+    assert spark.table(f"{ns}.own").columns == ["one"]
+
+
+def test_files_left_missing_by_a_killed_driver_come_back(spark):
+    s = FX.sources(spark)
+    path = fresh_location(spark, "stored-summary")
+    R.branch_totals(s.ledger, s.accounts, s.branches).write.parquet(path)
+    Path(path.removeprefix("file:")).rename(f"{path.removeprefix('file:')}.previous-20240101T000000")
+    assert J.enrich_stored_summary_at(spark, path, s.details).count() == 4
 
 
 def test_monthly_merge_takes_new_late_and_undated_rows(spark, ns, small_dir):
@@ -326,14 +402,3 @@ def test_monthly_merge_takes_new_late_and_undated_rows(spark, ns, small_dir):
     whole = R.branch_totals(sources.ledger, sources.accounts, sources.branches).collect()
     assert_same_bag(J.merge_ledger_by_month(spark, sources, t, touched), whole)
     assert_same_bag(J.merge_ledger_by_month(spark, sources, t, touched[:2]), whole)
-
-
-def test_first_merge_after_an_interrupted_swap_keeps_history(spark, ns):
-    s = FX.sources(spark)
-    t = f"{ns}.interrupted"
-    totals = R.branch_totals(s.ledger, s.accounts, s.branches)
-    J.merge_totals(spark, t, totals, "2024-01")
-    spark.sql(f"ALTER TABLE {t} RENAME TO {ns}.interrupted__retired_0")
-    assert J.merge_totals(spark, t, totals, "2024-02")
-    got = {r["branch_id"]: r["total_transactions"] for r in spark.table(t).collect()}
-    assert got[100] == 8
