@@ -88,7 +88,8 @@ def _packed(rows: DataFrame, window: int, gram: int) -> DataFrame:
                 text = np.searchsorted(words.first, first, side="right") - 1
                 row, start, key, single, strings = [], [], [], [], []
                 lists = {i: (set(s.as_py()), set(c.as_py())) for i, (s, c) in enumerate(zip(batch["shared"][a:b], batch["crowded"][a:b]))}
-                for i, at, n, minimiser in zip(text.tolist(), first.tolist(), count.tolist(), least.tolist()):
+                some = np.isin(least, np.asarray(batch["shared"][a:b].flatten()))  # shared by a text of this chunk
+                for i, at, n, minimiser in zip(*(x[some].tolist() for x in (text, first, count, least))):
                     shared, crowded = lists[i]
                     if minimiser not in shared:
                         continue
