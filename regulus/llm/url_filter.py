@@ -5,7 +5,8 @@ Every host has a tree of path templates: segments that vary from page to page
 the labelled examples.  A branch whose share of blocked examples cannot be told
 from its parent's is merged into the parent; otherwise its own share counts,
 smoothed towards the parent's.  Templates that are blocked almost throughout
-are blocked as a whole.  All of it is built-in SQL functions.
+are blocked as a whole; a branch without examples is never blocked, as other
+branches of its host say nothing of it.  All of it is built-in SQL functions.
 
 Defined cases: a null URL or one without ``://`` has an empty host and path
 and is allowed unless its template says otherwise; repeated rows are judged
@@ -85,7 +86,7 @@ def blocked_templates(judged: DataFrame) -> DataFrame:
 
     return (hosts.select("host", ((F.col("b0") + SMOOTHING / 2) / (F.col("n0") + SMOOTHING)).alias("host_share"))
             .join(branches, "host").withColumn("branch_share", share("b1", "n1", F.col("host_share")))
-            .select("host", "branch", "branch_share").join(leaves, ["host", "branch"])
+            .where("n1 > 0").select("host", "branch", "branch_share").join(leaves, ["host", "branch"])
             .where(share("b2", "n2", F.col("branch_share")) >= BLOCKED_PURITY).select("host", "branch", "leaf"))
 
 

@@ -40,5 +40,12 @@ def test_templates_follow_labelled_pages(spark):
     assert counts == {("ad", False, "block"), ("ad", True, "block"), ("news", False, "allow"), ("news", True, "allow"), ("help", True, "allow")}
 
 
+def test_branches_without_examples_are_allowed(spark):
+    paths = [f"/de/{i}" for i in range(100, 140)] + ["", "/", "/de", "/en/1", "/en/about", "/help"]
+    frame = spark.createDataFrame([(i, f"http://shop.com{p}") for i, p in enumerate(paths)], "page_id long, url string")
+    verdicts = {r["path"]: r["verdict"] for r in url_filter.judge_urls(frame).collect()}
+    assert {p for p, v in verdicts.items() if v == "allow"} == {"", "/", "/en/1", "/en/about", "/help"}
+
+
 def test_empty_table(spark):
     assert url_filter.judge_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
