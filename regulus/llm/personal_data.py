@@ -42,6 +42,14 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IBAN = re.compile(r"(?:IBAN|iban)[: ]{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})")
 LOGIN = re.compile(r"://([^\s/?#:@]+:[^\s/?#@]+)@")
 
+#: Characters of an account number, blanks aside, by the country code that it begins with.
+IBAN_LENGTHS = {code: int(entry[:2]) for entry in (
+    "15 NO", "16 BE", "18 DK FI FK FO GL NL SD", "19 MK SI", "20 AT BA EE KZ LT LU MN XK", "21 CH HR LI LV",
+    "22 BG BH CR DE GB GE IE ME RS VA", "23 AE GI IL IQ OM SO TL", "24 AD CZ ES MD PK RO SA SE SK TN VG",
+    "25 AO CV GW LY MZ PT ST", "26 DZ IR IS TR", "27 BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    "28 AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", "29 BR EG PS QA UA", "30 JO KW MU YE",
+    "31 MT SC", "32 LC", "33 RU") for code in entry[3:].split()}
+
 
 def _automaton() -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
@@ -62,6 +70,13 @@ def iban_holds(text: str) -> bool:
     return 15 <= len(account) <= 34 and int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
+def account_in(text: str) -> str:
+    """The account number that ``text`` begins with: as long as its country fixes, or all of ``text`` if no length is known."""
+    size = IBAN_LENGTHS.get(text[:2])
+    ends = [i for i, c in enumerate(text, 1) if c != " "]
+    return text[:ends[size - 1]] if size and size <= len(ends) else text
+
+
 def findings(text: str, automaton: ahocorasick.Automaton) -> list[tuple[int, int, int]]:
     """(start, kind number, end) of every finding, in order.
 
@@ -100,8 +115,8 @@ def findings(text: str, automaton: ahocorasick.Automaton) -> list[tuple[int, int
                 if 10 <= sum(c in DIGITS for c in m[0]) <= 15:
                     found.append((at, 3, m.end()))
         elif parser == "iban":
-            if (m := IBAN.match(text, at)) and iban_holds(m[1]):
-                found.append((m.start(1), 4, m.end(1)))
+            if (m := IBAN.match(text, at)) and iban_holds(account := account_in(m[1])):
+                found.append((m.start(1), 4, m.start(1) + len(account)))
         elif m := LOGIN.match(text, at):
             found.append((m.start(1), 5, m.end(1)))
     return sorted(found)
