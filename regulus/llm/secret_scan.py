@@ -39,12 +39,21 @@ class Rule:
     cue: str | None = None
 
 
+PEM_HEADING = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+#: What may stand between two lines of a key: blanks, also escaped ones, and the quotes and signs of code and mail.
+_BETWEEN = r"""(?:[\s"'+,>]|\\[nr])++"""
+#: From the heading to the END line or, if the next such line isn't one of a key's end, over the lines of base64 text.
+#: The last of them may be short, so a word right after a key without padding counts as its end.
+#: Possessive throughout, so that long keys need no deep stack.
+PEM_KEY = (PEM_HEADING + r"(?:(?:[^-]|-(?!----(?:BEGIN|END) ))*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
+           rf"|(?:{_BETWEEN}(?:Proc-Type|DEK-Info): ?[A-Za-z0-9,-]++)*+(?:(?:{_BETWEEN}[A-Za-z0-9/+]{{16,}}+)++(?:=++|{_BETWEEN}[A-Za-z0-9/+]++=*+)?+)?+)")
+
 RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 12, group=2,
          cue=r"(?i)(?:passw|secret|token|api_?key)[a-z]*[\"']?\x20*[:=]"),
     Rule("access", r"AKIA[A-Z0-9]{14,}", 18),
     Rule("hex", r"[0-9a-f]{16,}", 16),
-    Rule("pem", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----", 0),
+    Rule("pem", PEM_KEY, 0, version=2, cue=PEM_HEADING),
 )
 
 
