@@ -18,11 +18,9 @@ as padded with zeros; equal vectors are joined once and count as linked.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regulus.llm.components import connected_components
@@ -82,17 +80,24 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.95, *, id_column: str = "
     whole = distinct.select("node", "copies", padded(F.col("vector"), size).alias("vector"))
     placed = whole.select("node", "vector").mapInArrow(slabs, "node long, slabs array<int>")
     placed = placed.select("node", F.posexplode("slabs").alias("block", "slab"))
-    # At most one row per slab of the unit ball: bounded whatever the table's size.
-    parts = {(r["block"], r["slab"]): math.ceil(r["count"] / ROWS_PER_TASK) for r in placed.groupBy("block", "slab").count().collect()}
-    meetings = [(block, slab, part, side, f"{block}/{at}/{left}/{beside}/{right}")
-                for (block, at), n in parts.items() for beside in (0, 1) for left in range(n)
-                for right in range(left if beside == 0 else 0, parts.get((block, at + beside), 0))
-                for slab, part, side in ((at, left, 0), (at + beside, right, 1))]
-    spark = vectors.sparkSession
-    plan = spark.createDataFrame(meetings, "block int, slab int, part int, side int, task string")
-    counts = spark.createDataFrame([(*k, n) for k, n in parts.items()], "block int, slab int, parts int")
-    dealt = (placed.join(counts, ["block", "slab"]).withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
-             .join(plan, ["block", "slab", "part"]).select("task", "side", "node").join(whole, "node"))
+    counts = stored(placed.groupBy("block", "slab").agg(F.ceil(F.count("*") / ROWS_PER_TASK).cast("int").alias("parts")), "slabs")
+    beside = lambda step, name: counts.select("block", (F.col("slab") - step).alias("slab"), F.col("parts").alias(name))
+    # At most one row per slab of the unit ball: small whatever the table's size.
+    slabs_beside = counts.join(beside(-1, "before"), ["block", "slab"], "left").join(beside(1, "after"), ["block", "slab"], "left")
+
+    def meetings(side: int, step: int, first: Column, count: Column) -> Column:
+        """The tasks in which a row is on one side, with the parts from ``first`` up to ``count`` of a slab on the other."""
+        others = F.filter(F.sequence(F.lit(0), F.coalesce(count, F.lit(0))), lambda other: (other >= first) & (other < count))
+        at = F.col("slab") - step if side else F.col("slab")
+        pair = lambda other: (other, F.col("part")) if side else (F.col("part"), other)
+        return F.transform(others, lambda other: F.struct(
+            F.concat_ws("/", "block", at, pair(other)[0], F.lit(step), pair(other)[1]).alias("task"), F.lit(side).alias("side")))
+
+    part, none = F.col("part"), F.lit(0)
+    tasks = F.concat(meetings(0, 0, part, F.col("parts")), meetings(1, 0, none, part + 1),
+                     meetings(0, 1, none, F.col("after")), meetings(1, 1, none, F.col("before")))
+    dealt = (placed.join(F.broadcast(slabs_beside), ["block", "slab"]).withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+             .select("node", F.inline(tasks)).select("task", "side", "node").join(whole, "node"))
 
     def compare(table: pa.Table) -> pa.Table:
         task = table["task"][0].as_py().split("/")

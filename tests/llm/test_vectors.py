@@ -40,6 +40,16 @@ def test_links_equal_brute_force(spark, rows, monkeypatch):
     assert got == sorted((i, int(n), int(c)) for (i, _), n, c in zip(rows, linked.sum(1), low))
 
 
+def test_tasks_are_not_listed_on_the_driver(spark, rows, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "ROWS_PER_TASK", 50)
+    frame = spark.createDataFrame([(*r, "x", 1) for r in rows], SCHEMA)
+    sent = []
+    create = type(spark).createDataFrame
+    monkeypatch.setattr(type(spark), "createDataFrame", lambda self, data, *a, **k: sent.append(len(data)) or create(self, data, *a, **k))
+    assert vector_dedup.link_vectors(frame).count() == len(rows)
+    assert not sent
+
+
 @pytest.mark.parametrize("factor", [1.0, 1e6])
 def test_search_equals_brute_force(spark, rows, factor, monkeypatch):
     for name, size in (("CANDIDATES_PER_TASK", 100), ("QUERIES_PER_TASK", 7), ("BLOCK", 16)):
