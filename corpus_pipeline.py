@@ -15,6 +15,10 @@ from regulus.llm import ngram_join, packing, quality, secret_scan, substring_ded
 from regulus.llm.storage import stored
 
 
+#: Documents are near copies if they share this percentage of their n-grams of so many words.
+COPY_GRAM, COPY_PERCENT = 5, 80
+
+
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose id, which may be null, is in ``kept``."""
     return docs.join(kept.select(F.col("doc_id").alias("kept_id")), F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
@@ -27,7 +31,7 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near copies."""
-    return _only(docs, ngram_join.link_texts(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    return _only(docs, ngram_join.link_texts(docs, gram=COPY_GRAM, percent=COPY_PERCENT).where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -4,7 +4,9 @@
    size are dealt over a few more slices than that, some slice is the same in
    both.  Sets that share slices, directly or through others, form a region;
    sets near the border between two sizes are in the slices of both.  Few sets
-   share a slice with any other, and only those go further.
+   share a slice with any other, and only those go further.  Where linked sets
+   may differ in more members, slices would hold so few that unrelated texts share
+   them; there, sets meet in their rarest members, some of which linked sets share.
 2. Pivots.  Within a region a pivot is compared with every set.  A set within
    the linking distance of it joins its group.  By the triangle inequality such
    a set can only have other links to sets within twice that distance of the
@@ -37,6 +39,10 @@ GRAM_WORDS = 3
 NO_ID = -2**63
 #: Linked sets share at least this many hundredths of their union.
 PERCENT = 90
+#: From this similarity on regions come from slices, below it from rare members.
+SLICED_PERCENT = 90
+#: Members below this hash, the same for all sets, are counted to find the rare ones.
+COUNTED_BELOW = np.uint64(2**64 // 5 * 2)
 #: Sets of a region that one task takes from each of two parts.
 SETS_PER_PART = 2048
 
@@ -87,6 +93,33 @@ def slice_signatures(members: np.ndarray, first: np.ndarray, percent: int) -> tu
     return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
 
+def leading_members(members: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(set number, member) of the members to count, and how many of them each set can spare.
+
+    Order all members in any one way: the first that two linked sets share is
+    among the first ``size - least common members + 1`` of either.  The order
+    here is: members below ``COUNTED_BELOW``, rare ones first, then the others
+    by hash.  A set needs the others only if it has too few of the former.
+    """
+    sizes = np.diff(first)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    needed = np.where(sizes > 0, sizes + (-percent * sizes) // 100 + 1, 0)
+    counted = np.maximum(np.bincount(owner[members < COUNTED_BELOW], minlength=len(sizes)), needed)
+    keep = np.arange(len(members)) - first[owner] < counted[owner]  # members ascend within each set
+    return owner[keep], members[keep], counted - needed
+
+
+def rarest_members(counted: DataFrame) -> DataFrame:
+    """The (node, slice) rows of (node, spare, slice) that are left when each set spares its most frequent members.
+
+    Members of one text alone are the rarest and link nothing: they are left out.
+    """
+    frequent = counted.groupBy("slice").count().where("count > 1")
+    common = counted.join(frequent, "slice").groupBy("node", "spare").agg(F.array_sort(F.collect_set(F.struct("count", "slice"))).alias("common"))
+    rare = F.slice("common", F.lit(1), F.greatest(F.size("common") - F.col("spare"), F.lit(0)))
+    return stored(common.select("node", F.explode(rare["slice"]).alias("slice")), "rare-members")
+
+
 def join_sets(members: np.ndarray, first: np.ndarray, percent: int) -> np.ndarray:
     """For each set, the number of one set that stands for all it reaches over links."""
     n, sizes = len(first) - 1, np.diff(first)
@@ -135,16 +168,22 @@ def link_texts(documents: DataFrame, *, gram: int = GRAM_WORDS, percent: int = P
         for batch in batches:
             for a, b in chunks(batch["text"]):
                 members, first = gram_sets(batch["text"][a:b], gram)
-                text, key = slice_signatures(members, first, percent)
+                if percent >= SLICED_PERCENT:
+                    (text, key), spare = slice_signatures(members, first, percent), np.zeros(b - a, np.int64)
+                else:
+                    text, key, spare = leading_members(members, first, percent)
                 count = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=b - a))])
                 keys = pa.array(key[np.argsort(text, kind="stable")].view(np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [batch["id"][a:b], pa.array(set_names(members, first)), pa.array(np.diff(first)), pa.ListArray.from_arrays(pa.array(count, pa.int32()), keys)],
-                    ["id", "node", "size", "slices"])
+                    [batch["id"][a:b], pa.array(set_names(members, first)), pa.array(np.diff(first)), pa.array(spare), pa.ListArray.from_arrays(pa.array(count, pa.int32()), keys)],
+                    ["id", "node", "size", "spare", "slices"])
 
-    described = rows.mapInArrow(describe, "id long, node long, size long, slices array<long>")
+    described = rows.mapInArrow(describe, "id long, node long, size long, spare long, slices array<long>")
     texts = stored(described.select("id", "node", "size"), "sets")
-    slices = described.select("node", F.explode("slices").alias("slice"))
+    if percent >= SLICED_PERCENT:
+        slices = described.select("node", F.explode("slices").alias("slice"))
+    else:
+        slices = rarest_members(described.select("node", "spare", F.explode("slices").alias("slice")))
     shared = slices.groupBy("slice").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a <> b").select("slice", "a")
     regions = connected_components(slices.join(shared, "slice").select("a", F.col("node").alias("b")))
     parts = regions.groupBy("component").agg(F.ceil(F.count("*") / SETS_PER_PART).cast("int").alias("parts"))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
-from regulus.llm import quality
+from regulus.llm import ngram_join, quality
 from regulus.llm.storage import stored
 
 
@@ -33,6 +33,15 @@ def test_each_stage_takes_effect(spark, stages):
     assert docs[4].where(F.col("text").rlike("AKIA[A-Z0-9]{14}")).count() == 0
 
 
+def test_copies_with_scattered_changes_are_dropped(spark):
+    # Made up for the test: 20 of 1,000 words differ.
+    words = [f"w{i}" for i in range(1000)]
+    other = ["new" if i % 50 == 25 else w for i, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(other)), (3, "something else")], "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in pipeline.keep_one_copy(spark, docs, "").collect()) == [1, 3]
+    assert {r["component_id"] for r in ngram_join.link_texts(docs).collect()} == {1, 2, 3}
+
+
 def test_top_k_draws_the_heaviest(spark):
     rows = spark.createDataFrame([(i, float(i % 100) * 50) for i in range(1000)], "id long, log_weight double")
     kept = quality.gumbel_top_k(rows, 95).collect()
