@@ -19,26 +19,32 @@ from regulus.llm.storage import stored
 COPY_GRAM, COPY_PERCENT = 5, 80
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id, which may be null, is in ``kept``."""
-    return docs.join(kept.select(F.col("doc_id").alias("kept_id")), F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """A stored copy with a ``row`` number, by which rows are told apart: ids may repeat or be missing."""
+    return stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that don't read like those labelled good."""
-    return _only(docs, quality.select_documents(docs, spark.read.parquet(f"{folder}/labels.parquet")))
+    rows = _numbered(docs)
+    good = quality.select_documents(rows, spark.read.parquet(f"{folder}/labels.parquet"), row_column="row")
+    return rows.join(good.select("row"), "row", "left_semi").select(docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near copies."""
-    return _only(docs, ngram_join.link_texts(docs, gram=COPY_GRAM, percent=COPY_PERCENT).where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    rows = _numbered(docs)
+    groups = ngram_join.link_texts(rows, gram=COPY_GRAM, percent=COPY_PERCENT, id_column="row").select("row", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"]
+    kept = rows.select("row", "doc_id").join(groups, "row").groupBy("component_id").agg(first.alias("row"))
+    return rows.join(kept.select("row"), "row", "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take passages that stand in several places out of the texts."""
-    left = substring_dedup.remove_repeats(docs, respace=False).select(F.col("doc_id").alias("left_id"), F.col("text").alias("left_text"))
-    joined = docs.drop("text", "n_chars").join(left, F.col("doc_id").eqNullSafe(F.col("left_id")))
-    return joined.withColumns({"text": F.col("left_text"), "n_chars": F.length("left_text").cast("long")}).select(docs.columns)
+    rows = _numbered(docs)
+    left = substring_dedup.remove_repeats(rows, id_column="row", respace=False).select("row", "text")
+    return rows.drop("text", "n_chars").join(left, "row").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -151,11 +151,16 @@ def gumbel_top_k(weighted: DataFrame, k: int, seed: int = 0) -> DataFrame:
 
 
 def select_documents(documents: DataFrame, labels: DataFrame, *, id_column: str = "doc_id", text_column: str = "text",
-                     quality_column: str = "quality", max_labelled: int = MAX_LABELLED, seed: int = 0) -> DataFrame:
-    """Return the id column, ``log_weight`` and ``key`` (with noise) of the documents that are kept."""
-    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+                     quality_column: str = "quality", row_column: str | None = None, max_labelled: int = MAX_LABELLED,
+                     seed: int = 0) -> DataFrame:
+    """Return the id column, ``log_weight`` and ``key`` (with noise) of the documents that are kept.
+
+    ``row_column`` is returned as well, to tell rows with one id apart.
+    """
+    own = [row_column] if row_column else []
+    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), *own)
     model = fit_ratio(rows, labels.select(F.col(id_column).alias("id"), F.col(quality_column).alias("quality")), max_labelled=max_labelled)
     weighted = stored(mean_ratios(rows, model.log_ratio).where("grams > 0")
-                      .select("id", ((F.col("ratio") - model.threshold) * F.col("grams")).alias("log_weight")), "weights")
+                      .select("id", *own, ((F.col("ratio") - model.threshold) * F.col("grams")).alias("log_weight")), "weights")
     accepted = weighted.where("log_weight >= 0").count()
     return gumbel_top_k(weighted, accepted, seed).withColumnRenamed("id", id_column)

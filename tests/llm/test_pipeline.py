@@ -42,6 +42,22 @@ def test_copies_with_scattered_changes_are_dropped(spark):
     assert {r["component_id"] for r in ngram_join.link_texts(docs).collect()} == {1, 2, 3}
 
 
+def test_stages_tell_rows_with_one_id_apart(spark, tmp_path):
+    # Made up for the test.
+    good, bad = "a fine sentence about rivers and hills", "buy buy cheap pills now now"
+    passage = " ".join(f"p{i}" for i in range(40))
+    frame = lambda texts: spark.createDataFrame([(i, t, len(t)) for i, t in texts], "doc_id long, text string, n_chars long")
+    texts = lambda docs: sorted((str(r["doc_id"]), r["text"]) for r in docs.collect())
+
+    spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = frame([(1, good), (2, bad), (None, good), (None, bad), (None, bad)])
+    assert texts(pipeline.keep_good_text(spark, docs, str(tmp_path))) == [("1", good), ("None", good)]
+    docs = frame([(5, good), (5, good), (5, good), (None, good), (None, bad), (None, bad), (7, "")])
+    assert texts(pipeline.keep_one_copy(spark, docs, "")) == [("5", good), ("7", ""), ("None", bad)]
+    docs = frame([(5, f"a {passage}"), (5, f"b {passage}"), (None, "c"), (None, "d"), (6, "e"), (6, "e")])
+    assert texts(pipeline.cut_repeated_passages(spark, docs, "")) == [("5", "a"), ("5", "b"), ("6", "e"), ("6", "e"), ("None", "c"), ("None", "d")]
+
+
 def test_top_k_draws_the_heaviest(spark):
     rows = spark.createDataFrame([(i, float(i % 100) * 50) for i in range(1000)], "id long, log_weight double")
     kept = quality.gumbel_top_k(rows, 95).collect()
