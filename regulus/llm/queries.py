@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regulus.llm import bpe, ngram_join, packing, personal_data, quality, secret_scan, spans, substring_dedup, url_filter, vector_dedup, vector_search
+from regulus.llm import (
+    bpe, ngram_join, packing, personal_data, quality, secret_scan, source_divergence, spans, substring_dedup, url_filter, vantage_trees, vector_dedup, vector_search)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -72,3 +73,13 @@ def best_matches(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return ngram_join.link_texts(_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 nearest embeddings, by cosine, of every fiftieth one."""
+    return vantage_trees.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the wording of each source lies from the other sources of its language, and its typical terms."""
+    return source_divergence.audit_sources(_table(spark, folder, "documents"))

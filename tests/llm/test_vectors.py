@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from regulus.llm import vector_dedup, vector_search
+from regulus.llm import vantage_trees, vector_dedup, vector_search
 
 NAN, INF = float("nan"), float("inf")
 SCHEMA = "vec_id long, embedding array<float>, id string, vector int"
@@ -81,3 +81,37 @@ def test_empty_tables(spark):
     frame = spark.createDataFrame([], SCHEMA)
     assert vector_dedup.link_vectors(frame).count() == 0
     assert vector_search.search(frame, frame.vec_id == 0).count() == 0
+
+
+def plain_nearest(rows, k):
+    whole = [(i, v / np.linalg.norm(v)) for i, x in rows if (v := numbers(x)) is not None and v.any()]
+    found = []
+    for q, v in whole:
+        if q % 10 == 0:
+            near = sorted((-round(float(v @ w), 9), i) for i, w in whole if i != q)[:k]
+            found += [(q, n + 1, i, -s) for n, (s, i) in enumerate(near)]
+    return sorted(found)
+
+
+def test_trees_find_the_nearest_rows(spark, rows, monkeypatch):
+    for name, size in (("ROWS_PER_SHARD", 100), ("QUERIES_PER_TASK", 7), ("LEAF", 8)):
+        monkeypatch.setattr(vantage_trees, name, size)
+    frame = spark.createDataFrame([(*r, "x", 1) for r in rows], SCHEMA)
+    got = vantage_trees.nearest(frame, frame.vec_id % 10 == 0, 12, factor=1.0).collect()
+    assert sorted((r[0], r[1], r[2], round(r[3], 9)) for r in got) == plain_nearest(rows, 12)
+
+
+def test_larger_factors_compare_less_and_find_most():
+    rng = np.random.default_rng(4)
+    centres = rng.standard_normal((60, 32))
+    vectors = vantage_trees.unit(centres[rng.integers(0, 60, 6000)] + 0.3 * rng.standard_normal((6000, 32)))
+    ids = np.arange(6000)
+    exact, _, all_pairs = vantage_trees.search_tree(vectors, ids, vectors[::50], ids[::50], 5, 1.0)
+    found, _, pairs = vantage_trees.search_tree(vectors, ids, vectors[::50], ids[::50], 5, vantage_trees.FACTOR)
+    recall = np.mean([len(set(a) & set(b)) / 5 for a, b in zip(exact, found)])
+    assert recall >= 0.95 and pairs < all_pairs / 3
+
+
+def test_no_vectors_to_search(spark):
+    frame = spark.createDataFrame([(1, None, "x", 1), (2, [0.0], "x", 1)], SCHEMA)
+    assert vantage_trees.nearest(frame, frame.vec_id > 0).count() == 0
