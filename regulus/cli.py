@@ -59,6 +59,8 @@ def main(argv: list[str] | None = None) -> int:
                         help="publish the wide branch summary (manager name and raw flag)")
     parser.add_argument("--format", default="parquet", help="table format, e.g. parquet or delta")
     args = parser.parse_args(argv)
+    if args.output and args.staging:
+        parser.error("--staging needs --database: with --output the sources must be a snapshot")
 
     builder = SparkSession.builder.appName("regulatory-reporting")
     settings = cluster_settings(args.shuffle_partitions or 2000)

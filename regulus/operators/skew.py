@@ -9,8 +9,9 @@ once per salt.
 A key is hot when it holds more rows than one shuffle partition would get if
 all rows were dealt out evenly.  So there are always fewer hot keys than
 shuffle partitions, whatever the size of the table, and the list of them can be
-broadcast.  It is counted inside the same query, from the key column alone and
-combined before its shuffle; nothing reaches the driver.
+broadcast.  One small job counts them, from the key column alone and combined
+before its shuffle.  Where the other side is read from tables small enough to
+broadcast, nothing is counted and nothing split: no row of the large side moves.
 
 Rows without a key match nothing.  An inner join drops them before its shuffle;
 a left join keeps them, spread over all salts.
@@ -25,7 +26,7 @@ task), see ``regulus.plans.reports.ledger_per_account``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -34,26 +35,39 @@ def hot_keys(df: DataFrame, key: str) -> DataFrame:
 
     ``_salts`` is the number of such shares that the key's rows fill.
     """
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = df.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    share = counts.agg(F.sum("_n") / F.lit(partitions)).scalar()
-    return (counts.withColumn("_share", share).where(F.col("_n") > F.col("_share"))
-            .select(key, F.ceil(F.col("_n") / F.col("_share")).cast("int").alias("_salts")))
+    seen = Observation()
+    largest = (counts.observe(seen, F.sum("_n").alias("rows"))
+               .orderBy(F.desc("_n")).limit(partitions).collect())
+    share = (seen.get["rows"] or 0) / partitions
+    hot = [(row[0], -int(-row[1] // share)) for row in largest if row[1] > share]
+    return spark.createDataFrame(hot, f"`{key}` {df.schema[key].dataType.simpleString()}, _salts int")
+
+
+def reads_little(df: DataFrame) -> bool:
+    """Whether the tables that ``df`` is built from are together small enough to broadcast."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+    return size <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def split_hot_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
-                   hot: DataFrame | None = None) -> DataFrame:
+                   keys_from: DataFrame | None = None) -> DataFrame:
     """Equi-join ``big`` to ``small`` on ``key`` with hot keys of ``big`` split.
 
     ``how`` is ``inner`` or ``left`` (``big`` on the left).  The result equals
     ``big.join(small, key, how)`` as a bag, row for row and with the same
-    columns; only the physical plan differs.  ``hot`` takes the hot keys from
-    a cheaper table than ``big``, one that holds them in the same shares.
+    columns; only the physical plan differs.  ``keys_from`` is a cheaper table
+    than ``big`` that holds the keys in the same shares, to count them there.
     """
     if how not in ("inner", "left"):
         raise ValueError("split_hot_join supports inner and left joins")
+    if reads_little(small):
+        return big.join(small, key, how)
     partitions = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = F.broadcast(hot_keys(big, key) if hot is None else hot)
+    hot = F.broadcast(hot_keys(big if keys_from is None else keys_from, key))
     salts = F.when(F.col(key).isNull(), F.lit(partitions)).otherwise(
         F.coalesce("_salts", F.lit(1)))
     row = F.xxhash64(*[F.col(c) for c in big.columns])

@@ -11,10 +11,10 @@ DuckDB and compare with the Spark plan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regulus.functions.columns import is_active
+from regulus.functions.columns import is_active, shown_if_active
 from regulus.operators.skew import split_hot_join
 from regulus.plans import reports as R
 from regulus.sources import schemas as S
@@ -217,7 +217,9 @@ def approx_branch_amount_quantiles(ledger: DataFrame, accounts: DataFrame,
     codes = branches.where(F.col("branch_id").isNotNull()).select("branch_id").distinct()
     acc = (accounts.where(F.col("branch_id").isNotNull()).select("account_id", "branch_id")
            .join(codes, "branch_id", "left_semi"))
-    entries = ledger.where(F.col("amount").isNotNull()).select("account_id", "amount")
+    # The id spreads equal amounts of a hot account over the salts.
+    entries = ledger.where(F.col("amount").isNotNull()).select(
+        "transaction_id", "account_id", "amount")
     joined = split_hot_join(entries, acc, "account_id", "inner")
     per_code = joined.groupBy("branch_id").agg(
         F.percentile_approx("amount", [0.5, 0.99], accuracy).alias("_q"))
@@ -275,3 +277,91 @@ JOIN acct_master a ON t.account_id = a.account_id
 JOIN branch_master b ON a.branch_id = b.branch_id
 GROUP BY ALL
 """
+
+
+def branch_activity_since_audit(ledger: DataFrame, accounts: DataFrame, branches: DataFrame,
+                                details: DataFrame) -> DataFrame:
+    """Branch totals beside what was booked after the branch's last audit day.
+
+    The audit date is the latest one among the branch's details rows flagged
+    exactly 'Y'; without one, the figures since the audit are NULL.  Undated
+    entries never count as since the audit and are listed on their own.  The
+    ledger is combined per account and day, so no entry is joined by itself, and
+    audit dates per branch, so several details rows never multiply figures.
+    """
+    daily = R.totals_by_branch(R.ledger_per_account(ledger, "transaction_date"), accounts, branches,
+                             "transaction_date")
+    audits = (details.where(F.col("branch_id").isNotNull()).groupBy("branch_id")
+              .agg(F.max(shown_if_active("last_audit_date")).alias("last_audit_date")))
+    later = F.col("transaction_date") > F.col("last_audit_date")
+    audited = F.col("last_audit_date").isNotNull()
+    count = lambda rows: F.sum(F.when(rows, F.col("total_transactions")).otherwise(0))
+    return (daily.join(audits, "branch_id", "left")
+            .groupBy("branch_id", "branch_name", "last_audit_date")
+            .agg(F.sum("total_transactions").alias("total_transactions"),
+                 count(later).alias("_since"),
+                 F.sum(F.when(later, F.col("total_amount"))).cast(S.TOTAL_MONEY).alias("amount_since_audit"),
+                 count(F.col("transaction_date").isNull()).alias("undated_transactions"))
+            .select("branch_id", "branch_name", "total_transactions", "last_audit_date",
+                    F.when(audited, F.col("_since")).alias("transactions_since_audit"),
+                    "amount_since_audit", "undated_transactions"))
+
+
+BRANCH_ACTIVITY_SINCE_AUDIT_SQL = """
+SELECT b.branch_id, b.branch_name, count(*) AS total_transactions, d.last_audit_date,
+       CASE WHEN d.last_audit_date IS NOT NULL
+            THEN count(*) FILTER (t.transaction_date > d.last_audit_date) END AS transactions_since_audit,
+       sum(t.amount) FILTER (t.transaction_date > d.last_audit_date) AS amount_since_audit,
+       count(*) FILTER (t.transaction_date IS NULL) AS undated_transactions
+FROM txn_ledger t
+JOIN acct_master a ON t.account_id = a.account_id
+JOIN branch_master b ON a.branch_id = b.branch_id
+LEFT JOIN (SELECT branch_id, max(last_audit_date) AS last_audit_date
+           FROM branch_ops_details WHERE is_active = 'Y' GROUP BY branch_id) d
+  ON b.branch_id = d.branch_id
+GROUP BY b.branch_id, b.branch_name, d.last_audit_date
+"""
+
+
+def customer_activity_shift(customers: DataFrame, accounts: DataFrame,
+                            ledger: DataFrame) -> DataFrame:
+    """Monthly turnover per customer beside the customer's own earlier monthly average.
+
+    Turnover sums amounts without their sign.  The average runs over all months
+    from the customer's first one up to the month before; months without
+    entries count as zero by dividing by the calendar, and no row is made for
+    them.  A customer's history has one row per month, so no customer is large.
+    """
+    dated = ledger.where(F.col("transaction_date").isNotNull()).select(
+        "account_id", F.trunc("transaction_date", "month").alias("month"),
+        F.abs("amount").alias("amount"))
+    held = accounts.where(F.col("customer_id").isNotNull()).select("account_id", "customer_id")
+    monthly = (R.ledger_per_account(dated, "month").join(held, "account_id")
+               .groupBy("customer_id", "month")
+               .agg(F.sum("entries").alias("entries"), F.sum("amount_sum").alias("amount_sum"))
+               .join(customers.select("customer_id"), "customer_id")
+               .groupBy("customer_id", "month")
+               .agg(F.sum("entries").alias("transaction_count"),
+                    F.coalesce(F.sum("amount_sum"), F.lit(0)).cast(S.TOTAL_MONEY).alias("turnover")))
+    history = Window.partitionBy("customer_id").orderBy("month")
+    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
+    months = F.months_between("month", F.min("month").over(earlier))
+    average = F.sum("turnover").over(earlier).cast("double") / months
+    return monthly.select("customer_id", "month", "transaction_count", "turnover",
+                          average.alias("earlier_average"))
+
+
+CUSTOMER_ACTIVITY_SHIFT_SQL = """
+WITH monthly AS (
+  SELECT c.customer_id, CAST(date_trunc('month', t.transaction_date) AS DATE) AS month,
+         count(*) AS transaction_count, coalesce(sum(abs(t.amount)), 0) AS turnover
+  FROM cust_master c
+  JOIN acct_master a ON c.customer_id = a.customer_id
+  JOIN txn_ledger t ON a.account_id = t.account_id
+  WHERE t.transaction_date IS NOT NULL
+  GROUP BY ALL)
+SELECT m.customer_id, m.month, m.transaction_count, m.turnover,
+       (SELECT CAST(sum(e.turnover) AS DOUBLE) / date_diff('month', min(e.month), m.month)
+        FROM monthly e WHERE e.customer_id = m.customer_id AND e.month < m.month) AS earlier_average
+FROM monthly m
+"""

@@ -376,7 +376,7 @@ def incremental_branch_totals_merge(spark: SparkSession, folder: str) -> DataFra
     """Stored branch totals after merging the ledger month by month: maintaining totals without
     recomputing history."""
     ns = fresh_namespace(spark, "regulus_merge")
-    return J.merge_ledger_by_month(spark, read_sources(spark, folder), f"{ns}.branch_totals")
+    return J.merge_months(spark, read_sources(spark, folder), f"{ns}.branch_totals")
 
 
 # Streaming -----------------------------------------------------------------

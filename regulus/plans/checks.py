@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from regulus.functions.columns import VALID_FLAGS
 from regulus.operators.bags import bag_difference
-from regulus.operators.skew import hot_keys, split_hot_join
+from regulus.operators.skew import split_hot_join
 from regulus.plans import reports as R
 from regulus.sources import schemas as S
 
@@ -132,7 +132,7 @@ def account_match_stats(accounts: DataFrame, customers: DataFrame,
     acc = accounts.where(F.col("account_id").isNotNull()).select(
         "account_id", "customer_id", "branch_id")
     with_cust = split_hot_join(acc, cust, "customer_id", "left")
-    with_both = split_hot_join(with_cust, br, "branch_id", "left", hot_keys(acc, "branch_id"))
+    with_both = split_hot_join(with_cust, br, "branch_id", "left", keys_from=acc)
     return (with_both.groupBy("account_id")
             .agg(F.count(F.lit(1)).alias("account_rows"),
                  F.sum(F.coalesce(F.col("_cust_rows"), F.lit(0))).alias("customer_pairs"),
@@ -342,7 +342,7 @@ def orphan_accounts(accounts: DataFrame, customers: DataFrame,
     br = branches.select("branch_id").distinct().withColumn("_has_branch", F.lit(True))
     acc = accounts.select("account_id", "customer_id", "branch_id")
     j = split_hot_join(acc, cust, "customer_id", "left")
-    j = split_hot_join(j, br, "branch_id", "left", hot_keys(acc, "branch_id"))
+    j = split_hot_join(j, br, "branch_id", "left", keys_from=acc)
     missing_c = F.col("_has_customer").isNull()
     missing_b = F.col("_has_branch").isNull()
     return (j.where(missing_c | missing_b)

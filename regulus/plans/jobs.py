@@ -305,6 +305,25 @@ def ledger_batch(ledger: DataFrame, batch_key: str) -> DataFrame:
                         & (F.col("transaction_date") < F.add_months(start, 1)))
 
 
+def merge_months(spark: SparkSession, sources: SourceSet, table: str) -> DataFrame:
+    """Merge the ledger into stored branch totals, one booking month after the other.
+
+    Undated rows come last.  The table records the last month merged into it,
+    so after a stop the next run goes on with the first month that is missing,
+    and a run over months already merged changes nothing.  Only the rows of
+    missing months are read.  For deliveries with late rows of earlier months
+    use ``merge_ledger_by_month``.
+    """
+    ledger = sources.ledger
+    for key in sorted(r[0] for r in ledger.select(ledger_batch_key()).distinct().collect()):
+        if key > (table_property(spark, table, MERGED_THROUGH) or ""):
+            batch = R.branch_totals(ledger_batch(ledger, key), sources.accounts, sources.branches)
+            merge_totals(spark, table, batch, key)
+    if not table_exists(spark, table):  # an empty ledger
+        publish_table(R.branch_totals(ledger, sources.accounts, sources.branches), table)
+    return spark.table(table).select(*S.TOTALS_COLUMNS)
+
+
 def merge_ledger_by_month(spark: SparkSession, sources: SourceSet, table: str,
                           months: Iterable[str] | None = None) -> DataFrame:
     """Maintain stored branch totals by the months that a ledger delivery touches.

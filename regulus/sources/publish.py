@@ -7,9 +7,11 @@ table of its own, a version, and the published name is a view on the current
 version.  Making a version current replaces the view, which is one catalog
 call: readers see all old or all new, whenever a run fails or is killed.
 
-A version that this process made is dropped once a later one replaces it, so a
-stream doesn't pile them up; versions of earlier runs (``<name>__v_<token>``)
-stay until their owner clears them.
+A replaced version stays readable for queries that have begun to read it.  A
+later publication by the same process drops it once it was replaced longer ago
+than ``spark.regulus.keepReplacedSeconds`` (a day by default), so a stream
+doesn't pile versions up.  Versions left by earlier processes belong to their
+owner; ``replaced_versions`` lists them.
 
 With ``fmt='delta'`` (when the Delta package is installed) the table format's
 own atomic overwrite is used instead.
@@ -21,6 +23,7 @@ as properties of the view, so data and bookkeeping change together.
 from __future__ import annotations
 
 import logging
+import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass
@@ -150,8 +153,12 @@ def publish_tables(spark: SparkSession, items) -> None:
 
 # Property of a published view naming the version that it shows.
 VERSION = "regulus.version"
-# Versions written by this process, which alone it may drop.
-_made: set[tuple[str | None, str]] = set()
+# Versions written by this process, which alone it may drop, and when each was replaced.
+_made: dict[tuple[str | None, str], float | None] = {}
+
+# Seconds for which a replaced version stays readable, and the setting that changes them.
+KEEP_REPLACED = 24 * 3600
+KEEP_SETTING = "spark.regulus.keepReplacedSeconds"
 
 
 @dataclass
@@ -167,7 +174,23 @@ def _drop(spark: SparkSession, db: str | None, version: str) -> None:
     """Drop a version if this process made it."""
     if (db, version) in _made:
         spark.sql(f"DROP TABLE IF EXISTS {_quote(db, version)}")
-        _made.discard((db, version))
+        del _made[db, version]
+
+
+def _drop_expired(spark: SparkSession) -> None:
+    """Drop this process's versions that were replaced longer ago than they are kept."""
+    oldest = time.monotonic() - float(spark.conf.get(KEEP_SETTING, str(KEEP_REPLACED)))
+    for (db, version), replaced in list(_made.items()):
+        if replaced is not None and replaced <= oldest:
+            _drop(spark, db, version)
+
+
+def replaced_versions(spark: SparkSession, name: str) -> list[str]:
+    """Stored versions of a published table other than the current one."""
+    db, table = _split(name)
+    scope = f" IN `{db}`" if db else ""
+    stored = spark.sql(f"SHOW TABLES{scope} LIKE '{table}__v_*'").collect()
+    return sorted({r["tableName"] for r in stored} - {table_property(spark, name, VERSION)})
 
 
 def _stage(df: DataFrame, name: str, fmt: str, partition_by, properties,
@@ -179,7 +202,7 @@ def _stage(df: DataFrame, name: str, fmt: str, partition_by, properties,
         writer = writer.partitionBy(*partition_by)
     if bucket_by:
         writer = writer.bucketBy(bucket_by[0], bucket_by[1]).sortBy(bucket_by[1])
-    _made.add((db, st.version))
+    _made[db, st.version] = None
     try:
         writer.saveAsTable(f"{db}.{st.version}" if db else st.version)
     except BaseException:
@@ -266,8 +289,9 @@ def _switch_all(spark: SparkSession, staged: list[_Staged]) -> None:
             from exc
     for st, shown in before:
         log.info("published %s", st.name)
-        if shown:
-            _drop(spark, st.db, shown[VERSION])
+        if shown and (st.db, shown[VERSION]) in _made:
+            _made[st.db, shown[VERSION]] = time.monotonic()
+    _drop_expired(spark)
 
 
 def _file_system(spark: SparkSession, path: str):

@@ -12,7 +12,8 @@ from tests.conftest import assert_same_bag, duck_rows, scale_dir
 
 
 @pytest.fixture
-def small_shares(spark):
+def small_shares(spark, monkeypatch):
+    monkeypatch.setattr(skew, "reads_little", lambda df: False)
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "40")
     yield

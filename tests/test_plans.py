@@ -81,13 +81,22 @@ def test_branch_tables_are_broadcast_while_small(spark, small_dir, capsys):
     assert details
 
 
-def test_split_join_reads_whole_ledger_rows_once(spark, small_dir, capsys):
-    """Hot accounts are counted from the account numbers alone."""
-    from regulus.plans import reports as R
-    from regulus.sources.readers import read_sources
-    s = read_sources(spark, small_dir)
-    text = plan_text(R.branch_transaction_detail(s.ledger, s.accounts, s.branches), capsys)
-    scans = {line for line in text.splitlines() if line.startswith("ReadSchema")}
-    assert "ReadSchema: struct<account_id:bigint>" in scans
-    whole = [line for line in text.splitlines() if "ReadSchema" in line and "transaction_type" in line]
-    assert len(whole) == 1
+def ledger_scans(text) -> int:
+    return sum("ReadSchema" in line and "transaction_id" in line for line in text.splitlines())
+
+
+def test_extract_reads_the_ledger_once_and_moves_none_of_it(spark, small_dir, capsys):
+    text = plan_text(Q.customer_transactions_report(spark, small_dir), capsys)
+    assert ledger_scans(text) == 1 and text.count("account_id:bigint") == 2
+    assert "_salts" not in text
+
+
+def test_large_extract_reads_the_ledger_twice(spark, small_dir, capsys, monkeypatch):
+    """Once for the account numbers, to find hot ones, and once for the rows."""
+    from regulus.operators import skew
+    counted = []
+    count = skew.hot_keys
+    monkeypatch.setattr(skew, "reads_little", lambda df: False)
+    monkeypatch.setattr(skew, "hot_keys", lambda df, key: counted.append(key) or count(df, key))
+    text = plan_text(Q.customer_transactions_report(spark, small_dir), capsys)
+    assert ledger_scans(text) == 1 and counted == ["customer_id", "account_id"]

@@ -17,7 +17,7 @@ from regulus.sources import publish
 from regulus.sources import schemas as S
 from regulus.sources.publish import (
     LAST_BATCH, VERSION, PublishError, append_batch, loaded_batches, publish_path, publish_table,
-    publish_tables, restore_interrupted, table_property)
+    publish_tables, replaced_versions, restore_interrupted, table_property)
 from regulus.sources.readers import Sources, read_path, read_sources
 from regulus.sources.runs import read_run
 from tests import fixture as FX
@@ -30,10 +30,13 @@ def ns(spark):
 
 
 def tables_in(spark, ns):
-    """Published names; every other table must be the version that one of them shows."""
+    """Published names; every other table must be a version that one of them shows or showed."""
     tables = {t.name: t.tableType for t in spark.catalog.listTables(ns)}
     published = sorted(name for name, kind in tables.items() if kind == "VIEW")
-    assert set(tables) - set(published) == {table_property(spark, f"{ns}.{name}", VERSION) for name in published}
+    versions = {table_property(spark, f"{ns}.{name}", VERSION) for name in published}
+    replaced = {v for name in published for v in replaced_versions(spark, f"{ns}.{name}")}
+    assert set(tables) - set(published) == versions | replaced
+    assert all(publish._made[ns, v] is not None for v in replaced)
     return published
 
 
@@ -402,3 +405,42 @@ def test_monthly_merge_takes_new_late_and_undated_rows(spark, ns, small_dir):
     whole = R.branch_totals(sources.ledger, sources.accounts, sources.branches).collect()
     assert_same_bag(J.merge_ledger_by_month(spark, sources, t, touched), whole)
     assert_same_bag(J.merge_ledger_by_month(spark, sources, t, touched[:2]), whole)
+
+
+def test_an_open_report_survives_later_publications(spark, ns):
+    t = f"{ns}.summary"
+    publish_table(spark.range(3), t)
+    reader = spark.table(t)
+    publish_table(spark.range(5), t)
+    publish_table(spark.range(7), t)
+    assert (reader.count(), spark.table(t).count()) == (3, 7)
+    assert len(replaced_versions(spark, t)) == 2
+    spark.conf.set(publish.KEEP_SETTING, "0")
+    try:
+        publish_table(spark.range(9), t)
+    finally:
+        spark.conf.unset(publish.KEEP_SETTING)
+    assert replaced_versions(spark, t) == [] and spark.table(t).count() == 9
+
+
+def test_monthly_merge_resumes_with_the_first_missing_month(spark, ns, small_dir, monkeypatch):
+    sources, t = read_sources(spark, small_dir), f"{ns}.totals"
+    merged, merge = [], J.merge_totals
+
+    def stopped(spark, table, totals, key, owner=None):
+        if len(merged) == 3:
+            raise KeyboardInterrupt
+        merged.append(key)
+        return merge(spark, table, totals, key, owner)
+
+    with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+        m.setattr(J, "merge_totals", stopped)
+        J.merge_months(spark, sources, t)
+    assert merged == ["2023-01", "2023-02", "2023-03"]
+    monkeypatch.setattr(J, "merge_totals", lambda *a, **k: merged.append(a[3]) or merge(*a, **k))
+    whole = R.branch_totals(sources.ledger, sources.accounts, sources.branches).collect()
+    assert_same_bag(J.merge_months(spark, sources, t), whole)
+    assert merged == sorted(set(merged)) and merged[-1] == J.UNDATED_BATCH
+    count = len(merged)
+    assert_same_bag(J.merge_months(spark, sources, t), whole)
+    assert len(merged) == count
