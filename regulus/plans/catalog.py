@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regulus.plans import analytics as A
 from regulus.plans import checks as C
+from regulus.plans import dependencies as D
 from regulus.plans import jobs as J
 from regulus.plans import profiles as P
 from regulus.plans import reports as R
@@ -205,6 +206,12 @@ def source_key_profile(spark: SparkSession, folder: str) -> DataFrame:
     return P.source_key_profile(read_sources(spark, folder).as_dict())
 
 
+def source_dependency_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys and links found in the sources, with their violations: what the extract's tables are
+    joined on, since nothing declares it."""
+    return D.source_dependency_profile(read_sources(spark, folder).as_dict())
+
+
 def details_flag_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per raw activity flag value and whether it counts as active: shows ``'y'``, ``'Y
     '``, NULL are not active."""
@@ -316,6 +323,19 @@ def branch_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
     return A.branch_monthly_totals(s.ledger, s.accounts, s.branches)
 
 
+def branch_activity_since_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per branch, entries and amount booked since its last audit: planning the next audits."""
+    s = read_sources(spark, folder)
+    return A.branch_activity_since_audit(s.ledger, s.accounts, s.branches, s.details)
+
+
+def customer_activity_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly turnover of each customer beside the customer's own earlier average: sudden
+    changes."""
+    s = read_sources(spark, folder)
+    return A.customer_activity_shift(s.customers, s.accounts, s.ledger)
+
+
 def approx_branch_distinct_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct transacting accounts per branch (HyperLogLog++): cheap at full
     scale."""
@@ -379,6 +399,26 @@ def incremental_branch_totals_merge(spark: SparkSession, folder: str) -> DataFra
     return J.merge_months(spark, read_sources(spark, folder), f"{ns}.branch_totals")
 
 
+def branch_totals_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Branch totals with each entry counted once, disputed entries apart: what repeats in the
+    sources add to the published figures."""
+    ns = fresh_namespace(spark, "regulus_restated")
+    return J.publish_restatement(spark, read_sources(spark, folder), f"{ns}.branch_totals_restated",
+                                 f"{ns}.disputed_entries")
+
+
+def stored_branch_sketches(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct accounts and typical amounts of the last twelve months, per branch and month, from
+    small stored summaries."""
+    ns = fresh_namespace(spark, "regulus_sketches")
+    return J.publish_branch_sketches(spark, read_sources(spark, folder), f"{ns}.branch_months")
+
+
+def year_end_report_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Both reports as they stood at each year end, kept side by side; returns the archive's log."""
+    return J.archive_year_ends(spark, read_sources(spark, folder), fresh_location(spark, "archive"))
+
+
 # Streaming -----------------------------------------------------------------
 
 def _landing(folder: str) -> str:

@@ -21,13 +21,15 @@ from pyspark.sql import functions as F
 
 from regulus.plans import checks as C
 from regulus.plans import reports as R
+from regulus.plans.restatement import branch_totals_restatement
+from regulus.plans.sketches import monthly_branch_sketches, rolling_branch_activity
 from regulus.session import fresh_location, shared_work_dir
 from regulus.sources import schemas as S
 from regulus.sources.publish import (
     OWNER, append_batch, check_owner, publish_path, publish_table, publish_tables,
     replace_partitions, restore_interrupted, restore_interrupted_path, table_exists, table_property)
 from regulus.sources.readers import SourceSet, read_stored_report
-from regulus.sources.runs import publish_run, read_run
+from regulus.sources.runs import editions, publish_run, read_run
 
 log = logging.getLogger(__name__)
 
@@ -156,6 +158,76 @@ def publish_both(spark: SparkSession, extract: DataFrame, summary: DataFrame, fo
     return publication_log(current[EXTRACT_REPORT], current[SUMMARY_REPORT])
 
 
+def archive_year_end(spark: SparkSession, sources: SourceSet, folder: str, year: int) -> None:
+    """Publish both reports as they stood at the end of ``year``, as that year's edition.
+
+    The run sees ledger rows dated up to the year's last day and undated ones.
+    Both reports become the year's current edition in one step; other years'
+    editions stay as they are, also if this run fails.
+    """
+    date = F.col("transaction_date")
+    ledger = sources.ledger.where(date.isNull() | (date <= F.lit(f"{year:04d}-12-31").cast("date")))
+    reports = {
+        EXTRACT_REPORT: R.aml_customer_transactions(sources.customers, sources.accounts, ledger),
+        SUMMARY_REPORT: R.branch_summary(ledger, sources.accounts, sources.branches, sources.details)}
+    publish_run(spark, reports, folder, edition=f"{year:04d}")
+
+
+def archive_year_ends(spark: SparkSession, sources: SourceSet, folder: str) -> DataFrame:
+    """Archive every year end found in the ledger, oldest first; returns the archive's log."""
+    years = sources.ledger.select(F.year("transaction_date").alias("y")).where("y is not null").distinct()
+    for year in sorted(r["y"] for r in years.collect()):
+        archive_year_end(spark, sources, folder, year)
+    return archive_log(spark, folder)
+
+
+def archive_log(spark: SparkSession, folder: str) -> DataFrame:
+    """(run_year, report, row_count, total_amount) of every archived report, read back from the archive.
+
+    A single report is read with ``read_run(spark, folder, edition="2023")[EXTRACT_REPORT]``.
+    """
+    logs = []
+    for edition in editions(spark, folder):
+        current = read_run(spark, folder, edition)
+        log = publication_log(current[EXTRACT_REPORT], current[SUMMARY_REPORT])
+        logs.append(log.select(F.lit(int(edition)).alias("run_year"), "*"))
+    return reduce(DataFrame.unionByName, logs)
+
+
+YEAR_END_REPORT_ARCHIVE_SQL = """
+WITH years AS (SELECT DISTINCT year(transaction_date) AS y FROM txn_ledger WHERE transaction_date IS NOT NULL),
+seen AS (SELECT y, t.* FROM years JOIN txn_ledger t
+         ON t.transaction_date IS NULL OR year(t.transaction_date) <= y),
+summary AS (
+  SELECT y, b.branch_id, b.branch_name, sum(t.amount) AS total_amount
+  FROM seen t JOIN acct_master a ON t.account_id = a.account_id
+  JOIN branch_master b ON a.branch_id = b.branch_id GROUP BY ALL)
+SELECT CAST(y AS INTEGER) AS run_year, 'aml_customer_transactions' AS report,
+       count(t.transaction_id) AS row_count, CAST(sum(t.amount) AS DECIMAL(38,2)) AS total_amount
+FROM years LEFT JOIN (
+  SELECT t.* FROM seen t JOIN acct_master a ON t.account_id = a.account_id
+  JOIN cust_master c ON a.customer_id = c.customer_id) t USING (y) GROUP BY y
+UNION ALL
+SELECT CAST(y AS INTEGER), 'branch_summary_report', count(s.branch_id), CAST(sum(s.total_amount) AS DECIMAL(38,2))
+FROM years LEFT JOIN (
+  SELECT s.* FROM summary s LEFT JOIN branch_ops_details d ON s.branch_id = d.branch_id) s USING (y) GROUP BY y
+"""
+
+
+def publish_restatement(spark: SparkSession, sources: SourceSet, restated_table: str,
+                        review_table: str) -> DataFrame:
+    """Publish the restated branch totals together with the entries under dispute; returns the totals."""
+    restated, review = branch_totals_restatement(sources.ledger, sources.accounts, sources.branches)
+    publish_tables(spark, [(restated, restated_table), (review, review_table)])
+    return spark.table(restated_table)
+
+
+def publish_branch_sketches(spark: SparkSession, sources: SourceSet, table: str) -> DataFrame:
+    """Store the monthly summaries per branch; returns what they say of each month's last twelve months."""
+    publish_table(monthly_branch_sketches(sources.ledger, sources.accounts, sources.branches), table)
+    return rolling_branch_activity(spark.table(table))
+
+
 def gate_report(details: DataFrame) -> DataFrame:
     """The five validation rules with ``blocking`` set where a rule is broken."""
     return C.validate_details(details).withColumn("blocking", F.col("violations") > 0)

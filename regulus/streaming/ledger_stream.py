@@ -69,8 +69,10 @@ def _batch_key(batch_id: int) -> str:
     return f"{batch_id:012d}"
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, until_done: bool) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+def _run(stream: DataFrame, handler, checkpoint: str, until_done: bool,
+         mode: str = "append") -> StreamingQuery:
+    writer = (stream.writeStream.foreachBatch(handler).outputMode(mode)
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if until_done else writer.trigger(
         processingTime="1 minute")
     query = writer.start()
@@ -172,3 +174,37 @@ def stream_unreported_transactions(spark: SparkSession, landing: str, accounts:
             entries.unpersist()
 
     return _run(ledger_stream(spark, landing, files_per_batch), handle, checkpoint, until_done)
+
+
+def stream_corrections(spark: SparkSession, landing: str, table: str, checkpoint: str,
+                       files_per_batch: int | None = None,
+                       until_done: bool = True) -> StreamingQuery:
+    """Report ledger entries sent again with another amount, with the delivery that brings it.
+
+    The stream keeps the different amounts of every transaction id in its state:
+    no id is forgotten, however late its correction comes.  (With a large ledger,
+    let ``spark.sql.streaming.stateStore.providerClass`` name the RocksDB store, which
+    keeps state on disk.)  Each micro-batch adds the ids whose amounts it changed;
+    ``corrections`` reads the latest state of each.
+    """
+    amounts = (ledger_stream(spark, landing, files_per_batch).groupBy("transaction_id")
+               .agg(F.collect_set(F.struct("amount")).alias("amounts")).where(F.size("amounts") > 1))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        values = F.col("amounts.amount")
+        rows = batch.select("transaction_id", F.size("amounts").cast("bigint").alias("versions"),
+                            F.array_min(values).alias("lowest_amount"),
+                            F.array_max(values).alias("highest_amount"))
+        append_batch(rows, table, _batch_key(batch_id), batch_column="stream_batch", owner=checkpoint)
+
+    return _run(amounts, handle, checkpoint, until_done, mode="update")
+
+
+def corrections(spark: SparkSession, table: str) -> DataFrame:
+    """One row per corrected transaction id: number of different amounts, lowest and highest.
+
+    A state that a later micro-batch repeats without a further amount is the same row.
+    """
+    reported = spark.table(table).drop("stream_batch")
+    latest = F.max_by(F.struct(*reported.columns), "versions").alias("latest")
+    return reported.groupBy("transaction_id").agg(latest).select("latest.*")

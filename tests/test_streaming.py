@@ -122,3 +122,19 @@ def test_unreported_list_survives_a_restart(spark, small_dir, landing):
     cols = list(S.SOURCE_MODELS[S.LEDGER].names) + ["in_aml", "in_branch_summary"]
     assert_same_bag(spark.table(table).select(*cols),
                     duck_rows(C.UNREPORTED_TRANSACTIONS_SQL, small_dir))
+
+
+def test_corrections_are_reported_once_across_restarts(spark):
+    """The amounts of an id arrive two deliveries apart, with a restart in between."""
+    from tests import fixture as FX
+    landing, ck = fresh_location(spark, "landing"), fresh_location(spark, "checkpoint")
+    table = f"{fresh_namespace(spark, 'stream')}.corrections"
+    entry = lambda i, amount: (i, 10, amount and FX.D(amount), "FEE", None)
+    waves = [([entry(1, "1.00"), entry(2, "2.00"), entry(3, "3.00")], []),
+             ([entry(2, "2.00"), entry(3, None)], [(3, 2, FX.D("3.00"), FX.D("3.00"))]),
+             ([entry(1, "-5.00"), entry(3, None)], [(1, 2, FX.D("-5.00"), FX.D("1.00")), (3, 2, FX.D("3.00"), FX.D("3.00"))]),
+             ([entry(1, "7.00")], [(1, 3, FX.D("-5.00"), FX.D("7.00")), (3, 2, FX.D("3.00"), FX.D("3.00"))])]
+    for rows, expected in waves:
+        FX.frame(spark, S.LEDGER, rows).coalesce(1).write.mode("append").parquet(landing)
+        ST.stream_corrections(spark, landing, table, ck, files_per_batch=1)
+        assert_same_bag(ST.corrections(spark, table), expected)
