@@ -142,7 +142,9 @@ def word_encoder(path: str) -> Callable[[str], bytes]:
     for kind in "LN":  # letters and numbers among Latin characters
         pattern = pattern.replace(f"\\p{{{kind}}}", "".join(c for c in map(chr, range(0x250)) if unicodedata.category(c)[0] == kind))
     words = re.compile(pattern).findall
-    latin = re.compile("[ -~\t\n\r\u00a1-\u024f]*").fullmatch
+    # Some capitals have a small letter beyond this range, which the list of letters lacks.
+    small = "".join(re.escape(c) for c in map(chr, range(0xA1, 0x250)) if max(c.lower()) < "\u0250")
+    latin = re.compile(f"[ -~\t\n\r{small}]*").fullmatch
 
     number = numbers.tolist().__getitem__
 

@@ -21,10 +21,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from regulus.llm.storage import stored
+from regulus.llm.storage import put_back, set_apart, stored
 from regulus.llm.words import chunks, gram_hashes, mix, read_words
 
 #: Buckets that n-grams are hashed into.
@@ -80,9 +81,9 @@ def gram_counts(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return raw, target
 
 
-def mean_ratios(rows: DataFrame, log_ratio: np.ndarray) -> DataFrame:
-    """Add ``grams`` and ``ratio`` (mean log ratio) to rows with a ``text``, which is dropped."""
-    kept = [f for f in rows.schema.fields if f.name != "text"]
+def mean_ratios(rows: DataFrame, log_ratio: np.ndarray, *, keep_text: bool = False) -> DataFrame:
+    """Add ``grams`` and ``ratio`` (mean log ratio) to rows with a ``text``, which is dropped unless ``keep_text``."""
+    kept = [f for f in rows.schema.fields if keep_text or f.name != "text"]
     table = rows.sparkSession.sparkContext.broadcast(log_ratio)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +98,7 @@ def mean_ratios(rows: DataFrame, log_ratio: np.ndarray) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*(batch[f.name] for f in kept), pa.array(n), pa.array(np.concatenate(sums) / np.maximum(n, 1))],
                                              [*(f.name for f in kept), "grams", "ratio"])
 
-    return rows.mapInArrow(score, ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "grams long, ratio double"]))
+    return rows.mapInArrow(score, T.StructType([*kept, T.StructField("grams", T.LongType()), T.StructField("ratio", T.DoubleType())]))
 
 
 def fit_ratio(documents: DataFrame, labels: DataFrame, *, max_labelled: int = MAX_LABELLED) -> RatioModel:
@@ -123,14 +124,19 @@ def fit_ratio(documents: DataFrame, labels: DataFrame, *, max_labelled: int = MA
     return RatioModel(log_ratio, float((low + below[-1]) / 2 if len(below) else low - 0.01))
 
 
+def noisy_key(log_weight: Column, row_id: Column, seed: int) -> Column:
+    """The log weight with Gumbel noise that depends on the row's id and the seed alone."""
+    uniform = (F.shiftrightunsigned(F.xxhash64(row_id, F.lit(seed)), 11) + F.lit(0.5)) / float(1 << 53)
+    return log_weight - F.log(-F.log(uniform))
+
+
 def gumbel_top_k(weighted: DataFrame, k: int, seed: int = 0) -> DataFrame:
     """Draw ``k`` of (id, log_weight) rows without replacement, in proportion to the weights.
 
     The noise depends on the row's id and the seed alone.  Rows equal to the
     last one drawn are drawn as well.
     """
-    uniform = (F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 11) + F.lit(0.5)) / float(1 << 53)
-    keyed = stored(weighted.withColumn("key", F.col("log_weight") - F.log(-F.log(uniform))), "sample")
+    keyed = stored(weighted.withColumn("key", noisy_key(F.col("log_weight"), F.col("id"), seed)), "sample")
     if k <= 0:
         return keyed.limit(0)
     low, high = keyed.agg(F.min("key"), F.max("key")).first()
@@ -150,17 +156,39 @@ def gumbel_top_k(weighted: DataFrame, k: int, seed: int = 0) -> DataFrame:
     return keyed.where(F.col("key") >= F.lit(low))
 
 
+def _weigh(rows: DataFrame, labels: DataFrame, id_column: str, quality_column: str, max_labelled: int) -> tuple[RatioModel, Column]:
+    """The fitted model of (id, text) rows, and the log weight of rows that ``mean_ratios`` has scored with it."""
+    model = fit_ratio(rows, labels.select(F.col(id_column).alias("id"), F.col(quality_column).alias("quality")), max_labelled=max_labelled)
+    return model, ((F.col("ratio") - model.threshold) * F.col("grams")).alias("log_weight")
+
+
+def _draw(rows: DataFrame, model: RatioModel, log_weight: Column, seed: int) -> DataFrame:
+    weighted = stored(mean_ratios(rows, model.log_ratio).where("grams > 0").select("id", log_weight), "weights")
+    return gumbel_top_k(weighted, weighted.where("log_weight >= 0").count(), seed)
+
+
 def select_documents(documents: DataFrame, labels: DataFrame, *, id_column: str = "doc_id", text_column: str = "text",
-                     quality_column: str = "quality", row_column: str | None = None, max_labelled: int = MAX_LABELLED,
-                     seed: int = 0) -> DataFrame:
-    """Return the id column, ``log_weight`` and ``key`` (with noise) of the documents that are kept.
+                     quality_column: str = "quality", max_labelled: int = MAX_LABELLED, seed: int = 0) -> DataFrame:
+    """Return the id column, ``log_weight`` and ``key`` (with noise) of the documents that are kept."""
+    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    model, log_weight = _weigh(rows, labels, id_column, quality_column, max_labelled)
+    return _draw(rows, model, log_weight, seed).withColumnRenamed("id", id_column)
+
 
-    ``row_column`` is returned as well, to tell rows with one id apart.
+def keep_documents(documents: DataFrame, labels: DataFrame, *, id_column: str = "doc_id", text_column: str = "text",
+                   quality_column: str = "quality", max_labelled: int = MAX_LABELLED, seed: int = 0) -> DataFrame:
+    """The rows of ``documents`` that are kept, in full.
+
+    Texts are scored a second time, against the lowest key drawn, so that none
+    is shuffled.
     """
-    own = [row_column] if row_column else []
-    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), *own)
-    model = fit_ratio(rows, labels.select(F.col(id_column).alias("id"), F.col(quality_column).alias("quality")), max_labelled=max_labelled)
-    weighted = stored(mean_ratios(rows, model.log_ratio).where("grams > 0")
-                      .select("id", *own, ((F.col("ratio") - model.threshold) * F.col("grams")).alias("log_weight")), "weights")
-    accepted = weighted.where("log_weight >= 0").count()
-    return gumbel_top_k(weighted, accepted, seed).withColumnRenamed("id", id_column)
+    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    model, log_weight = _weigh(rows, labels, id_column, quality_column, max_labelled)
+    lowest = _draw(rows, model, log_weight, seed).agg(F.min("key")).first()[0]
+    if lowest is None:
+        return documents.limit(0)
+    apart = set_apart(documents.withColumnRenamed(text_column, "text"), "text")
+    key = noisy_key(log_weight, F.col("row")[id_column], seed)
+    scored = mean_ratios(apart, model.log_ratio, keep_text=True).where("grams > 0")
+    kept = scored.where(key >= lowest - 1e-9 * max(1, abs(lowest)))  # sums may differ in their last digits
+    return put_back(kept, "text").withColumnRenamed("text", text_column).select(documents.columns)

@@ -73,3 +73,30 @@ def test_odd_rows(spark):
     assert sorted(str(r["doc_id"]) for r in quality.select_documents(docs, labels).collect()) == ["3", "3", "None"]
     assert quality.select_documents(docs, labels.limit(0)).count() == 3
     assert quality.select_documents(docs.limit(0), labels).count() == 0
+
+
+def test_columns_with_inner_names_and_odd_rows(spark, tmp_path):
+    # Made up for the test: columns named like those inside the stages, and a fake key.
+    key = "AKIA" + "ABCD" * 5
+    passage = " ".join(f"p{i}" for i in range(40))
+    texts = [None, "", "short", f"my {key} here", f"x {passage}", f"y {passage}", "short", "long " * 30_000]
+    names = ("row", "blob", "findings", "file", "at", "grams", "ratio", "component_id", "id", "path", "text_2 x")
+    schema = "doc_id long, text string, n_chars long, " + ", ".join(f"`{n}` string" for n in names)
+    docs = spark.createDataFrame([(i, t, None if t is None else len(t), *(f"{n}{i}" for n in names)) for i, t in enumerate(texts)], schema)
+    spark.createDataFrame([(2, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = {"quality": range(2, 8), "near copies": [0, 1, 2, 3, 4, 7], "repeated passages": range(8), "secrets": range(8)}
+    for name, stage in pipeline.STAGES[:-1]:
+        for table in (docs, docs.limit(0)):
+            got = stage(spark, table, str(tmp_path))
+            assert got.columns == docs.columns
+            rows = {r["doc_id"]: r for r in got.collect()}
+            if table is docs:
+                assert all(r[n] == f"{n}{i}" for i, r in rows.items() for n in names)
+                assert name == "quality" and 2 in rows and 0 not in rows or sorted(rows) == list(kept[name])
+            else:
+                assert not rows
+            if table is docs and name == "secrets":
+                assert rows[3]["text"] == "my <secret> here" and rows[0]["text"] is None
+            if table is docs and name == "repeated passages":
+                assert rows[4]["text"] == "x" and rows[5]["text"] == "y"
+    assert pipeline.pack_sequences(spark, docs, "").select("doc_id").distinct().count() == 8

@@ -42,6 +42,15 @@ def test_fragments_are_encoded_independently(name):
     same()
 
 
+def test_every_latin_letter_keeps_its_ids():
+    """Beside a letter, a digit and a punctuation mark; some capitals have a small letter of another block."""
+    path = bpe.tokenizer_path(packing.WORD_BPE)
+    whole, encode = bpe.load_tokenizer(path), packing.word_encoder(path)
+    for code in range(0xA0, 0x250):
+        for text in (f"ab{chr(code)}cd", f"{chr(code)}1, X{chr(code)}, {chr(code)}", f"'{chr(code)}!"):
+            assert encode(text) == array("I", whole.encode(text, add_special_tokens=False).ids).tobytes(), text
+
+
 def test_every_piece_has_its_place(spark):
     rows, frame = odd_documents(spark, some_documents(150))
     tokenizer = bpe.load_tokenizer(bpe.tokenizer_path(packing.WORD_BPE))
