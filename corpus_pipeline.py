@@ -12,47 +12,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regulus.llm import ngram_join, packing, quality, secret_scan, substring_dedup
-from regulus.llm.storage import stored
-
+from regulus.llm.storage import free_name, numbered, put_back, set_apart, stored
 
 #: Documents are near copies if they share this percentage of their n-grams of so many words.
 COPY_GRAM, COPY_PERCENT = 5, 80
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """A stored copy with a ``row`` number, by which rows are told apart: ids may repeat or be missing."""
-    return stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
-
-
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that don't read like those labelled good."""
-    rows = _numbered(docs)
-    good = quality.select_documents(rows, spark.read.parquet(f"{folder}/labels.parquet"), row_column="row")
-    return rows.join(good.select("row"), "row", "left_semi").select(docs.columns)
+    """Drop documents that don't read like those labelled good, and those without text."""
+    return quality.keep_documents(docs, spark.read.parquet(f"{folder}/labels.parquet"))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
-    rows = _numbered(docs)
-    groups = ngram_join.link_texts(rows, gram=COPY_GRAM, percent=COPY_PERCENT, id_column="row").select("row", "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"]
-    kept = rows.select("row", "doc_id").join(groups, "row").groupBy("component_id").agg(first.alias("row"))
-    return rows.join(kept.select("row"), "row", "left_semi").select(docs.columns)
+    """Keep the document with the smallest id of every group of near copies.
+
+    Documents without words are no copies of each other.  A document without an
+    id goes if its group has one with an id; of repeated rows one stays.
+    """
+    row = free_name(docs, "row")
+    rows = numbered(docs, row)
+    groups = ngram_join.link_texts(rows, gram=COPY_GRAM, percent=COPY_PERCENT, id_column=row)
+    named = rows.select(F.col(row).alias("at"), "doc_id").join(groups.select(F.col(row).alias("at"), "component_id"), "at")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "at"))["at"]
+    kept = named.groupBy("component_id").agg(first.alias(row)).select(row)
+    return rows.join(kept, row, "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take passages that stand in several places out of the texts."""
-    rows = _numbered(docs)
-    left = substring_dedup.remove_repeats(rows, id_column="row", respace=False).select("row", "text")
-    return rows.drop("text", "n_chars").join(left, "row").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Take passages that stand in several places out of the texts; a null text becomes empty."""
+    row = free_name(docs, "row")
+    rows = numbered(docs, row)
+    left = substring_dedup.remove_repeats(rows, id_column=row, respace=False).select(row, "text")
+    return rows.drop("text").join(left, row).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace passwords, keys and tokens in the texts."""
-    ledger, versions = secret_scan.scan_versions(docs)
+    """Replace passwords, keys and tokens in the texts; a null text stays null."""
+    ledger, versions = secret_scan.scan_versions(set_apart(docs, "text"))
     found = secret_scan.findings_by_path(versions, ledger)
-    text = secret_scan.masked(F.col("text"), F.col("findings"))
-    return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    texts = put_back(found.withColumn("text", secret_scan.masked(F.col("text"), F.col("findings"))), "text")
+    return texts.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
