@@ -88,15 +88,12 @@ def mean_ratios(rows: DataFrame, log_ratio: np.ndarray, *, keep_text: bool = Fal
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums, sizes = [np.empty(0)], [np.empty(0, np.int64)]
             for a, b in chunks(batch["text"]):
                 grams, first = document_grams(batch["text"][a:b])
-                up = np.concatenate([[0.0], np.cumsum(table.value[grams])])
-                sums.append(up[first[1:]] - up[first[:-1]])
-                sizes.append(np.diff(first))
-            n = np.concatenate(sizes)
-            yield pa.RecordBatch.from_arrays([*(batch[f.name] for f in kept), pa.array(n), pa.array(np.concatenate(sums) / np.maximum(n, 1))],
-                                             [*(f.name for f in kept), "grams", "ratio"])
+                up, n = np.concatenate([[0.0], np.cumsum(table.value[grams])]), np.diff(first)
+                mean = (up[first[1:]] - up[first[:-1]]) / np.maximum(n, 1)
+                yield pa.RecordBatch.from_arrays([*(batch[f.name][a:b] for f in kept), pa.array(n), pa.array(mean)],
+                                                 [*(f.name for f in kept), "grams", "ratio"])
 
     return rows.mapInArrow(score, T.StructType([*kept, T.StructField("grams", T.LongType()), T.StructField("ratio", T.DoubleType())]))
 
