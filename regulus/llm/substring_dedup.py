@@ -12,7 +12,10 @@ windows of a text that share their minimiser (the smallest hash of
 3. Each string's repeated windows are joined back to the texts that hold it.
 
 A minimiser in very many places (a phrase that many texts share) would fill one
-bucket, so its windows travel singly: equal ones are combined before they move.
+bucket.  Its strings are cut into blocks of a few windows, at the same distances
+from the minimiser in every text, and equal blocks are combined before they move.
+All windows of a block that stands twice are repeated; only the others are
+counted and looked up one by one.
 
 Defined cases: a null text has no words; a text shorter than a window is kept
 whole; rows repeated in full, or without an id, count as texts of their own.
@@ -35,17 +38,18 @@ from regulus.llm.words import Words, chunks, gram_hashes, read_words
 
 WINDOW_WORDS = 35
 MINIMISER_WORDS = 8
-#: Places from which on a minimiser's windows travel singly.
+#: Places from which on a minimiser's windows travel in blocks, and windows of a block.
 CROWDED = 2000
+BLOCK = 4
 
 
-def minimiser_runs(words: Words, window: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(first window, windows, minimiser) of every run of windows with the same minimiser at the same place."""
+def minimiser_runs(words: Words, window: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(first window, windows, minimiser, words before it) of every run of windows with the same minimiser at the same place."""
     grams = gram_hashes(words.hashes, gram)
     span = window - gram + 1
     n = len(words.hashes) - window + 1
     if n <= 0:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+        return (np.empty(0, np.int64),) * 4
     least, place, width = grams, np.arange(len(grams)), 1
     while width < span:  # leftmost smallest gram of ever wider stretches
         step = min(width, span - width)
@@ -60,7 +64,16 @@ def minimiser_runs(words: Words, window: int, gram: int) -> tuple[np.ndarray, np
     ends = inside.copy()
     ends[:-1] &= ~inside[1:] | (place[1:n] != place[:n - 1])
     first = np.flatnonzero(begins)
-    return first, np.flatnonzero(ends) - first + 1, least[first].view(np.int64)
+    return first, np.flatnonzero(ends) - first + 1, least[first].view(np.int64), place[first] - first
+
+
+def blocks(at: int, n: int, before: int) -> Iterator[tuple[int, int]]:
+    """(first window, windows) of the blocks of a run whose minimiser stands ``before`` words after window ``at``."""
+    end = at + n
+    while at < end:
+        size = min(before % BLOCK + 1, end - at)
+        yield at, size
+        at, before = at + size, before - size
 
 
 def _runs(rows: DataFrame, window: int, gram: int) -> DataFrame:
@@ -70,7 +83,7 @@ def _runs(rows: DataFrame, window: int, gram: int) -> DataFrame:
         for batch in batches:
             for a, b in chunks(batch["text"]):
                 words = read_words(batch["text"][a:b])
-                first, _, least = minimiser_runs(words, window, gram)
+                first, _, least, _ = minimiser_runs(words, window, gram)
                 row = pa.array(np.searchsorted(words.first, first, side="right") - 1 + a)
                 yield pa.RecordBatch.from_arrays([batch["id"].take(row), batch["hash"].take(row), pa.array(least)], ["id", "hash", "minimiser"])
 
@@ -78,34 +91,33 @@ def _runs(rows: DataFrame, window: int, gram: int) -> DataFrame:
 
 
 def _packed(rows: DataFrame, window: int, gram: int) -> DataFrame:
-    """Packed strings of the runs whose minimisers are in ``shared`` (one string per window for those in ``crowded``)."""
+    """Packed strings of the runs whose minimisers are in ``shared`` (one string per block for those in ``crowded``)."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in chunks(batch["text"]):
                 words = read_words(batch["text"][a:b])
-                first, count, least = minimiser_runs(words, window, gram)
+                first, count, least, before = minimiser_runs(words, window, gram)
                 text = np.searchsorted(words.first, first, side="right") - 1
-                row, start, key, single, strings = [], [], [], [], []
+                row, start, key, cut, strings = [], [], [], [], []
                 lists = {i: (set(s.as_py()), set(c.as_py())) for i, (s, c) in enumerate(zip(batch["shared"][a:b], batch["crowded"][a:b]))}
                 some = np.isin(least, np.asarray(batch["shared"][a:b].flatten()))  # shared by a text of this chunk
-                for i, at, n, minimiser in zip(*(x[some].tolist() for x in (text, first, count, least))):
+                for i, at, n, minimiser, gap in zip(*(x[some].tolist() for x in (text, first, count, least, before))):
                     shared, crowded = lists[i]
                     if minimiser not in shared:
                         continue
-                    alone = minimiser in crowded
-                    for begin in range(at, at + n) if alone else (at,):
+                    for begin, size in blocks(at, n, gap) if minimiser in crowded else ((at, n),):
                         row.append(i + a)
                         start.append(begin - int(words.first[i]))
                         key.append(minimiser)
-                        single.append(alone)
-                        strings.append(words.slice(begin, begin + window + (0 if alone else n - 1)))
+                        cut.append(minimiser in crowded)
+                        strings.append(words.slice(begin, begin + window + size - 1))
                 place = pa.array(row, pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [batch["id"].take(place), batch["hash"].take(place), pa.array(start, pa.int32()), pa.array(key, pa.int64()), pa.array(single, pa.bool_()), pa.array(strings, pa.binary())],
-                    ["id", "hash", "start", "minimiser", "single", "string"])
+                    [batch["id"].take(place), batch["hash"].take(place), pa.array(start, pa.int32()), pa.array(key, pa.int64()), pa.array(cut, pa.bool_()), pa.array(strings, pa.binary())],
+                    ["id", "hash", "start", "minimiser", "in_blocks", "string"])
 
-    packed = rows.mapInArrow(pack, "id long, hash long, start int, minimiser long, single boolean, string binary")
+    packed = rows.mapInArrow(pack, "id long, hash long, start int, minimiser long, in_blocks boolean, string binary")
     return packed.withColumn("digest", F.xxhash64("string"))
 
 
@@ -128,6 +140,29 @@ def repeated_windows(strings: list[tuple[bytes, int]], window: int) -> list[list
     return found
 
 
+def repeated_in_blocks(distinct: DataFrame, window: int) -> DataFrame:
+    """(minimiser, digest, windows): which windows of each (minimiser, digest, string, copies) stand more than once among all."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, place, windows = [], [], []
+            for i, string in enumerate(batch["string"].to_pylist()):
+                begin = [0, *accumulate(len(w) + 1 for w in string.split(b" "))]
+                for k, (a, b) in enumerate(zip(begin, begin[window:])):
+                    row.append(i)
+                    place.append(k)
+                    windows.append(string[a:b - 1])
+            at = pa.array(row, pa.int64())
+            yield pa.RecordBatch.from_arrays([*(batch[c].take(at) for c in ("minimiser", "digest", "copies")), pa.array(place, pa.int32()), pa.array(windows, pa.binary())],
+                                             ["minimiser", "digest", "copies", "place", "window"])
+
+    parts = distinct.mapInArrow(split, "minimiser long, digest long, copies long, place int, window binary")
+    common = stored(parts.groupBy("minimiser", "window").agg(F.sum("copies").alias("n")).where("n > 1").select("minimiser", "window"), "common-windows")
+    single = parts.where("copies = 1").join(common, ["minimiser", "window"], "left_semi")
+    found = parts.where("copies > 1").select("minimiser", "digest", "place").union(single.select("minimiser", "digest", "place"))
+    return found.groupBy("minimiser", "digest").agg(F.collect_list("place").alias("windows"))
+
+
 def repeated_passages(documents: DataFrame, window: int, gram: int) -> DataFrame:
     """(id, hash, starts) of the texts that hold repeated windows, from (id, hash, text) rows."""
     runs = _runs(documents, window, gram)
@@ -151,11 +186,10 @@ def repeated_passages(documents: DataFrame, window: int, gram: int) -> DataFrame
                     [pa.array([k[0] for k in kept], pa.int64()), pa.array([k[1] for k in kept], pa.int64()), pa.array([k[2] for k in kept], pa.list_(pa.int32()))],
                     ["minimiser", "digest", "windows"])
 
-    bucketed = (packed.where("not single").select("minimiser", "digest", "string").repartition("minimiser")
+    bucketed = (packed.where("not in_blocks").select("minimiser", "digest", "string").repartition("minimiser")
                 .sortWithinPartitions("minimiser").mapInArrow(count, "minimiser long, digest long, windows array<int>"))
-    singly = (packed.where("single").groupBy("minimiser", "digest", "string").count().where("count > 1")
-              .select("minimiser", "digest", F.array(F.lit(0)).alias("windows")))
-    repeated = stored(bucketed.union(singly), "repeated-windows")
+    distinct = stored(packed.where("in_blocks").groupBy("minimiser", "digest", "string").agg(F.count("*").alias("copies")), "blocks")
+    repeated = stored(bucketed.union(repeated_in_blocks(distinct, window)), "repeated-windows")
     return (packed.select("id", "hash", "start", "minimiser", "digest").join(repeated, ["minimiser", "digest"])
             .groupBy("id", "hash").agg(F.flatten(F.collect_set(F.transform("windows", lambda w: w + F.col("start")))).alias("starts")))
 

@@ -39,7 +39,7 @@ def shared_texts():
     return list(enumerate(texts + texts[:5] + ["x y " * 50, "z " * 30]))
 
 
-@pytest.mark.parametrize(("window", "gram", "crowded"), [(12, 5, 2000), (12, 5, 3), (35, 8, 2000)])
+@pytest.mark.parametrize(("window", "gram", "crowded"), [(12, 5, 2000), (12, 5, 3), (35, 8, 2000), (35, 8, 1)])
 def test_equals_count_of_every_window(spark, window, gram, crowded, monkeypatch):
     monkeypatch.setattr(substring_dedup, "CROWDED", crowded)
     rows, frame = odd_documents(spark, shared_texts() + [(i + 200, t) for i, t in some_documents()])
