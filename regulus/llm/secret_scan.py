@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regulus.llm.storage import stored
@@ -61,31 +61,38 @@ def blob_id(text: Column) -> Column:
     return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
 
 
-def rule_findings(text: Column, rule: Rule, rank: int) -> Column:
-    """Matches of a rule with their offsets: lengths of matches and of what lies between add up."""
+def cut_at_matches(text: Column, rule: Rule) -> Column:
+    """Lengths of the pieces that a rule's matches cut a text into.
+
+    Each piece has the characters before its match (``gap``), of the match
+    (``size``) and of the part that is judged; the last has no match.
+    """
     pattern = F.lit(rule.pattern)
     matches = F.regexp_extract_all(text, pattern, F.lit(0))
     judged = F.regexp_extract_all(text, pattern, F.lit(rule.group)) if rule.group else matches
     pieces = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"), matches.alias("match"), judged.alias("judged"))
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(FINDINGS).alias("found"))
-
-    def step(done: Column, piece: Column) -> Column:
-        begin = done["at"] + F.length(piece["gap"])
-        end = begin + F.length(piece["match"])
-        finding = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"), end.alias("end"))
-        is_secret = F.length(piece["judged"]) >= rule.least
-        return F.struct(end.alias("at"), F.when(is_secret, F.concat(done["found"], F.array(finding))).otherwise(done["found"]).alias("found"))
-
-    found = F.aggregate(pieces, start, step, lambda done: done["found"])
-    return F.when(text.rlike(rule.cue or rule.pattern), found).otherwise(F.array().cast(FINDINGS))
+    lengths = F.transform(pieces, lambda p: F.struct(
+        F.length(p["gap"]).alias("gap"), F.length(p["match"]).alias("size"), F.length(p["judged"]).alias("judged")))
+    nothing = F.array(F.lit(None).cast("struct<gap:int,size:int,judged:int>"))
+    return F.when(text.rlike(rule.cue or rule.pattern), lengths).otherwise(nothing)
 
 
 def scan_blobs(blobs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Scan (blob, text, todo) rows, ``todo`` naming the kinds to look for: new ledger rows."""
-    found = [F.when(F.array_contains("todo", r.kind), F.struct(
-        F.lit(r.kind).alias("rule"), F.lit(r.version).alias("version"), rule_findings(F.col("text"), r, i).alias("findings")))
-        for i, r in enumerate(rules)]
-    return blobs.select("blob", F.inline(F.array_compact(F.array(*found))))
+    """Scan (blob, text, todo) rows, ``todo`` naming the kinds to look for: new ledger rows.
+
+    Matches become rows of their own, whose offsets are running sums, so the
+    work stays in proportion to a text however many matches it has.
+    """
+    cut = [F.when(F.array_contains("todo", r.kind), F.struct(
+        F.lit(i).alias("rank"), F.lit(r.kind).alias("rule"), F.lit(r.version).alias("version"), F.lit(r.least).alias("least"),
+        cut_at_matches(F.col("text"), r).alias("pieces"))) for i, r in enumerate(rules)]
+    by_rule = blobs.select("blob", F.inline(F.array_compact(F.array(*cut))))
+    pieces = by_rule.select("blob", "rank", "rule", "version", "least", F.posexplode("pieces").alias("place", "piece"))
+    so_far = Window.partitionBy("blob", "rank").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = pieces.withColumn("end", F.sum(F.col("piece.gap").cast("long") + F.col("piece.size")).over(so_far))
+    finding = F.struct((F.col("end") - F.col("piece.size")).alias("start"), "rank", F.col("rule").alias("kind"), "end")
+    found = F.collect_list(F.when(F.col("piece.judged") >= F.col("least"), finding))
+    return placed.groupBy("blob", "rank", "rule", "version").agg(F.sort_array(found).cast(FINDINGS).alias("findings")).drop("rank")
 
 
 def unseen_blobs(versions: DataFrame, ledger: DataFrame | None, rules: Sequence[Rule]) -> DataFrame:
@@ -112,22 +119,31 @@ def scan_versions(documents: DataFrame, ledger: DataFrame | None = None, rules:
 
 
 def findings_by_path(documents: DataFrame, ledger: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Join the ledger's findings under the current rule versions to every row of ``documents`` (with ``blob``)."""
+    """Join the ledger's findings under the current rule versions to every row of ``documents`` (with ``blob``).
+
+    A finding's ``covered`` is how far the findings before it reach.
+    """
     current = F.array(*(F.struct(F.lit(r.kind).alias("rule"), F.lit(r.version).alias("version")) for r in rules))
-    found = (ledger.where(F.array_contains(current, F.struct("rule", "version"))).where(F.size("findings") > 0)
-             .groupBy("blob").agg(F.array_sort(F.flatten(F.collect_list("findings"))).alias("findings")))
+    each = ledger.where(F.array_contains(current, F.struct("rule", "version"))).select("blob", F.inline("findings"))
+    before = Window.partitionBy("blob").orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)
+    each = each.withColumn("covered", F.coalesce(F.max("end").over(before), F.lit(0)))
+    found = each.groupBy("blob").agg(F.sort_array(F.collect_list(F.struct("start", "rank", "kind", "end", "covered"))).alias("findings"))
     found = stored(found, "findings")  # a plain table, so that a blob under very many paths is joined in several tasks
-    return documents.join(found, "blob", "left").withColumn("findings", F.coalesce("findings", F.array().cast(FINDINGS)))
+    return documents.join(found, "blob", "left").withColumn("findings", F.coalesce("findings", F.array().cast(found.schema["findings"].dataType)))
 
 
 def masked(text: Column, findings: Column, mask: str = "<secret>") -> Column:
-    """The text with every finding replaced; findings that overlap are replaced as one."""
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("done"))
+    """The text with every finding of ``findings_by_path`` replaced; findings that overlap are replaced as one."""
+    apart = F.filter(findings, lambda f: f["start"] >= f["covered"])
+
+    def between(wide: Column, start: Column, end: Column) -> Column:
+        return F.decode(F.substring(wide, (start * 4 + 1).cast("int"), ((end - start) * 4).cast("int")), "UTF-32")
 
-    def step(so_far: Column, f: Column) -> Column:
-        before = F.substring(text, so_far["at"].cast("int") + 1, (f["start"] - so_far["at"]).cast("int"))
-        return F.struct(F.greatest(so_far["at"], f["end"]).alias("at"),
-                        F.when(f["start"] >= so_far["at"], F.concat(so_far["done"], before, F.lit(mask))).otherwise(so_far["done"]).alias("done"))
+    def join_pieces(wide: Column) -> Column:
+        last = F.array_max(F.transform(findings, lambda f: f["end"]))
+        kept = F.transform(apart, lambda f: between(wide, f["covered"], f["start"]))
+        return F.array_join(F.concat(kept, F.array(between(wide, last, F.length(wide) / 4))), mask)
 
-    rest = lambda so_far: F.concat(so_far["done"], F.substring(text, so_far["at"].cast("int") + 1, F.length(text)))
-    return F.when(F.size(findings) > 0, F.aggregate(findings, start, step, rest)).otherwise(text)
+    # Four bytes a character, so that a piece is found without reading the text before it.
+    wide = F.array(F.encode(F.make_valid_utf8(text), "UTF-32"))
+    return F.when(F.size(findings) > 0, F.transform(wide, join_pieces)[0]).otherwise(text)
