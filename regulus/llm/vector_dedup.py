@@ -4,12 +4,13 @@ Unit vectors with cosine c lie a squared distance of 2 - 2c apart.  After a
 fixed rotation their coordinates are split into blocks of a few dimensions; as
 the blocks' squared distances add up, some block holds at most its share of
 the whole.  So each block is range-joined under its share alone, and every
-candidate is checked in full, in the first block that brings it up.
+candidate is checked in full.
 
-The range join cuts the first coordinate of a block into slabs as wide as the
-range: partners lie in the same or the next slab.  Slabs with many rows are
-dealt over several tasks.  A task returns link counts and one link per vector
-into each cluster it sees, never all pairs.
+Rows are dealt into parts of bounded size, and every two parts meet in one task,
+which range-joins all blocks and checks the union of their candidates.  Slabs of
+single blocks were tried as parts: the budgets are so wide beside the spread of
+a block that they sent each row to many more tasks.  A task returns link counts
+and one link per vector into each cluster it sees, never all pairs.
 
 Defined cases: vectors that are null, empty, zero or hold null or non-finite
 components, and rows without an id, link with nothing; shorter vectors count
@@ -20,7 +21,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regulus.llm.components import connected_components
@@ -28,9 +29,11 @@ from regulus.llm.storage import stored
 from regulus.llm.vectors import matrix, padded, usable
 
 BLOCK_DIMENSIONS = 8
-#: Rows of a slab that one task takes on either side.
-ROWS_PER_TASK = 2048
-_SLACK = 1e-6  # rounding of single distances
+#: Rows of a part; two parts meet in a task.
+ROWS_PER_PART = 8192
+#: Candidates that a task checks in full at a time.
+CHECKED_AT_ONCE = 1 << 16
+_SLACK = 1e-5  # rounding of single-precision distances
 
 
 def rotation(size: int) -> np.ndarray:
@@ -57,6 +60,58 @@ def smallest_reachable(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         low = new
 
 
+def unit_rows(vectors: np.ndarray) -> np.ndarray:
+    """The vectors at length one; scaled by their largest component first, so that no square overflows."""
+    vectors = vectors / np.abs(vectors).max(1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+class BlockJoin:
+    """Range joins of all blocks between unit vectors.
+
+    A row's ``left`` and ``right`` forms of a block multiply to the squared
+    distance of the two rows in that block.
+    """
+
+    def __init__(self, unit: np.ndarray, cosine: float):
+        size = unit.shape[1]
+        turned = unit @ rotation(size)
+        self.budgets = block_budgets(size, cosine).astype(np.float32)
+        self.left, self.right = [], []
+        for a in range(0, size, BLOCK_DIMENSIONS):
+            own = turned[:, a:a + BLOCK_DIMENSIONS]
+            norm, one = (own ** 2).sum(1, keepdims=True), np.ones((len(own), 1))
+            self.left.append(np.hstack([own, norm, one]).astype(np.float32))
+            self.right.append(np.hstack([-2 * own, one, norm]).astype(np.float32))
+
+    def candidates(self, i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of the rows ``i`` and ``j`` that fit the budget of at least one block."""
+        near = np.zeros((len(i), len(j)), bool)
+        for left, right, budget in zip(self.left, self.right, self.budgets):
+            near |= left[i] @ right[j].T <= budget
+        p, q = np.divmod(np.flatnonzero(near), max(len(j), 1))
+        return i[p], j[q]
+
+
+def join_parts(node: np.ndarray, copies: np.ndarray, unit: np.ndarray, left: np.ndarray, right: np.ndarray,
+               cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links of every row between the rows ``left`` and ``right``, and the smallest row each one reaches over them."""
+    blocks, n = BlockJoin(unit, cosine), len(node)
+    links, low = np.zeros(n), np.arange(n)
+    same = left is right
+    for at in range(0, len(left), 256):
+        p, q = blocks.candidates(left[at:at + 256], right[at:] if same else right)
+        if same:
+            p, q = p[p < q], q[p < q]
+        linked = np.concatenate([np.empty(0, bool), *((unit[p[c:c + CHECKED_AT_ONCE]] * unit[q[c:c + CHECKED_AT_ONCE]]).sum(1) >= cosine
+                                                     for c in range(0, len(p), CHECKED_AT_ONCE))])
+        p, q = p[linked], q[linked]
+        if len(p):
+            links += np.bincount(p, copies[q], n) + np.bincount(q, copies[p], n)
+            low = smallest_reachable(n, np.concatenate([np.arange(n), p]), np.concatenate([low, q]))
+    return links, low
+
+
 def link_vectors(vectors: DataFrame, cosine: float = 0.95, *, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """Return the id column, ``n_links`` (other vectors linked directly) and ``component_id`` (the smallest id reachable)."""
     vector = F.transform(F.col(vector_column), lambda x: x.cast("double") + F.lit(0.0))
@@ -64,72 +119,22 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.95, *, id_column: str = "
     rows = vectors.select(F.col(id_column).alias("id"), F.when(good, vector).alias("vector"))
     distinct = rows.where("vector is not null").groupBy("vector").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
     distinct = stored(distinct, "vectors")
-    size = distinct.agg(F.max(F.size("vector"))).first()[0] or 1
-    turn, budgets = rotation(size), block_budgets(size, cosine)
-    edges = [*range(0, size, BLOCK_DIMENSIONS), size]
-    reach = np.sqrt(budgets)
-
-    def slabs(batches):
-        for batch in batches:
-            unit = matrix(batch["vector"])
-            unit = unit / np.abs(unit).max(1, keepdims=True)  # no overflow in the norm
-            turned = unit / np.linalg.norm(unit, axis=1, keepdims=True) @ turn
-            slab = np.floor(turned[:, edges[:-1]] / reach).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([batch["node"], pa.array(list(slab), pa.list_(pa.int32()))], ["node", "slabs"])
-
-    whole = distinct.select("node", "copies", padded(F.col("vector"), size).alias("vector"))
-    placed = whole.select("node", "vector").mapInArrow(slabs, "node long, slabs array<int>")
-    placed = placed.select("node", F.posexplode("slabs").alias("block", "slab"))
-    counts = stored(placed.groupBy("block", "slab").agg(F.ceil(F.count("*") / ROWS_PER_TASK).cast("int").alias("parts")), "slabs")
-    beside = lambda step, name: counts.select("block", (F.col("slab") - step).alias("slab"), F.col("parts").alias(name))
-    # At most one row per slab of the unit ball: small whatever the table's size.
-    slabs_beside = counts.join(beside(-1, "before"), ["block", "slab"], "left").join(beside(1, "after"), ["block", "slab"], "left")
-
-    def meetings(side: int, step: int, first: Column, count: Column) -> Column:
-        """The tasks in which a row is on one side, with the parts from ``first`` up to ``count`` of a slab on the other."""
-        others = F.filter(F.sequence(F.lit(0), F.coalesce(count, F.lit(0))), lambda other: (other >= first) & (other < count))
-        at = F.col("slab") - step if side else F.col("slab")
-        pair = lambda other: (other, F.col("part")) if side else (F.col("part"), other)
-        return F.transform(others, lambda other: F.struct(
-            F.concat_ws("/", "block", at, pair(other)[0], F.lit(step), pair(other)[1]).alias("task"), F.lit(side).alias("side")))
-
-    part, none = F.col("part"), F.lit(0)
-    tasks = F.concat(meetings(0, 0, part, F.col("parts")), meetings(1, 0, none, part + 1),
-                     meetings(0, 1, none, F.col("after")), meetings(1, 1, none, F.col("before")))
-    dealt = (placed.join(F.broadcast(slabs_beside), ["block", "slab"]).withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
-             .select("node", F.inline(tasks)).select("task", "side", "node").join(whole, "node"))
+    size, count = distinct.agg(F.max(F.size("vector")), F.count("*")).first()
+    parts = -(-count // ROWS_PER_PART) or 1
+
+    part, other = F.pmod(F.xxhash64("node"), F.lit(parts)).cast("int"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    dealt = (distinct.select("node", "copies", padded(F.col("vector"), size or 1).alias("vector"), part.alias("part"), other.alias("other"))
+             .withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other")))
 
     def compare(table: pa.Table) -> pa.Table:
-        task = table["task"][0].as_py().split("/")
-        block, same = int(task[0]), task[3] == "0" and task[2] == task[4]
-        side, node, copies = (np.asarray(table[c]) for c in ("side", "node", "copies"))
-        unit = matrix(table["vector"])
-        unit = unit / np.abs(unit).max(1, keepdims=True)
-        unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-        turned = unit @ turn
-        left, right = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
-        near = lambda i, j, b: ((turned[i, edges[b]:edges[b + 1]] - turned[j, edges[b]:edges[b + 1]]) ** 2).sum(-1) <= budgets[b]
-        own = turned[:, edges[block]:edges[block + 1]]
-        norms = (own ** 2).sum(1)
-        a, b = [], []
-        for at in range(0, len(left), 256):
-            i = left[at:at + 256]
-            p, q = np.nonzero(norms[i][:, None] + norms[right] - 2 * own[i] @ own[right].T <= budgets[block] + _SLACK)
-            p, q = i[p], right[q]
-            fresh = near(p, q, block) & (node[p] < node[q] if same else node[p] != node[q])
-            for earlier in range(block):
-                fresh[fresh] = ~near(p[fresh], q[fresh], earlier)
-            p, q = p[fresh], q[fresh]
-            linked = (unit[p] * unit[q]).sum(1) >= cosine
-            a.append(p[linked])
-            b.append(q[linked])
-        a, b = (np.concatenate([np.empty(0, np.int64), *x]) for x in (a, b))
-        links = np.bincount(a, copies[b], len(node)) + np.bincount(b, copies[a], len(node))
-        low = smallest_reachable(len(node), a, b)
+        node, copies, part = (np.asarray(table[c]) for c in ("node", "copies", "part"))
+        left = np.flatnonzero(part == table["low"][0].as_py())
+        right = left if table["low"][0] == table["high"][0] else np.flatnonzero(part == table["high"][0].as_py())
+        links, low = join_parts(node, copies, unit_rows(matrix(table["vector"])), left, right, cosine)
         some = np.flatnonzero(links)
         return pa.table({"a": node[some], "b": node[low[some]], "links": links[some].astype(np.int64)})
 
-    links = stored(dealt.groupBy("task").applyInArrow(compare, "a long, b long, links long"), "vector-links")
+    links = stored(dealt.drop("other").groupBy("low", "high").applyInArrow(compare, "a long, b long, links long"), "vector-links")
     groups = connected_components(links.select("a", "b"))
     by_node = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     labelled = stored(distinct.join(by_node, "node", "left").join(groups, "node", "left").select(

@@ -27,7 +27,7 @@ def numbers(v):
 
 
 def test_links_equal_brute_force(spark, rows, monkeypatch):
-    monkeypatch.setattr(vector_dedup, "ROWS_PER_TASK", 50)
+    monkeypatch.setattr(vector_dedup, "ROWS_PER_PART", 50)
     frame = spark.createDataFrame([(*r, "x", 1) for r in rows] + [(None, [1.0] * 24, "x", 1)], SCHEMA)
     got = sorted((r["vec_id"], r["n_links"], r["component_id"]) for r in vector_dedup.link_vectors(frame).collect() if r["vec_id"] is not None)
     vectors = [numbers(v) for _, v in rows]
@@ -41,7 +41,7 @@ def test_links_equal_brute_force(spark, rows, monkeypatch):
 
 
 def test_tasks_are_not_listed_on_the_driver(spark, rows, monkeypatch):
-    monkeypatch.setattr(vector_dedup, "ROWS_PER_TASK", 50)
+    monkeypatch.setattr(vector_dedup, "ROWS_PER_PART", 50)
     frame = spark.createDataFrame([(*r, "x", 1) for r in rows], SCHEMA)
     sent = []
     create = type(spark).createDataFrame
@@ -50,6 +50,21 @@ def test_tasks_are_not_listed_on_the_driver(spark, rows, monkeypatch):
     assert not sent
 
 
+def test_blocks_miss_no_link_near_the_limit(monkeypatch):
+    monkeypatch.setattr(vector_dedup, "CHECKED_AT_ONCE", 100)
+    rng = np.random.default_rng(5)
+    base = vector_dedup.unit_rows(rng.standard_normal((300, 64)))
+    aside = rng.standard_normal((300, 64))
+    aside = vector_dedup.unit_rows(aside - (aside * base).sum(1, keepdims=True) * base)
+    cosine = rng.uniform(0.9499, 0.9501, (300, 1))
+    unit = vector_dedup.unit_rows(np.vstack([base, cosine * base + np.sqrt(1 - cosine ** 2) * aside]))
+    node, copies = np.arange(600), rng.integers(1, 4, 600)
+    linked = np.array([[float((a * b).sum()) >= 0.95 for b in unit] for a in unit]) & ~np.eye(600, dtype=bool)
+    assert 250 < linked.sum() < 350
+    links, _ = vector_dedup.join_parts(node, copies, unit, node, node, 0.95)
+    assert links.tolist() == (linked @ copies).tolist()
+
+
 @pytest.mark.parametrize("factor", [1.0, 1e6])
 def test_search_equals_brute_force(spark, rows, factor, monkeypatch):
     for name, size in (("CANDIDATES_PER_TASK", 100), ("QUERIES_PER_TASK", 7), ("BLOCK", 16)):
