@@ -14,8 +14,10 @@ from regulus.plans import analytics as A
 from regulus.plans import checks as C
 from regulus.plans import dependencies as D
 from regulus.plans import jobs as J
+from regulus.plans import name_variants
 from regulus.plans import profiles as P
 from regulus.plans import reports as R
+from regulus.plans.audit_sample import draw_audit_sample
 from regulus.session import fresh_location, fresh_namespace
 from regulus.sources import schemas as S
 from regulus.sources.readers import (
@@ -419,6 +421,17 @@ def year_end_report_archive(spark: SparkSession, folder: str) -> DataFrame:
     return J.archive_year_ends(spark, read_sources(spark, folder), fresh_location(spark, "archive"))
 
 
+def branch_audit_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger entries auditors test at each branch, larger amounts more surely than small ones."""
+    s = read_sources(spark, folder)
+    return draw_audit_sample(s.ledger, s.accounts, s.branches)
+
+
+def customer_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers who may be recorded twice under slightly different spellings."""
+    return name_variants.customer_name_variants(read_sources(spark, folder).customers)
+
+
 # Streaming -----------------------------------------------------------------
 
 def _landing(folder: str) -> str:

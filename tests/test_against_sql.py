@@ -10,6 +10,7 @@ from regulus.plans import checks as C
 from regulus.plans import jobs as J
 from regulus.plans import profiles as P
 from regulus.plans import reports as R
+from regulus.plans.audit_sample import BRANCH_AUDIT_SAMPLE_SQL
 from regulus.plans.restatement import BRANCH_TOTALS_RESTATEMENT_SQL
 from tests.conftest import assert_same_bag, duck_rows, scale_dir
 
@@ -61,6 +62,7 @@ CASES = [
     (Q.branch_activity_since_audit, A.BRANCH_ACTIVITY_SINCE_AUDIT_SQL),
     (Q.customer_activity_shift, A.CUSTOMER_ACTIVITY_SHIFT_SQL),
     (Q.branch_totals_restatement, BRANCH_TOTALS_RESTATEMENT_SQL),
+    (Q.branch_audit_sample, BRANCH_AUDIT_SAMPLE_SQL),
     (Q.year_end_report_archive, J.YEAR_END_REPORT_ARCHIVE_SQL),
     (Q.regulatory_reporting_run, J.REGULATORY_REPORTING_RUN_SQL),
     (Q.atomic_dual_publish, J.REGULATORY_REPORTING_RUN_SQL),
