@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from regulus.operators.skew import split_hot_join
+from regulus.session import fresh_location
 
 #: Characters with the Unicode property White_Space.
 WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -82,6 +83,9 @@ def customer_name_variants(customers: DataFrame) -> DataFrame:
     """
     rows = customers.select("customer_id", fold_names("name").alias("folded")).where("folded is not null")
     names = rows.groupBy("folded").agg(F.count("*").alias("copies"), F.min("customer_id").alias("first"))
+    place = fresh_location(customers.sparkSession, "names")  # read several times, so folded and combined only once
+    names.write.parquet(place)
+    names = customers.sparkSession.read.schema(names.schema).parquet(place)
     known = names.join(near_names(names), "folded", "left").where("copies > 1 or near_name > 0")
     matched = split_hot_join(rows, known, "folded")
     # The first customer of a name needs the second one; only that row is looked up.
