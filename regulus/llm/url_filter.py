@@ -1,16 +1,19 @@
-"""Judge URLs by rules and, where no rule fits, by what rules say of similar URLs.
-
-Every host has a tree of path templates: segments that vary from page to page
-(numbers, identifiers, long slugs) become ``*``.  Pages that a rule decides are
-the labelled examples.  A branch whose share of blocked examples cannot be told
-from its parent's is merged into the parent; otherwise its own share counts,
-smoothed towards the parent's.  Templates that are blocked almost throughout
-are blocked as a whole; a branch without examples is never blocked, as other
-branches of its host say nothing of it.  All of it is built-in SQL functions.
+"""Judge URLs by rules and, where no rule fits, by what is known of similar URLs.
+
+Every host has a tree of path templates, one level per segment: segments that
+vary from page to page (numbers, identifiers, long slugs) become ``*``.  Pages
+that a rule decides are the labelled examples, and a caller may add others.  A
+branch whose share of blocked examples cannot be told from its parent's is merged
+into the parent; otherwise its own share counts, smoothed towards the parent's.
+A page is blocked if almost all of the deepest branch with examples on its path
+is; examples elsewhere on its host say nothing of it.  All of it is built-in SQL
+functions: branches are counted for all hosts and depths at once, and a template's
+shares are then worked out along its path.
 
 Defined cases: a null URL or one without ``://`` has an empty host and path
 and is allowed unless its template says otherwise; repeated rows are judged
-alike; an empty table gives an empty result.
+alike, and repeated examples count each time; examples with a null label are
+left out; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -73,33 +76,45 @@ def template(path: Column) -> Column:
     return F.transform(segments, lambda s: F.when(s.rlike("[0-9]") | (F.length(s) >= SLUG_CHARACTERS), "*").otherwise(s))
 
 
-def blocked_templates(judged: DataFrame) -> DataFrame:
-    """Templates (host, branch, leaf) to block, from pages with their rule's ``blocked`` (1, 0 or null)."""
-    leaves = judged.groupBy("host", "branch", "leaf").agg(F.count("blocked").alias("n2"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("b2"))
-    branches = leaves.groupBy("host", "branch").agg(F.sum("n2").alias("n1"), F.sum("b2").alias("b1"))
-    hosts = branches.groupBy("host").agg(F.sum("n1").alias("n0"), F.sum("b1").alias("b0"))
+def branches(host: Column, path: Column) -> Column:
+    """Keys of the branches that a path runs through, from its host down to its whole template."""
+    segments = template(path)
+    steps = F.when(F.size(segments) > 0, segments).otherwise(F.array(F.lit("")))  # a start page is a branch of its own
+    return F.aggregate(steps, F.array(F.xxhash64(host)), lambda keys, s: F.concat(keys, F.array(F.xxhash64(F.element_at(keys, -1), s))))
+
+
+def blocked_templates(examples: DataFrame, templates: DataFrame) -> DataFrame:
+    """Which ``templates`` (host, branches) to block, as (host, leaf), from ``examples`` with ``blocked`` (1 or 0) too."""
+    counts = (examples.select("host", "blocked", F.explode("branches").alias("branch"))
+              .groupBy("host", "branch").agg(F.count("*").alias("n"), F.sum("blocked").alias("b")))
+
+    def share(parent: Column, branch: Column) -> Column:
+        n, b = branch["n"], branch["b"]
+        similar = F.abs(b / n - parent) <= SIMILAR * F.sqrt(parent * (1 - parent) / n)
+        return F.when((branch["depth"] > 0) & similar, parent).otherwise((b + SMOOTHING * parent) / (n + SMOOTHING))
 
-    def share(blocked: str, n: str, parent: Column) -> Column:
-        own = F.col(blocked) / F.greatest(F.col(n), F.lit(1))
-        similar = F.abs(own - parent) <= SIMILAR * F.sqrt(parent * (1 - parent) / F.greatest(F.col(n), F.lit(1)))
-        return F.when((F.col(n) == 0) | similar, parent).otherwise((F.col(blocked) + SMOOTHING * parent) / (F.col(n) + SMOOTHING))
+    known = (templates.select("host", F.element_at("branches", -1).alias("leaf"), "branches").dropDuplicates(["host", "leaf"])
+             .select("host", "leaf", F.posexplode("branches").alias("depth", "branch")).join(counts, ["host", "branch"])
+             .groupBy("host", "leaf").agg(F.sort_array(F.collect_list(F.struct("depth", "n", "b"))).alias("known")))
+    return known.where((F.size("known") > 1) & (F.aggregate("known", F.lit(0.5), share) >= BLOCKED_PURITY)).select("host", "leaf")
 
-    return (hosts.select("host", ((F.col("b0") + SMOOTHING / 2) / (F.col("n0") + SMOOTHING)).alias("host_share"))
-            .join(branches, "host").withColumn("branch_share", share("b1", "n1", F.col("host_share")))
-            .where("n1 > 0").select("host", "branch", "branch_share").join(leaves, ["host", "branch"])
-            .where(share("b2", "n2", F.col("branch_share")) >= BLOCKED_PURITY).select("host", "branch", "leaf"))
 
+def judge_urls(pages: DataFrame, rules: Sequence[UrlRule] = RULES, *, labelled: DataFrame | None = None, id_column: str = "page_id",
+               url_column: str = "url") -> DataFrame:
+    """Return the id column, host, path, rule (null if none fits) and verdict of every URL.
 
-def judge_urls(pages: DataFrame, rules: Sequence[UrlRule] = RULES, *, id_column: str = "page_id", url_column: str = "url") -> DataFrame:
-    """Return the id column, host, path, rule (null if none fits) and verdict of every URL."""
+    ``labelled`` holds further examples: URLs and ``blocked``, 1 for a page that
+    should not be used and 0 for a good one.
+    """
     host, path = url_parts(F.col(url_column))
     judged = (pages.select(F.col(id_column).alias("id"), host.alias("host"), path.alias("path"))
               .withColumn("by", rule_for(F.col("host"), F.col("path"), rules))
-              .withColumn("segments", template(F.col("path")))
-              .select("id", "host", "path", "by", F.when(F.col("by").isNotNull(), (F.col("by.verdict") == "block").cast("int")).alias("blocked"),
-                      F.coalesce(F.try_element_at("segments", F.lit(1)), F.lit("")).alias("branch"),
-                      F.array_join(F.slice("segments", 2, 1 << 30), "/").alias("leaf")))
-    rejected = blocked_templates(judged).withColumn("rejected", F.lit(True))
-    return (judged.join(rejected, ["host", "branch", "leaf"], "left")
+              .withColumn("branches", branches(F.col("host"), F.col("path"))))
+    examples = judged.where("by IS NOT NULL").select("host", "branches", (F.col("by.verdict") == "block").cast("int").alias("blocked"))
+    if labelled is not None:
+        examples = examples.unionByName(labelled.where("blocked IS NOT NULL").select(
+            host.alias("host"), branches(host, path).alias("branches"), F.col("blocked").cast("int").alias("blocked")))
+    rejected = blocked_templates(examples, judged.where("by IS NULL")).withColumn("rejected", F.lit(True))
+    return (judged.withColumn("leaf", F.element_at("branches", -1)).join(rejected, ["host", "leaf"], "left")
             .select(F.col("id").alias(id_column), "host", "path", F.col("by.site").alias("rule"),
                     F.coalesce("by.verdict", F.when(F.col("rejected"), "block"), F.lit("allow")).alias("verdict")))

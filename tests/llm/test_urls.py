@@ -1,5 +1,8 @@
 """URL rules against a plain reading, and templates on made-up pages."""
 
+import random
+from math import sqrt
+
 from regulus.llm import url_filter
 
 # Made up for the tests.
@@ -47,5 +50,35 @@ def test_branches_without_examples_are_allowed(spark):
     assert {p for p, v in verdicts.items() if v == "allow"} == {"", "/", "/en/1", "/en/about", "/help"}
 
 
+def plain_verdict(path, examples):
+    """The verdict for a path, from walking down the tree of (path, blocked) examples of its host."""
+    steps = lambda p: ["*" if any(c.isdigit() for c in s) else s for s in p.split("/") if s] or [""]
+    own, share, depth = steps(path), 0.5, 0
+    while depth <= len(own):
+        inside = [blocked for p, blocked in examples if steps(p)[:depth] == own[:depth]]
+        if not inside:
+            break
+        n, b = len(inside), sum(inside)
+        if depth == 0 or abs(b / n - share) > url_filter.SIMILAR * sqrt(share * (1 - share) / n):
+            share = (b + url_filter.SMOOTHING * share) / (n + url_filter.SMOOTHING)
+        depth += 1
+    return "block" if depth > 1 and share >= url_filter.BLOCKED_PURITY else "allow"
+
+
+def test_labelled_pages_decide_at_every_depth(spark):
+    rng = random.Random(5)
+    path = lambda: "".join("/" + rng.choice(["a", "b", "c", "7", "x9"]) for _ in range(rng.randint(0, 5)))
+    bad = lambda p: int(rng.random() < (0.99 if "/a/b" in p or p.startswith("/c") else 0.1))
+    hosts = {f"h{i}.test": [(p, bad(p)) for p in (path() for _ in range(1500))] for i in range(2)}
+    labelled = spark.createDataFrame([(f"http://{h}{p}", b) for h, rows in hosts.items() for p, b in rows] + [(None, 1), ("http://h0.test/b", None)],
+                                     "url string, blocked int")
+    pages = [f"http://{h}{path()}" for h in (*hosts, "other.test") for _ in range(300)]
+    judged = url_filter.judge_urls(spark.createDataFrame(list(enumerate(pages)), "page_id long, url string"), (), labelled=labelled).collect()
+    assert len(judged) == len(pages)
+    assert {r["verdict"] for r in judged} == {"allow", "block"}
+    for r in judged:
+        assert r["verdict"] == plain_verdict(r["path"], hosts.get(r["host"], [])), r
+
+
 def test_empty_table(spark):
     assert url_filter.judge_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
