@@ -45,6 +45,9 @@ from regulus.plans import reports as R
 from regulus.sources import schemas as S
 from regulus.sources.publish import append_batch, publish_table
 
+# Stands for a missing transaction id where the corrections keep amounts by id.
+NO_ID = -2**63
+
 
 def ledger_stream(spark: SparkSession, landing: str,
                   files_per_batch: int | None = None) -> DataFrame:
@@ -69,9 +72,8 @@ def _batch_key(batch_id: int) -> str:
     return f"{batch_id:012d}"
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, until_done: bool,
-         mode: str = "append") -> StreamingQuery:
-    writer = (stream.writeStream.foreachBatch(handler).outputMode(mode)
+def _run(stream: DataFrame, handler, checkpoint: str, until_done: bool) -> StreamingQuery:
+    writer = (stream.writeStream.foreachBatch(handler).outputMode("append")
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if until_done else writer.trigger(
         processingTime="1 minute")
@@ -181,23 +183,29 @@ def stream_corrections(spark: SparkSession, landing: str, table: str, checkpoint
                        until_done: bool = True) -> StreamingQuery:
     """Report ledger entries sent again with another amount, with the delivery that brings it.
 
-    The stream keeps the different amounts of every transaction id in its state:
-    no id is forgotten, however late its correction comes.  (With a large ledger,
-    let ``spark.sql.streaming.stateStore.providerClass`` name the RocksDB store, which
-    keeps state on disk.)  Each micro-batch adds the ids whose amounts it changed;
-    ``corrections`` reads the latest state of each.
+    The different amounts of every transaction id are kept in ``<table>__amounts``, bucketed
+    by id: no id is forgotten, however late its correction comes.  A micro-batch moves only
+    its own rows, and meets the earlier amounts where they lie.  It adds the ids that it
+    brought and that have several amounts by then; ``corrections`` reads the latest state of each.
     """
-    amounts = (ledger_stream(spark, landing, files_per_batch).groupBy("transaction_id")
-               .agg(F.collect_set(F.struct("amount")).alias("amounts")).where(F.size("amounts") > 1))
+    known, buckets = f"{table}__amounts", int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        values = F.col("amounts.amount")
-        rows = batch.select("transaction_id", F.size("amounts").cast("bigint").alias("versions"),
-                            F.array_min(values).alias("lowest_amount"),
-                            F.array_max(values).alias("highest_amount"))
-        append_batch(rows, table, _batch_key(batch_id), batch_column="stream_batch", owner=checkpoint)
+        key = _batch_key(batch_id)
+        sent = batch.select(F.coalesce("transaction_id", F.lit(NO_ID)).alias("id"), "amount")
+        append_batch(sent.repartition(buckets, "id").distinct(), known, key, batch_column="stream_batch",
+                     owner=checkpoint, bucket_by=(buckets, "id"))
+        amounts = batch.sparkSession.table(known).where(F.col("stream_batch") <= key)
+        brought = amounts.where(F.col("stream_batch") == key).select("id")
+        rows = (amounts.join(brought.hint("shuffle_hash"), "id", "left_semi")
+                .select("id", "amount").distinct().groupBy("id")
+                .agg(F.count(F.lit(1)).alias("versions"), F.min("amount").alias("lowest_amount"),
+                     F.max("amount").alias("highest_amount"))
+                .where("versions > 1").withColumn("transaction_id", F.nullif("id", F.lit(NO_ID)))
+                .select("transaction_id", "versions", "lowest_amount", "highest_amount"))
+        append_batch(rows, table, key, batch_column="stream_batch", owner=checkpoint)
 
-    return _run(amounts, handle, checkpoint, until_done, mode="update")
+    return _run(ledger_stream(spark, landing, files_per_batch), handle, checkpoint, until_done)
 
 
 def corrections(spark: SparkSession, table: str) -> DataFrame:

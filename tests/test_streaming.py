@@ -138,3 +138,17 @@ def test_corrections_are_reported_once_across_restarts(spark):
         FX.frame(spark, S.LEDGER, rows).coalesce(1).write.mode("append").parquet(landing)
         ST.stream_corrections(spark, landing, table, ck, files_per_batch=1)
         assert_same_bag(ST.corrections(spark, table), expected)
+
+
+def test_amounts_for_corrections_are_kept_in_a_table_not_in_memory(spark):
+    """Ids grow without end, so the stream holds no state; a missing id is an id like others."""
+    from tests import fixture as FX
+    landing, ck = fresh_location(spark, "landing"), fresh_location(spark, "checkpoint")
+    table = f"{fresh_namespace(spark, 'stream')}.corrections"
+    for amount in ("1.00", "2.00"):
+        rows = [(i, 10, FX.D(amount), "FEE", None) for i in (None, 1)]
+        FX.frame(spark, S.LEDGER, rows).coalesce(1).write.mode("append").parquet(landing)
+        query = ST.stream_corrections(spark, landing, table, ck, files_per_batch=1)
+        assert not query.lastProgress["stateOperators"]
+    assert spark.table(f"{table}__amounts").count() == 4
+    assert_same_bag(ST.corrections(spark, table), [(i, 2, FX.D("1.00"), FX.D("2.00")) for i in (None, 1)])
