@@ -29,6 +29,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+# Bytes of stored input whose rows one task groups at once; sizes from which on Spark knows none.
+PART_BYTES = 8 << 20
+UNKNOWN_BYTES = 1 << 60
+STORED = ("LogicalRelation", "HiveTableRelation")
+
 
 def hot_keys(df: DataFrame, key: str) -> DataFrame:
     """(key, ``_salts``) of the keys with more rows than an even share of a shuffle partition.
@@ -46,13 +51,40 @@ def hot_keys(df: DataFrame, key: str) -> DataFrame:
     return spark.createDataFrame(hot, f"`{key}` {df.schema[key].dataType.simpleString()}, _salts int")
 
 
+def _tables(df: DataFrame) -> list[tuple[str, int]]:
+    """Kind and size in bytes, as Spark estimates it, of everything that ``df`` is built from."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return [(leaves.apply(i).nodeName(), int(str(leaves.apply(i).stats().sizeInBytes()))) for i in range(leaves.size())]
+
+
 def reads_little(df: DataFrame) -> bool:
     """Whether the tables that ``df`` is built from are together small enough to broadcast."""
-    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
-    size = sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+    size = sum(size for _, size in _tables(df))
     return size <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def parts_of(df: DataFrame) -> int | None:
+    """How many parts of ``PART_BYTES`` the stored tables of ``df`` fill, one per core at least.
+
+    None if it also reads rows of another kind, whose size is a guess.
+    """
+    tables = _tables(df)
+    size = sum(size for _, size in tables)
+    if size >= UNKNOWN_BYTES or any(kind not in STORED for kind, _ in tables):
+        return None
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-size // PART_BYTES))
+
+
+def dealt_by(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` shuffled by keys without frequent values, into more parts the more it reads.
+
+    Spark joins small shuffle partitions up to a size on disk, which unpacked and
+    grouped can be many times as large.  These parts stay as they are.
+    """
+    parts = parts_of(df)
+    return df.repartition(parts, *keys) if parts else df.repartition(*keys)
+
+
 def split_hot_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
                    keys_from: DataFrame | None = None) -> DataFrame:
     """Equi-join ``big`` to ``small`` on ``key`` with hot keys of ``big`` split.

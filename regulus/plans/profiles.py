@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regulus.functions.columns import is_active
+from regulus.operators.skew import dealt_by
 from regulus.plans.reports import ledger_per_account
 from regulus.sources import schemas as S
 
@@ -182,7 +183,7 @@ def ledger_id_repeats(ledger: DataFrame) -> DataFrame:
     """Transaction ids delivered more than once: rows, distinct rows, distinct amounts."""
     cols = S.SOURCE_MODELS[S.LEDGER].names
     # One shuffle by id serves every grouping below; no ledger id is frequent.
-    rows = (ledger.select(*cols).repartition("transaction_id")
+    rows = (dealt_by(ledger.select(*cols), "transaction_id")
             .groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")))
     return (rows.groupBy("transaction_id")
             .agg(F.sum("_copies").cast("bigint").alias("row_count"),

@@ -100,3 +100,18 @@ def test_large_extract_reads_the_ledger_twice(spark, small_dir, capsys, monkeypa
     monkeypatch.setattr(skew, "hot_keys", lambda df, key: counted.append(key) or count(df, key))
     text = plan_text(Q.customer_transactions_report(spark, small_dir), capsys)
     assert ledger_scans(text) == 1 and counted == ["customer_id", "account_id"]
+
+
+def test_ledger_rows_are_grouped_in_parts_of_bounded_size(spark, small_dir, monkeypatch):
+    """The more a table holds, the more parts group its rows, whatever Spark would join together."""
+    import os
+    from regulus.operators import skew
+    from regulus.sources.readers import read_sources
+    ledger = read_sources(spark, small_dir).ledger
+    size = os.path.getsize(f"{small_dir}/txn_ledger.parquet")
+    monkeypatch.setattr(skew, "PART_BYTES", size // 20)
+    parts = skew.parts_of(ledger)
+    assert parts in (20, 21)
+    for query in (Q.ledger_id_repeats,):
+        plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning(transaction_id" in plan and f", {parts}), REPARTITION_BY_NUM" in plan
