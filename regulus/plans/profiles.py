@@ -37,7 +37,7 @@ def key_profile(df: DataFrame, table_name: str, key: str) -> DataFrame:
     """One row of key health for a table: rows, NULL keys, distinct and repeated keys, repeats."""
     cols = df.columns
     if table_name == S.LEDGER:  # one shuffle serves both groupings; no ledger id is frequent
-        df = df.repartition(key)
+        df = dealt_by(df, key)
     rows = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     per_key = rows.groupBy(key).agg(F.sum("_copies").alias("_rows"),
                                     F.count(F.lit(1)).alias("_distinct_rows"))

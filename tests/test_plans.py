@@ -112,6 +112,6 @@ def test_ledger_rows_are_grouped_in_parts_of_bounded_size(spark, small_dir, monk
     monkeypatch.setattr(skew, "PART_BYTES", size // 20)
     parts = skew.parts_of(ledger)
     assert parts in (20, 21)
-    for query in (Q.ledger_id_repeats,):
+    for query in (Q.ledger_id_repeats, Q.source_key_profile):
         plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
         assert "hashpartitioning(transaction_id" in plan and f", {parts}), REPARTITION_BY_NUM" in plan
