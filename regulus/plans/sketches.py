@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regulus.operators.skew import split_hot_join
+from regulus.operators.skew import dealt_by, split_hot_join
 
 # Sizes of the sketches (the base-2 logarithm of the registers, and the items of
 # a level).  Distinct accounts then have a standard error of 0.8%, and amounts
@@ -37,13 +37,14 @@ def monthly_branch_sketches(ledger: DataFrame, accounts: DataFrame, branches: Da
         "amounts", "account_sketch", "amount_sketch")
 
 
-def _merged(summaries: DataFrame, *keys: str) -> DataFrame:
+def _merged(summaries: DataFrame, *keys: str, where: Column | None = None) -> DataFrame:
     quantile = lambda q: F.when(F.col("amounts") > 0, F.kll_sketch_get_quantile_double("amount_sketch", F.lit(q)))
     return (summaries.groupBy("branch_id", "branch_name", *keys)
             .agg(F.sum("entries").alias("total_transactions"), F.sum("amounts").alias("amounts"),
                  F.hll_union_agg("account_sketch").alias("account_sketch"),
-                 F.kll_merge_agg_double(F.when(F.col("amounts") > 0, F.col("amount_sketch"))).alias("amount_sketch"))
-            .select("branch_id", "branch_name", *keys, "total_transactions",
+                 F.kll_merge_agg_double(F.when(F.col("amounts") > 0, F.col("amount_sketch"))).alias("amount_sketch"),
+                 (F.lit(True) if where is None else where).alias("wanted"))
+            .where("wanted").select("branch_id", "branch_name", *keys, "total_transactions",
                     F.hll_sketch_estimate("account_sketch").cast("double").alias("approx_accounts"),
                     quantile(0.5).alias("median_amount"), quantile(0.99).alias("p99_amount")))
 
@@ -55,9 +56,12 @@ def branch_activity_between(summaries: DataFrame, first: Column | str, last: Col
 
 
 def rolling_branch_activity(summaries: DataFrame, months: int = 12) -> DataFrame:
-    """The same figures over the ``months`` calendar months that end with each stored month."""
-    present = summaries.select("branch_id", "branch_name", "month")
-    counted_in = F.explode(F.transform(F.sequence(F.lit(0), F.lit(months - 1)), lambda n: F.add_months("month", n)))
-    spread = summaries.withColumn("month", counted_in).alias("s")
-    same = [F.col(f"s.{c}").eqNullSafe(F.col(f"p.{c}")) for c in present.columns]
-    return _merged(spread.join(present.alias("p"), same, "left_semi"), "month")
+    """The same figures over the ``months`` calendar months that end with each stored month.
+
+    A summary counts in several months. It moves once, to the task of its branch, and is
+    repeated there; months without a summary of their own are left out.
+    """
+    by_branch = dealt_by(summaries, "branch_id", "branch_name")
+    spread = by_branch.select("*", F.explode(F.sequence(F.lit(0), F.lit(months - 1))).alias("later"))
+    own = F.count_if(F.col("later") == 0)
+    return _merged(spread.withColumn("month", F.expr("add_months(month, later)")), "month", where=own > 0)

@@ -92,3 +92,11 @@ def test_monthly_sketches_answer_any_span(spark, scale):
         months = entries[row[0], row[1]]
         check_span(tuple(row)[2:], [e for m, rows in months.items() if dt.date(2023, 5, 1) <= m <= dt.date(2024, 9, 1) for e in rows])
     summaries.unpersist()
+
+
+def test_rolling_figures_move_each_summary_once(spark, small_dir):
+    from regulus.plans import sketches
+    s = read_sources(spark, small_dir)
+    stored = sketches.monthly_branch_sketches(s.ledger, s.accounts, s.branches).localCheckpoint()
+    plan = sketches.rolling_branch_activity(stored)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
