@@ -26,6 +26,9 @@ task), see ``regulus.plans.reports.ledger_per_account``.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -85,6 +88,26 @@ def dealt_by(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(parts, *keys) if parts else df.repartition(*keys)
 
 
+@contextmanager
+def grouped_in_parts(df: DataFrame) -> Iterator[None]:
+    """Let the actions in the block read and group ``df`` in parts of bounded size.
+
+    Unlike ``dealt_by`` this combines rows before they move, so values may be frequent.
+    """
+    conf, parts = df.sparkSession.conf, parts_of(df)
+    settings = {} if parts is None else {
+        "spark.sql.shuffle.partitions": str(parts), "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.files.maxPartitionBytes": str(PART_BYTES)}
+    before = {name: conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            conf.set(name, value)
+
+
 def split_hot_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
                    keys_from: DataFrame | None = None) -> DataFrame:
     """Equi-join ``big`` to ``small`` on ``key`` with hot keys of ``big`` split.

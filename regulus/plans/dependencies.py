@@ -20,6 +20,8 @@ from math import prod
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regulus.operators.skew import grouped_in_parts
+
 # Share of rows that may violate a key or link.
 TOLERATED = 0.1
 
@@ -31,7 +33,8 @@ def distinct_counts(df: DataFrame, sets: list[tuple[str, ...]]) -> dict[tuple[st
     """How many different rows each set of columns has (NULL equals NULL)."""
     names = sorted({c for s in sets for c in s})
     groups = df.groupingSets([[F.col(c) for c in s] for s in sets], *names).agg(F.grouping_id().alias("_set"))
-    counted = {r["_set"]: r["count"] for r in groups.groupBy("_set").count().collect()}
+    with grouped_in_parts(df):
+        counted = {r["_set"]: r["count"] for r in groups.groupBy("_set").count().collect()}
     number = lambda s: sum((c not in s) << (len(names) - 1 - i) for i, c in enumerate(names))
     return {s: counted.get(number(s), 0) for s in sets}
 
@@ -70,7 +73,8 @@ def find_links(tables: Mapping[str, DataFrame], keys: list[tuple[str, str]],
         rows = lambda i: F.coalesce(F.sum(F.when(F.col("column") == i, F.col("n"))), F.lit(0)).alias(f"n{i}")
         by_value = values.groupBy("value").agg(*(rows(i) for i in range(len(used))))
         lacking = lambda c, k: F.sum(F.when(F.col(f"n{used.index(k)}") == 0, F.col(f"n{used.index(c)}")).otherwise(0))
-        found = by_value.agg(*(f for c, k in pairs for f in (F.sum(f"n{used.index(c)}"), lacking(c, k)))).first()
+        with grouped_in_parts(by_value):
+            found = by_value.agg(*(f for c, k in pairs for f in (F.sum(f"n{used.index(c)}"), lacking(c, k)))).first()
         for (c, k), checked, violations in zip(pairs, found[::2], found[1::2]):
             if checked and violations <= tolerated * checked:
                 links.append((c, k, checked, violations))

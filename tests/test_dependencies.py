@@ -43,3 +43,17 @@ def test_profile_equals_plain_search(spark, seed):
     columns = {name: [tuple(c.split()) for c in schema.split(", ")] for name, schema in SCHEMAS.items()}
     got = source_dependency_profile({name: spark.createDataFrame(rows, SCHEMAS[name]) for name, rows in tables.items()})
     assert sorted(map(str, (tuple(r) for r in got.collect()))) == sorted(map(str, plain_profile(tables, columns)))
+
+
+def test_stored_tables_are_counted_in_parts_of_bounded_size(spark, small_dir, monkeypatch):
+    """The settings hold while column sets are counted, and the session's own return afterwards."""
+    import os
+    from regulus.operators import skew
+    from regulus.sources.readers import read_sources
+    ledger, name = read_sources(spark, small_dir).ledger, "spark.sql.shuffle.partitions"
+    monkeypatch.setattr(skew, "PART_BYTES", os.path.getsize(f"{small_dir}/txn_ledger.parquet") // 20)
+    before, parts = spark.conf.get(name), skew.parts_of(ledger)
+    with skew.grouped_in_parts(ledger):
+        assert spark.conf.get(name) == str(parts) and parts >= 20
+        assert ledger.groupBy("transaction_id").count().rdd.getNumPartitions() == parts
+    assert spark.conf.get(name) == before
