@@ -12,10 +12,11 @@ windows of a text that share their minimiser (the smallest hash of
 3. Each string's repeated windows are joined back to the texts that hold it.
 
 A minimiser in very many places (a phrase that many texts share) would fill one
-bucket.  Its strings are cut into blocks of a few windows, at the same distances
-from the minimiser in every text, and equal blocks are combined before they move.
-All windows of a block that stands twice are repeated; only the others are
-counted and looked up one by one.
+bucket.  Equal strings of it are combined before they move, and all windows of a
+string that stands twice are repeated.  Different strings are cut into blocks of a
+few windows, at the same distances from the minimiser in each.  Blocks can only hold
+equal windows if the words that all windows of a block contain are equal too; only
+the windows of such blocks are counted and looked up one by one.
 
 Defined cases: a null text has no words; a text shorter than a window is kept
 whole; rows repeated in full, or without an id, count as texts of their own.
@@ -27,6 +28,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from itertools import accumulate, groupby
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +40,7 @@ from regulus.llm.words import Words, chunks, gram_hashes, read_words
 
 WINDOW_WORDS = 35
 MINIMISER_WORDS = 8
-#: Places from which on a minimiser's windows travel in blocks, and windows of a block.
+#: Places from which on a minimiser's strings are compared in blocks, and windows of a block.
 CROWDED = 2000
 BLOCK = 4
 
@@ -91,7 +93,7 @@ def _runs(rows: DataFrame, window: int, gram: int) -> DataFrame:
 
 
 def _packed(rows: DataFrame, window: int, gram: int) -> DataFrame:
-    """Packed strings of the runs whose minimisers are in ``shared`` (one string per block for those in ``crowded``)."""
+    """Packed strings of the runs whose minimisers are in ``shared``, with all places where the text has them."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,25 +101,22 @@ def _packed(rows: DataFrame, window: int, gram: int) -> DataFrame:
                 words = read_words(batch["text"][a:b])
                 first, count, least, before = minimiser_runs(words, window, gram)
                 text = np.searchsorted(words.first, first, side="right") - 1
-                row, start, key, cut, strings = [], [], [], [], []
                 lists = {i: (set(s.as_py()), set(c.as_py())) for i, (s, c) in enumerate(zip(batch["shared"][a:b], batch["crowded"][a:b]))}
                 some = np.isin(least, np.asarray(batch["shared"][a:b].flatten()))  # shared by a text of this chunk
+                starts: dict[tuple, list[int]] = {}
                 for i, at, n, minimiser, gap in zip(*(x[some].tolist() for x in (text, first, count, least, before))):
                     shared, crowded = lists[i]
-                    if minimiser not in shared:
-                        continue
-                    for begin, size in blocks(at, n, gap) if minimiser in crowded else ((at, n),):
-                        row.append(i + a)
-                        start.append(begin - int(words.first[i]))
-                        key.append(minimiser)
-                        cut.append(minimiser in crowded)
-                        strings.append(words.slice(begin, begin + window + size - 1))
+                    if minimiser in shared:
+                        run = i + a, minimiser, minimiser in crowded, n, gap, words.slice(at, at + window + n - 1)
+                        starts.setdefault(run, []).append(at - int(words.first[i]))
+                row, key, crowd, n, gap, strings = zip(*starts) if starts else ((),) * 6
                 place = pa.array(row, pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [batch["id"].take(place), batch["hash"].take(place), pa.array(start, pa.int32()), pa.array(key, pa.int64()), pa.array(cut, pa.bool_()), pa.array(strings, pa.binary())],
-                    ["id", "hash", "start", "minimiser", "in_blocks", "string"])
+                    [batch["id"].take(place), batch["hash"].take(place), pa.array(starts.values(), pa.list_(pa.int32())), pa.array(key, pa.int64()), pa.array(crowd, pa.bool_()),
+                     pa.array(n, pa.int32()), pa.array(gap, pa.int32()), pa.array(strings, pa.binary())],
+                    ["id", "hash", "starts", "minimiser", "crowded", "n", "gap", "string"])
 
-    packed = rows.mapInArrow(pack, "id long, hash long, start int, minimiser long, in_blocks boolean, string binary")
+    packed = rows.mapInArrow(pack, "id long, hash long, starts array<int>, minimiser long, crowded boolean, n int, gap int, string binary")
     return packed.withColumn("digest", F.xxhash64("string"))
 
 
@@ -140,27 +139,45 @@ def repeated_windows(strings: list[tuple[bytes, int]], window: int) -> list[list
     return found
 
 
-def repeated_in_blocks(distinct: DataFrame, window: int) -> DataFrame:
-    """(minimiser, digest, windows): which windows of each (minimiser, digest, string, copies) stand more than once among all."""
+def repeated_in_crowd(distinct: DataFrame, window: int) -> DataFrame:
+    """(minimiser, digest, windows): which windows of each (minimiser, digest, n, gap, string, copies) stand more than once among all."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, place, core, strings = [], [], [], []
+            for i, (string, n, gap) in enumerate(zip(*(batch[c].to_pylist() for c in ("string", "n", "gap")))):
+                begin = [0, *accumulate(len(w) + 1 for w in string.split(b" "))]
+                for at, size in blocks(0, n, gap):
+                    inner = at + (gap - at) % BLOCK  # the block's last window starts here, if the run has it
+                    row.append(i)
+                    place.append(at)
+                    core.append(crc32(string[begin[inner]:begin[inner + window - BLOCK + 1] - 1], (gap - at) // BLOCK))
+                    strings.append(string[begin[at]:begin[at + size + window - 1] - 1])
+            at = pa.array(row, pa.int64())
+            yield pa.RecordBatch.from_arrays([*(batch[c].take(at) for c in ("minimiser", "digest", "copies")), pa.array(place, pa.int32()), pa.array(core, pa.int64()), pa.array(strings, pa.binary())],
+                                             ["minimiser", "digest", "copies", "place", "core", "string"])
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row, place, windows = [], [], []
-            for i, string in enumerate(batch["string"].to_pylist()):
+            for i, (string, first) in enumerate(zip(*(batch[c].to_pylist() for c in ("string", "place")))):
                 begin = [0, *accumulate(len(w) + 1 for w in string.split(b" "))]
                 for k, (a, b) in enumerate(zip(begin, begin[window:])):
                     row.append(i)
-                    place.append(k)
+                    place.append(first + k)
                     windows.append(string[a:b - 1])
             at = pa.array(row, pa.int64())
             yield pa.RecordBatch.from_arrays([*(batch[c].take(at) for c in ("minimiser", "digest", "copies")), pa.array(place, pa.int32()), pa.array(windows, pa.binary())],
                                              ["minimiser", "digest", "copies", "place", "window"])
 
-    parts = distinct.mapInArrow(split, "minimiser long, digest long, copies long, place int, window binary")
-    common = stored(parts.groupBy("minimiser", "window").agg(F.sum("copies").alias("n")).where("n > 1").select("minimiser", "window"), "common-windows")
-    single = parts.where("copies = 1").join(common, ["minimiser", "window"], "left_semi")
-    found = parts.where("copies > 1").select("minimiser", "digest", "place").union(single.select("minimiser", "digest", "place"))
-    return found.groupBy("minimiser", "digest").agg(F.collect_list("place").alias("windows"))
+    pieces = stored(distinct.mapInArrow(cut, "minimiser long, digest long, copies long, place int, core long, string binary"), "blocks")
+    alike = pieces.groupBy("minimiser", "core").count().where("count > 1")
+    parts = stored(pieces.join(alike, ["minimiser", "core"], "left_semi").select("minimiser", "digest", "copies", "place", "string")
+                   .mapInArrow(split, "minimiser long, digest long, copies long, place int, window binary"), "windows")
+    common = parts.groupBy("minimiser", "window").count().where("count > 1")
+    single = (parts.where("copies = 1").join(common, ["minimiser", "window"], "left_semi")
+              .groupBy("minimiser", "digest").agg(F.collect_list("place").alias("windows")))
+    return distinct.where("copies > 1").select("minimiser", "digest", F.sequence(F.lit(0), F.col("n") - 1).alias("windows")).union(single)
 
 
 def repeated_passages(documents: DataFrame, window: int, gram: int) -> DataFrame:
@@ -174,11 +191,13 @@ def repeated_passages(documents: DataFrame, window: int, gram: int) -> DataFrame
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows():
             for batch in batches:
-                yield from zip(*(batch[c].to_pylist() for c in ("minimiser", "digest", "string")))
+                yield from zip(*(batch[c].to_pylist() for c in ("minimiser", "digest", "string", "copies")))
 
         for _, group in groupby(rows(), key=lambda r: r[0]):
             own = list(group)
-            strings = Counter((r[2], r[1]) for r in own)
+            strings: Counter = Counter()
+            for _, digest, string, copies in own:
+                strings[string, digest] += copies
             found = repeated_windows([(string, copies) for (string, _), copies in strings.items()], window)
             kept = [(own[0][0], digest, f) for (_, digest), f in zip(strings, found) if f]
             if kept:
@@ -186,12 +205,14 @@ def repeated_passages(documents: DataFrame, window: int, gram: int) -> DataFrame
                     [pa.array([k[0] for k in kept], pa.int64()), pa.array([k[1] for k in kept], pa.int64()), pa.array([k[2] for k in kept], pa.list_(pa.int32()))],
                     ["minimiser", "digest", "windows"])
 
-    bucketed = (packed.where("not in_blocks").select("minimiser", "digest", "string").repartition("minimiser")
+    strings = packed.withColumn("copies", F.size("starts"))
+    bucketed = (strings.where("not crowded").select("minimiser", "digest", "string", "copies").repartition("minimiser")
                 .sortWithinPartitions("minimiser").mapInArrow(count, "minimiser long, digest long, windows array<int>"))
-    distinct = stored(packed.where("in_blocks").groupBy("minimiser", "digest", "string").agg(F.count("*").alias("copies")), "blocks")
-    repeated = stored(bucketed.union(repeated_in_blocks(distinct, window)), "repeated-windows")
-    return (packed.select("id", "hash", "start", "minimiser", "digest").join(repeated, ["minimiser", "digest"])
-            .groupBy("id", "hash").agg(F.flatten(F.collect_set(F.transform("windows", lambda w: w + F.col("start")))).alias("starts")))
+    distinct = stored(strings.where("crowded").groupBy("minimiser", "digest", "n", "gap", "string").agg(F.sum("copies").alias("copies")), "distinct-strings")
+    repeated = stored(bucketed.union(repeated_in_crowd(distinct, window)), "repeated-windows")
+    windows = F.flatten(F.transform("starts", lambda start: F.transform("windows", lambda w: w + start)))
+    return (packed.select("id", "hash", "starts", "minimiser", "digest").join(repeated, ["minimiser", "digest"])
+            .groupBy("id", "hash").agg(F.flatten(F.collect_set(windows)).alias("starts")))
 
 
 def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS, *, gram: int = MINIMISER_WORDS, id_column: str = "doc_id",

@@ -4,9 +4,12 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from regulus.llm import substring_dedup
+from regulus.llm.storage import stored
+from regulus.llm.words import gram_hashes, read_words
 
 from .texts import odd_documents, some_documents
 
@@ -51,3 +54,24 @@ def test_equals_count_of_every_window(spark, window, gram, crowded, monkeypatch)
 
 def test_empty_table(spark):
     assert substring_dedup.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_frequent_phrase_in_different_surroundings(spark, monkeypatch):
+    """Each text sends a phrase's windows once, and only those that may stand elsewhere are compared."""
+    phrases = [[f"p{i}x{k}" for k in range(8)] for i in range(300)]
+    hashes = [int(gram_hashes(read_words(pa.array([" ".join(p)])).hashes, 8)[0]) for p in phrases]
+    phrase = phrases[hashes.index(min(hashes))]  # stands for most windows around it
+    texts = [" ".join([*(f"a{i}x{k}" for k in range(40)), *phrase, *(f"b{i}x{k}" for k in range(40))]) for i in range(60)]
+    rows = {}
+
+    def counted(frame, purpose):
+        kept = stored(frame, purpose)
+        rows[purpose] = kept.count()
+        return kept
+
+    monkeypatch.setattr(substring_dedup, "CROWDED", 10)
+    monkeypatch.setattr(substring_dedup, "stored", counted)
+    result = substring_dedup.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {(r["n_words"], r["n_removed"]) for r in result.collect()} == {(88, 0)}
+    assert rows["packed-windows"] == 60
+    assert rows["windows"] == 0
