@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 
 #: Bytes of text worked on at once; a longer single text is worked on alone.
 CHUNK_BYTES = 2 << 20
+#: Bytes whose words are hashed at once; that takes several numbers of 8 bytes for each.
+HASHED_BYTES = 1 << 16
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -31,7 +33,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     if _powers["n"] < n:
-        size = max(n, CHUNK_BYTES * 2)
+        size = max(n, HASHED_BYTES * 2)
         for name, base in (("up", _BASE), ("down", _INVERSE)):
             table = np.full(size, base, np.uint64)
             table[0] = 1
@@ -40,6 +42,22 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
+def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes of each word; memory follows the longest word."""
+    hashes = np.empty(len(starts), np.uint64)
+    at = 0
+    while at < len(starts):
+        begin = starts[at]
+        to = max(at + 1, int(np.searchsorted(ends, begin + HASHED_BYTES, side="right")))
+        n, first, last = int(ends[to - 1] - begin), starts[at:to] - begin, ends[at:to] - begin
+        up, down = _power_tables(n + 1)
+        sums = np.zeros(n + 1, np.uint64)
+        np.cumsum((data[begin:begin + n].astype(np.uint64) + np.uint64(1)) * up[:n], out=sums[1:])
+        hashes[at:to] = mix((sums[last] - sums[first]) * down[first])
+        at = to
+    return hashes
+
+
 def chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges of a string column that hold about ``limit`` bytes each."""
     ends = np.cumsum(np.asarray(pc.binary_length(column).fill_null(0)), dtype=np.int64)
@@ -108,12 +126,7 @@ def read_words(column: pa.Array, *, hashes: bool = True, lower: bool = False, pu
     keep = solid | after
     place = np.cumsum(keep, dtype=np.int64)
     joined = np.where(solid, data, np.uint8(32))[keep].tobytes()
-    word_hashes = None
-    if hashes:
-        up, down = _power_tables(n + 1)
-        sums = np.zeros(n + 1, np.uint64)
-        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:n], out=sums[1:])
-        word_hashes = mix((sums[ends] - sums[starts]) * down[starts])
+    word_hashes = _word_hashes(data, starts, ends) if hashes else None
     return Words(np.searchsorted(starts, offsets), place[starts] - 1, place[ends - 1], joined, word_hashes)
 
 
