@@ -8,9 +8,9 @@ each report's own changes without computing it again:
 
 * Extract: new ledger changes meet all links of accounts and customers; changed
   links meet the earlier ledger, of which only the range of accounts concerned is
-  read.  The published table is a view that leaves out what went again.  Only rows
-  with a counterpart are counted against each other, so reading it is a scan as
-  long as few rows went.
+  read and hardly any entry of another account is shuffled.  The published table
+  is a view that leaves out what went again.  Only rows with a counterpart are
+  counted against each other, so reading it is a scan as long as few rows went.
 * Branch summary: changes are added up per branch code, a few rows a night.  The
   sums over all nights meet the current branches and details, which are small.
 
@@ -29,14 +29,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from regulus.operators.bags import bag_difference
-from regulus.operators.skew import split_hot_join
+from regulus.operators.skew import grouped_in_parts, split_hot_join
 from regulus.plans import reports as R
+from regulus.session import fresh_location
 from regulus.sources import schemas as S
 from regulus.sources.publish import append_batch, loaded_batches, publish_table, table_exists
 
 EXTRACT, SUMMARY = "aml_customer_transactions", "branch_summary_report"
 NIGHTS, BRANCH_CHANGES = "nights", "branch_code_changes"
 COPIES, BATCH = "copies", "load_batch"
+#: Bits that tell which accounts changed; sent to all tasks, 64 a row.
+MARKS = 1 << 26
 
 # What is left of signed rows: those that nothing was taken from, and the balance of the others.
 SETTLED_SQL = """
@@ -91,19 +94,38 @@ def _joined(many: DataFrame, few: DataFrame, key: str) -> DataFrame:
     return pairs.withColumn(COPIES, F.col(COPIES) * F.col("times")).drop("times")
 
 
+def _balanced(rows: DataFrame) -> DataFrame:
+    """Equal signed rows as one, without those that cancel out."""
+    columns = [c for c in rows.columns if c != COPIES]
+    return rows.groupBy(*columns).agg(F.sum(COPIES).cast("int").alias(COPIES)).where(F.col(COPIES) != 0)
+
+
 def _entries_of(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Ledger entries in the range of these accounts; none if there are no accounts."""
+    """The ledger entries of these accounts, and a few of others, which a join with the accounts drops.
+
+    Each account sets one of ``MARKS`` bits.  Entries without theirs are left out
+    where they are read, and the bits stay small however many accounts there are.
+    """
     low, high = accounts.agg(F.min("account_id"), F.max("account_id")).first()
-    return ledger.where(F.col("account_id").between(low, high)) if low is not None else ledger.limit(0)
+    if low is None:
+        return ledger.limit(0)
+    mark = F.pmod(F.xxhash64("account_id"), F.lit(MARKS))
+    word, bit = F.shiftright(mark, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), (mark % 64).cast("int"))
+    marks = accounts.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return (ledger.where(F.col("account_id").between(low, high)).join(F.broadcast(marks), word == F.col("_word"))
+            .where(F.col("_bits").bitwiseAND(bit) != 0).select(*ledger.columns))
 
 
 def _extract_changes(old: Mapping[str, DataFrame], new: Mapping[str, DataFrame]) -> DataFrame:
     """Signed extract rows that the changes ``new`` add to the state ``old``."""
     accounts, new_accounts = (s[S.ACCOUNTS].select("account_id", "customer_id", COPIES) for s in (old, new))
     customers, new_customers = (s[S.CUSTOMERS].select("customer_id", "name", COPIES) for s in (old, new))
-    changed = (_joined(new_accounts, customers, "customer_id")
-               .unionByName(_joined(accounts.unionByName(new_accounts), new_customers, "customer_id")))
-    links = _joined(accounts, customers, "customer_id").unionByName(changed)
+    changed = _balanced(_joined(new_accounts, customers, "customer_id")
+                        .unionByName(_joined(accounts.unionByName(new_accounts), new_customers, "customer_id")))
+    place = fresh_location(changed.sparkSession, "changed-links")  # read several times, so joined only once
+    changed.write.parquet(place)
+    changed = changed.sparkSession.read.schema(changed.schema).parquet(place)
+    links = _balanced(_joined(accounts, customers, "customer_id").unionByName(changed))
     rows = (_joined(new[S.LEDGER], links, "account_id")
             .unionByName(_joined(_entries_of(old[S.LEDGER], changed), changed, "account_id")))
     return rows.select(*S.EXTRACT_COLUMNS, COPIES)
@@ -118,7 +140,7 @@ def _branch_changes(old: Mapping[str, DataFrame], new: Mapping[str, DataFrame])
             F.sum(COPIES).alias("entries"), F.sum(F.col("amount") * F.col(COPIES)).alias("amount_sum"),
             F.sum(F.when(F.col("amount").isNotNull(), F.col(COPIES))).alias("amounts"))
 
-    earlier = _entries_of(old[S.LEDGER], moved).join(moved.select("account_id"), "account_id", "left_semi")
+    earlier = _entries_of(old[S.LEDGER], moved)
     pairs = (per_account(new[S.LEDGER]).join(accounts.unionByName(moved), "account_id")
              .unionByName(per_account(earlier).join(moved, "account_id")))
     return pairs.groupBy("branch_id").agg(*(
@@ -156,7 +178,8 @@ def apply_night(spark: SparkSession, database: str, night: str, changes: Mapping
     for table, rows in changes.items():
         model = T.StructType([*S.SOURCE_MODELS[table].fields, T.StructField(COPIES, T.IntegerType())])
         rows = S.conform(rows, model)
-        append_batch(rows.sortWithinPartitions("account_id") if table == S.LEDGER else rows, _changes_table(database, table), night)
+        with grouped_in_parts(rows):  # so that a part is sorted in memory
+            append_batch(rows.sortWithinPartitions("account_id") if table == S.LEDGER else rows, _changes_table(database, table), night)
     old, new = ({t: _changes(spark, database, t, nights) for t in S.JOB_SOURCES} for nights in (done, {night}))
     append_batch(_extract_changes(old, new), _changes_table(database, EXTRACT), night)
     append_batch(_branch_changes(old, new), f"{database}.{BRANCH_CHANGES}", night)

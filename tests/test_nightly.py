@@ -94,3 +94,19 @@ def test_other_tables_and_names_are_refused(spark):
         nightly.apply_night(spark, "any", "1", {S.PRIOR_SUMMARY: spark.range(1)})
     with pytest.raises(ValueError):
         nightly.apply_night(spark, "any", "it's", {})
+
+
+def test_entries_of_other_accounts_are_left_out_before_the_join(spark):
+    ledger, accounts = spark.range(1, 5001).withColumnRenamed("id", "account_id"), spark.createDataFrame([(1,), (70,), (5000,)], "account_id long")
+    found = [r[0] for r in nightly._entries_of(ledger, accounts).collect()]
+    assert {1, 70, 5000} <= set(found) and len(found) == len(set(found)) < 10
+
+
+def test_moved_accounts_leave_the_extract_alone(spark):
+    database = fresh_namespace(spark, "nightly")
+    nightly.apply_night(spark, database, "1", came(spark, ROWS))
+    moved = [(*FX.ACCOUNTS[0], -1), (*FX.ACCOUNTS[0][:2], 300, 1)]
+    model = "account_id long, customer_id long, branch_id int, copies int"
+    nightly.apply_night(spark, database, "2", {S.ACCOUNTS: spark.createDataFrame(moved, model)})
+    assert spark.table(f"{database}.{nightly.EXTRACT}_changes").where("load_batch = '2'").isEmpty()
+    assert_reports(spark, database, {**ROWS, S.ACCOUNTS: [moved[1][:3], *ROWS[S.ACCOUNTS][1:]]})
