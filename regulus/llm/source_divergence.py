@@ -6,9 +6,10 @@ with the share in each other source of the language and in the language as a
 whole.  Shares are whole parts of a billion and all sums are whole numbers, so
 results don't depend on how the work was divided.
 
-The sorted vocabulary is cut into ranges of similar size.  Each range becomes a
-minimal acyclic transducer, through which the texts' terms stream to be counted
-again.  From there on a term is its ordinal, which also settles ties.
+The texts are read once, to count the terms of each source.  The sorted terms are
+cut into ranges of similar size.  What a range keeps of them becomes a minimal
+acyclic transducer, which gives the counted terms their ordinals.  From there on a
+term is its ordinal, which also settles ties.
 
 Defined cases: a null text, language or source counts as empty; sources without
 terms take part with a count of zero; rows are counted as they are, repeated ones
@@ -18,8 +19,8 @@ values are zero.
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +29,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regulus.llm.storage import stored
-from regulus.llm.transducer import Builder, Transducer
+from regulus.llm.transducer import build
 from regulus.llm.words import chunks
 
-#: Terms of a range, kept or not; a range holds one row for each of them and source.
-RANGE_TERMS = 1 << 14
+#: Terms of a range, kept or not, each as often as there are sources that hold it.
+RANGE_TERMS = 1 << 16
 #: Bytes of text that are counted together.
-COUNTED_BYTES = 8 << 20
+COUNTED_BYTES = 16 << 20
 #: Cells of the table of terms by sources that are compared at once.
 CELLS = 1 << 21
 #: Shares are parts of this number.
@@ -47,96 +48,60 @@ def read_terms(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
     ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     raw = texts.buffers()[2]
     data = np.frombuffer(raw, np.uint8)[ends[0]:ends[-1]] if raw and ends[-1] > ends[0] else np.empty(0, np.uint8)
-    lower = data + ((data - np.uint8(65)) < 26).astype(np.uint8) * np.uint8(32)
+    ends = ends - ends[0]
+    lower = data | (((data - np.uint8(65)) < 26).view(np.uint8) << np.uint8(5))
     letter = (lower >= 128) | ((lower - np.uint8(97)) < 26)
-    first = letter.copy()
-    first[1:] &= ~letter[:-1]
-    cut = (ends - ends[0])[:-1]
-    cut = cut[cut < len(data)]
-    first[cut] = letter[cut]
-    starts = np.flatnonzero(first)
-    place = np.append(0, np.cumsum(letter))
-    terms = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [
-        None, pa.py_buffer(np.append(place[starts], place[-1])), pa.py_buffer(lower[letter].tobytes())])
-    return np.searchsorted(ends - ends[0], starts, side="right") - 1, terms.dictionary_encode()
-
-
-def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(lang, term, documents) of a few megabytes of text at a time."""
+    edges = np.flatnonzero(np.diff(letter, prepend=False, append=False))
+    cut = np.unique(ends[(ends > 0) & (ends < len(data))])  # where one text follows another
+    cut = cut[letter[cut] & letter[cut - 1]]
+    edges = np.sort(np.concatenate([edges, cut, cut])) if len(cut) else edges
+    starts, places = edges[::2], np.append(0, np.cumsum(edges[1::2] - edges[::2]))
+    terms = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(places), pa.py_buffer(lower[letter])])
+    return np.searchsorted(ends, starts, side="right") - 1, terms.dictionary_encode()
+
+
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(lang, source, term, n, documents) of a few megabytes of text at a time: occurrences, and documents that hold the term."""
     for batch in batches:
         for a, b in chunks(batch["text"], COUNTED_BYTES):
             text, terms = read_terms(batch["text"][a:b])
-            langs, codes, n = batch["lang"][a:b].dictionary_encode(), np.asarray(terms.indices), len(terms.dictionary)
-            once = np.unique(text * n + codes)
-            pairs, documents = np.unique(np.asarray(langs.indices).astype(np.int64)[once // max(1, n)] * n + once % max(1, n), return_counts=True)
-            yield pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(pairs // max(1, n))), terms.dictionary.take(pa.array(pairs % max(1, n))).cast(pa.large_string()),
-                                              pa.array(documents)], ["lang", "term", "documents"])
-
-
-def _vocabulary(counted: DataFrame, min_documents: int) -> DataFrame:
-    """One transducer for every range of terms: its language, number, first term and number of kept terms."""
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, lang, first, builder = TaskContext.get().partitionId(), None, "", Builder()
-
-        def finished() -> pa.RecordBatch:
-            made = builder.finish()
-            return pa.RecordBatch.from_pylist([{"lang": lang, "range": number, "first": first, "kept": builder.count, "arcs": made.arcs.tobytes(), "targets": made.targets.tobytes(),
-                                                "passed": made.passed.tobytes(), "final": made.final.tobytes()}])
-
-        for batch in batches:
-            for row_lang, term, documents in zip(*(batch[c].to_pylist() for c in ("lang", "term", "documents"))):
-                if row_lang != lang:
-                    if lang is not None:
-                        yield finished()
-                    lang, first, builder = row_lang, term, Builder()
-                if documents >= min_documents:
-                    builder.add(term.encode())
-        if lang is not None:
-            yield finished()
+            langs, sources = (batch[c][a:b].dictionary_encode() for c in ("lang", "source"))
+            groups, group = np.unique(np.asarray(langs.indices).astype(np.int64) * len(sources.dictionary) + np.asarray(sources.indices), return_inverse=True)
+            size = max(1, len(terms.dictionary))
+            held = np.sort((group[text] * size + np.asarray(terms.indices)) * (b - a) + text)
+            in_text = np.flatnonzero(np.diff(held, prepend=-1))  # first occurrences in a text
+            pairs = held[in_text] // (b - a)
+            in_group = np.flatnonzero(np.diff(pairs, prepend=-1))  # first texts of a group
+            pairs = pairs[in_group]
+            group = groups[pairs // size]
+            yield pa.RecordBatch.from_arrays([
+                langs.dictionary.take(pa.array(group // len(sources.dictionary))), sources.dictionary.take(pa.array(group % len(sources.dictionary))),
+                terms.dictionary.take(pa.array(pairs % size)).cast(pa.large_string()), pa.array(np.diff(in_text[in_group], append=len(held))),
+                pa.array(np.diff(in_group, append=len(in_text)))], ["lang", "source", "term", "n", "documents"])
+
+
+def _kept_terms(counted: DataFrame, min_documents: int) -> DataFrame:
+    """(lang, source, range, ordinal, term, n, whole) of every kept term that a source holds; ``whole`` counts it in all sources."""
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, batches = TaskContext.get().partitionId(), [*batches]
+        for rows in pa.Table.from_batches(batches).combine_chunks().to_batches() if batches else ():
+            langs = np.asarray(rows["lang"].dictionary_encode().indices)
+            for a, b in pairwise([*np.flatnonzero(np.diff(langs, prepend=-1)), len(rows)]):
+                part = rows.slice(a, b - a)
+                terms = part["term"].cast(pa.large_binary()).dictionary_encode()
+                known, codes = terms.dictionary, np.asarray(terms.indices)
+                first = np.flatnonzero(np.diff(codes, prepend=-1))
+                whole, documents = (np.add.reduceat(np.asarray(part[c]), first) for c in ("n", "documents"))
+                made = build(known.filter(pa.array(documents >= min_documents)).to_pylist())
+                offsets = np.frombuffer(known.buffers()[1], np.int64)[known.offset:known.offset + len(known) + 1]
+                ordinal = made.ordinals(offsets, np.frombuffer(known.buffers()[2] or b"", np.uint8))[codes]
+                yield pa.RecordBatch.from_arrays(
+                    [part["lang"], part["source"], pa.array(np.full(len(part), number, np.int64)), pa.array(ordinal), part["term"], part["n"], pa.array(whole[codes])],
+                    ["lang", "source", "range", "ordinal", "term", "n", "whole"]).filter(pa.array(ordinal >= 0))
 
     ranges = max(1, -(-counted.count() // RANGE_TERMS))
     return (counted.repartitionByRange(ranges, "lang", "term").sortWithinPartitions("lang", "term")
-            .mapInArrow(build, "lang string, range long, first string, kept long, arcs binary, targets binary, passed binary, final binary"))
-
-
-def _term_counts(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """(lang, source, range, ordinal, term, n, whole) of every kept term that a source holds; ``whole`` counts it in all sources."""
-    starts: dict[str, list[tuple[bytes, int]]] = {}  # one entry for RANGE_TERMS terms
-    for lang, first, number in vocabulary.select("lang", "first", "range").collect():
-        starts.setdefault(lang, []).append((first.encode(), number))
-    starts = {lang: sorted(entries) for lang, entries in starts.items()}
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a, b in chunks(batch["text"], COUNTED_BYTES):
-                text, terms = read_terms(batch["text"][a:b])
-                langs, sources = (batch[c][a:b].dictionary_encode() for c in ("lang", "source"))
-                group = np.asarray(langs.indices).astype(np.int64) * len(sources.dictionary) + np.asarray(sources.indices)
-                size = max(1, len(terms.dictionary))
-                pairs, n = np.unique(group[text] * size + np.asarray(terms.indices), return_counts=True)
-                group, term = pairs // size, pairs % size
-                lang = group // len(sources.dictionary) if len(pairs) else group
-                in_range, place = np.unique(lang * size + term, return_inverse=True)
-                names, known = langs.dictionary.to_pylist(), terms.dictionary.to_pylist()
-                ranges = np.array([(of := starts[names[p // size]])[bisect_right(of, known[p % size], key=lambda s: s[0]) - 1][1] for p in in_range], np.int64)
-                yield pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(lang)), sources.dictionary.take(pa.array(group % max(1, len(sources.dictionary)))), pa.array(ranges[place]),
-                                                  terms.dictionary.take(pa.array(term)).cast(pa.large_string()), pa.array(n)], ["lang", "source", "range", "term", "n"])
-
-    def place(left: pa.Table, right: pa.Table) -> pa.Table:
-        row = right.to_pylist()[0]
-        made = Transducer(*(np.frombuffer(row[c], np.int64) for c in ("arcs", "targets", "passed")), np.frombuffer(row["final"], bool))
-        terms = left["term"].combine_chunks().cast(pa.large_binary()) if len(left) else pa.array([], pa.large_binary())
-        terms = pa.concat_arrays(terms.chunks) if isinstance(terms, pa.ChunkedArray) else terms
-        offsets = np.frombuffer(terms.buffers()[1], np.int64)[terms.offset:terms.offset + len(terms) + 1] if len(terms) else np.zeros(1, np.int64)
-        ordinal = made.ordinals(offsets, np.frombuffer(terms.buffers()[2] or b"", np.uint8))
-        whole = np.zeros(row["kept"] + 1, np.int64)
-        np.add.at(whole, ordinal, np.asarray(left["n"]))  # the last place takes what isn't kept
-        left = left.append_column("ordinal", pa.array(ordinal)).append_column("whole", pa.array(whole[ordinal]))
-        return left.filter(pa.array(ordinal >= 0)).select(["lang", "source", "range", "ordinal", "term", "n", "whole"])
-
-    counts = texts.mapInArrow(count, "lang string, source string, range long, term string, n long").groupBy("lang", "source", "range", "term").agg(F.sum("n").alias("n"))
-    return (counts.groupBy("lang", "range").cogroup(vocabulary.groupBy("lang", "range"))
-            .applyInArrow(place, "lang string, source string, range long, ordinal long, term string, n long, whole long"))
+            .mapInArrow(place, "lang string, source string, range long, ordinal long, term string, n long, whole long"))
 
 
 def _share(n: Column | str, total: str) -> Column:
@@ -146,7 +111,7 @@ def _share(n: Column | str, total: str) -> Column:
     return F.lit(1) + F.call_function("div", F.lit(WHOLE).cast("decimal(10,0)") * exact(n + 1), exact(F.col(total) + F.col("kept")))
 
 
-def _between_sources(counts: DataFrame, groups: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def _between_sources(counts: DataFrame, groups: DataFrame, ranges: DataFrame) -> DataFrame:
     """(lang, source, item, value): how far each source lies from each other one of its language."""
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         right = right.sort_by("source")
@@ -169,7 +134,7 @@ def _between_sources(counts: DataFrame, groups: DataFrame, vocabulary: DataFrame
         return pa.table({"lang": pa.repeat(right["lang"][0], len(source)), "source": names.take(pa.array(source)), "item": names.take(pa.array(item)), "value": total[source, item]})
 
     shares = counts.join(groups, ["lang", "source"]).select("lang", "range", "source", "ordinal", _share("n", "total").alias("share"))
-    everywhere = (groups.join(vocabulary.where("kept > 0").select("lang", "range"), "lang")
+    everywhere = (groups.join(ranges.select("lang", "range"), "lang")
                   .select("lang", "range", "source", _share(F.lit(0), "total").alias("absent")))
     parts = (shares.groupBy("lang", "range").cogroup(everywhere.groupBy("lang", "range"))
              .applyInArrow(compare, "lang string, source string, item string, value long"))
@@ -189,11 +154,11 @@ def audit_sources(documents: DataFrame, *, min_documents: int = 3, top_terms: in
     """
     empty = F.lit("")
     texts = documents.select(*(F.coalesce(F.col(c), empty).alias(name) for c, name in ((lang_column, "lang"), (source_column, "source"), (text_column, "text"))))
-    counted = stored(texts.select("lang", "text").mapInArrow(_document_counts, "lang string, term string, documents long")
-                     .groupBy("lang", "term").agg(F.sum("documents").alias("documents")), "terms")
-    vocabulary = stored(_vocabulary(counted, min_documents), "vocabulary")
-    counts = stored(_term_counts(texts, vocabulary), "term-counts")
-    kept = vocabulary.groupBy("lang").agg(F.sum("kept").alias("kept"))
+    counted = stored(texts.mapInArrow(_count_terms, "lang string, source string, term string, n long, documents long")
+                     .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents")), "terms")
+    counts = stored(_kept_terms(counted, min_documents), "kept-terms")
+    ranges = stored(counts.groupBy("lang", "range").agg((F.max("ordinal") + 1).alias("kept")), "ranges")
+    kept = ranges.groupBy("lang").agg(F.sum("kept").alias("kept"))
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     zero = lambda c: F.coalesce(c, F.lit(0)).alias(c)
     groups = stored(texts.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(kept, "lang", "left")
@@ -206,7 +171,7 @@ def audit_sources(documents: DataFrame, *, min_documents: int = 3, top_terms: in
              .where(own > other).withColumn("value", F.call_function("div", (own - other) * (own - other), other)))
     best = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "range", "ordinal")
     terms = terms.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top_terms)
-    pairs = _between_sources(counts, groups, vocabulary).withColumn(
+    pairs = _between_sources(counts, groups, ranges).withColumn(
         "rank", F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")))
     columns = lambda part: ("lang", "source", F.lit(part).alias("part"), "item", "value", "rank")
     return pairs.select(*columns("pair")).unionByName(terms.select(*columns("term")))

@@ -71,3 +71,17 @@ def test_audit_equals_plain_sums(spark, monkeypatch, range_terms):
 
 def test_empty_table(spark):
     assert source_divergence.audit_sources(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_texts_are_read_once(spark):
+    frame = spark.createDataFrame([(i, "the same few words", "en", f"s{i % 2}", "x", 1) for i in range(40)], SCHEMA)
+    read = spark.sparkContext.accumulator(0)
+
+    def passed(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    texts = frame.select("text", "lang", "source").mapInArrow(passed, "text string, lang string, source string")
+    assert source_divergence.audit_sources(texts).count() == 2
+    assert read.value == 2 * 40  # once to count terms and once to list the sources
