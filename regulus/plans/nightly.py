@@ -6,8 +6,8 @@ comes with its new ones.  Changes are stored as they are, so a source is the sum
 of its changes, and a join of changes multiplies their ``copies``.  That gives
 each report's own changes without computing it again:
 
-* Extract: new ledger changes meet all links of accounts and customers; changed
-  links meet the earlier ledger, of which only the range of accounts concerned is
+* Extract: links of accounts and customers are kept as changes too.  New ledger
+  changes meet all links; changed links meet the earlier ledger, of which only the range of accounts concerned is
   read and hardly any entry of another account is shuffled.  The published table
   is a view that leaves out what went again.  Only rows with a counterpart are
   counted against each other, so reading it is a scan as long as few rows went.
@@ -31,12 +31,11 @@ from pyspark.sql import types as T
 from regulus.operators.bags import bag_difference
 from regulus.operators.skew import grouped_in_parts, split_hot_join
 from regulus.plans import reports as R
-from regulus.session import fresh_location
 from regulus.sources import schemas as S
 from regulus.sources.publish import append_batch, loaded_batches, publish_table, table_exists
 
 EXTRACT, SUMMARY = "aml_customer_transactions", "branch_summary_report"
-NIGHTS, BRANCH_CHANGES = "nights", "branch_code_changes"
+NIGHTS, BRANCH_CHANGES, LINKS = "nights", "branch_code_changes", "account_links"
 COPIES, BATCH = "copies", "load_batch"
 #: Bits that tell which accounts changed; sent to all tasks, 64 a row.
 MARKS = 1 << 26
@@ -116,18 +115,26 @@ def _entries_of(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
             .where(F.col("_bits").bitwiseAND(bit) != 0).select(*ledger.columns))
 
 
-def _extract_changes(old: Mapping[str, DataFrame], new: Mapping[str, DataFrame]) -> DataFrame:
-    """Signed extract rows that the changes ``new`` add to the state ``old``."""
+def _link_changes(old: Mapping[str, DataFrame], new: Mapping[str, DataFrame]) -> DataFrame:
+    """Signed links of accounts and customers that the changes ``new`` add to the state ``old``."""
     accounts, new_accounts = (s[S.ACCOUNTS].select("account_id", "customer_id", COPIES) for s in (old, new))
     customers, new_customers = (s[S.CUSTOMERS].select("customer_id", "name", COPIES) for s in (old, new))
-    changed = _balanced(_joined(new_accounts, customers, "customer_id")
-                        .unionByName(_joined(accounts.unionByName(new_accounts), new_customers, "customer_id")))
-    place = fresh_location(changed.sparkSession, "changed-links")  # read several times, so joined only once
-    changed.write.parquet(place)
-    changed = changed.sparkSession.read.schema(changed.schema).parquet(place)
-    links = _balanced(_joined(accounts, customers, "customer_id").unionByName(changed))
-    rows = (_joined(new[S.LEDGER], links, "account_id")
-            .unionByName(_joined(_entries_of(old[S.LEDGER], changed), changed, "account_id")))
+    return _balanced(_joined(new_accounts, customers, "customer_id")
+                     .unionByName(_joined(accounts.unionByName(new_accounts), new_customers, "customer_id")))
+
+
+def _links(spark: SparkSession, database: str, nights: set[str], sources: Mapping[str, DataFrame]) -> DataFrame:
+    """The signed links after these nights; joined anew if some were taken before links were kept."""
+    name = _changes_table(database, LINKS)
+    if nights <= loaded_batches(spark, name):
+        return spark.table(name).where(_of_nights(nights)).drop(BATCH)
+    return _joined(sources[S.ACCOUNTS].select("account_id", "customer_id", COPIES), sources[S.CUSTOMERS].select("customer_id", "name", COPIES), "customer_id")
+
+
+def _extract_changes(old: DataFrame, new: DataFrame, links: DataFrame, changed: DataFrame) -> DataFrame:
+    """Signed extract rows that ``new`` ledger entries and ``changed`` links add to the ``old`` entries and ``links``."""
+    rows = (_joined(new, links.unionByName(changed), "account_id")
+            .unionByName(_joined(_entries_of(old, changed), changed, "account_id")))
     return rows.select(*S.EXTRACT_COLUMNS, COPIES)
 
 
@@ -181,7 +188,9 @@ def apply_night(spark: SparkSession, database: str, night: str, changes: Mapping
         with grouped_in_parts(rows):  # so that a part is sorted in memory
             append_batch(rows.sortWithinPartitions("account_id") if table == S.LEDGER else rows, _changes_table(database, table), night)
     old, new = ({t: _changes(spark, database, t, nights) for t in S.JOB_SOURCES} for nights in (done, {night}))
-    append_batch(_extract_changes(old, new), _changes_table(database, EXTRACT), night)
+    append_batch(_link_changes(old, new), _changes_table(database, LINKS), night)
+    links, changed = _links(spark, database, done, old), _links(spark, database, {night}, new)
+    append_batch(_extract_changes(old[S.LEDGER], new[S.LEDGER], links, changed), _changes_table(database, EXTRACT), night)
     append_batch(_branch_changes(old, new), f"{database}.{BRANCH_CHANGES}", night)
 
     nights = done | {night}

@@ -110,3 +110,12 @@ def test_moved_accounts_leave_the_extract_alone(spark):
     nightly.apply_night(spark, database, "2", {S.ACCOUNTS: spark.createDataFrame(moved, model)})
     assert spark.table(f"{database}.{nightly.EXTRACT}_changes").where("load_batch = '2'").isEmpty()
     assert_reports(spark, database, {**ROWS, S.ACCOUNTS: [moved[1][:3], *ROWS[S.ACCOUNTS][1:]]})
+
+
+def test_nights_taken_before_links_were_kept(spark):
+    database = fresh_namespace(spark, "nightly")
+    nightly.apply_night(spark, database, "1", came(spark, ROWS))
+    for table in ("account_links_changes", "account_links_changes__batches"):
+        spark.sql(f"DROP TABLE {database}.{table}")
+    nightly.apply_night(spark, database, "2", came(spark, {S.LEDGER: FX.LEDGER[:2]}))
+    assert_reports(spark, database, {**ROWS, S.LEDGER: [*ROWS[S.LEDGER], *FX.LEDGER[:2]]})
